@@ -1,0 +1,24 @@
+"""Every job with an exact result returns what its SQL statement does in DuckDB."""
+
+import pytest
+
+from tests.compare import DEFINITIONS, assert_matches_definition
+from tillsight.plans.catalog import jobs
+
+JOBS = jobs()
+each_defined_job = pytest.mark.parametrize("job", DEFINITIONS)
+
+
+@each_defined_job
+def test_on_realistic_tables(spark, medium_dir, job):
+    assert assert_matches_definition(JOBS[job](spark, medium_dir), job, medium_dir) > 0
+
+
+@each_defined_job
+def test_on_messy_skewed_tables_without_broadcasts(spark, messy_dir, no_broadcast, job):
+    assert assert_matches_definition(JOBS[job](spark, messy_dir), job, messy_dir) > 0
+
+
+@each_defined_job
+def test_on_empty_tables(spark, empty_dir, job):
+    assert_matches_definition(JOBS[job](spark, empty_dir), job, empty_dir)

@@ -1,11 +1,11 @@
 """Plain SQL statements of what the exact jobs return, for checking them with a second engine.
 
 Each is ``sql/<job>.sql``, in DuckDB's dialect, over views named after the input tables. A
-``$name`` in one stands for the content of ``sql/shared/<name>.sql``.
+``$name`` stands for another job's statement or for the fragment ``sql/shared/<name>.sql``.
 """
 
+import re
 from importlib.resources import files
-from string import Template
 
 _FOLDER = files(__package__) / "sql"
 
@@ -17,5 +17,10 @@ def _texts(folder) -> dict[str, str]:
 
 def sql_definitions() -> dict[str, str]:
     """The statement of every job that has one, by job name."""
-    shared = _texts(_FOLDER / "shared")
-    return {name: Template(text).substitute(shared) for name, text in sorted(_texts(_FOLDER).items())}
+    statements = _texts(_FOLDER)
+    parts = statements | _texts(_FOLDER / "shared")
+
+    def expand(name: str) -> str:
+        return re.sub(r"\$(\w+)", lambda mention: expand(mention[1]), parts[name])
+
+    return {name: expand(name) for name in sorted(statements)}

@@ -71,6 +71,21 @@ def segment_scatter(spark: SparkSession, data_dir: str) -> DataFrame:
     return segment_views.segment_scatter(_three_segments(spark, data_dir))
 
 
+def segment_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers per segment, for a bar chart."""
+    return segment_views.segment_sizes(_three_segments(spark, data_dir))
+
+
+def segment_order_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mean order value of each segment's buyers, for a bar chart."""
+    return segment_views.segment_order_value(_three_segments(spark, data_dir))
+
+
+def segment_bubbles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each segment's size, recency and lifetime value, for a bubble chart."""
+    return segment_views.segment_bubbles(_three_segments(spark, data_dir))
+
+
 def segment_chart_data(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The figures behind the segment bar and bubble charts. The scatter points are stored as a table."""
     named = _three_segments(spark, data_dir)
@@ -91,6 +106,12 @@ def segment_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     return segments.segment_migration(Inputs(spark, data_dir).completed)
 
 
+def segment_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well each of three segments stands apart from the others, to spot one that is not real."""
+    scores = silhouette_by_group(_three_segments(spark, data_dir), "customer_id", RFM_SCALED, "segment")
+    return scores.withColumnRenamed("group_size", "customer_count")
+
+
 def tier_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well each loyalty tier stands apart from the others in buying behaviour."""
     members = _buyers_with_tier(spark, data_dir).rows.where(F.col("customer_tier").isNotNull())

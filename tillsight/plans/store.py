@@ -8,7 +8,7 @@ from tillsight.operators import audits
 from tillsight.operators.joins import spread
 from tillsight.operators.prepare import clip_prices, purchases_to_payments
 from tillsight.plans.inputs import Inputs
-from tillsight.schemas import PAYMENTS
+from tillsight.schemas import MONTH_COLUMNS, PAYMENTS
 from tillsight.session import run_together
 from tillsight.sources import handoffs
 from tillsight.sources.csv_files import read_csv, write_csv
@@ -28,6 +28,12 @@ def build_payment_store(spark: SparkSession, data_dir: str, output_dir: str | No
     return load_table(spark, folder, "payments")
 
 
+def store_payments_by_month(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store existing payments partitioned by month, so that merges and monthly queries touch little."""
+    folder = output_folder(spark, data_dir, output_dir, "payments-by-month")
+    return replace_table(Inputs(spark, data_dir).payments, folder, "payments", MONTH_COLUMNS)
+
+
 def load_payments_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load handed-off payment lines into a typed table, the last line of each id winning.
 
