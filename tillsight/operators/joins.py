@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillsight.session import small_table
@@ -50,9 +50,11 @@ def lookup(
 
     salt_counts = F.broadcast(small_table(spark, hot_keys, "_key_hash long, _salts int"))
     salts = F.coalesce("_salts", F.lit(1))
+    # Equal numbers of different types hash differently, so both sides hash the facts' types.
+    key_hash = F.xxhash64(*(F.col(key).try_cast(facts.schema[key].dataType) for key in keys))
 
-    def salted(side: DataFrame, salt) -> DataFrame:
-        marked = side.join(salt_counts, F.xxhash64(*keys) == F.col("_key_hash"), "left")
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        marked = side.join(salt_counts, key_hash == F.col("_key_hash"), "left")
         return marked.select(*side.columns, salt.alias("_salt"))
 
     left = salted(facts, F.pmod(F.hash(row_id), salts))

@@ -29,9 +29,20 @@ class Span(NamedTuple):
             return self.low
         return self.high if position == self.before + self.size - 1 else None
 
+    def cell(self, value: Column) -> Column:
+        """The number of the equal-width cell that holds a value; null outside the span.
+
+        The two ends always fall into different cells, so splitting always makes progress.
+        """
+        shrink = 0.5 if math.isinf(self.high - self.low) else 1.0
+        place = (value * shrink - self.low * shrink) / (self.high * shrink - self.low * shrink)
+        return F.when(value.between(self.low, self.high), F.floor(place * (_CELLS_PER_PASS - 1)))
+
 
 def whole_span(rows: DataFrame, column: str) -> Span:
     low, high, size = rows.agg(F.min(column), F.max(column), F.count(column)).first()
+    if size and not (math.isfinite(low) and math.isfinite(high)):
+        raise ValueError(f"{column} must hold finite numbers only")
     return Span(low, high, 0, size)
 
 
@@ -51,15 +62,7 @@ def values_at(rows: DataFrame, column: str, positions: Iterable[int], whole: Spa
 
 
 def _split(rows: DataFrame, value: Column, spans: Sequence[Span]) -> list[Span]:
-    cell = F.coalesce(
-        *(
-            F.when(
-                value.between(span.low, span.high),
-                F.floor((value - span.low) / (span.high - span.low) * (_CELLS_PER_PASS - 1)) + index * _CELLS_PER_PASS,
-            )
-            for index, span in enumerate(spans)
-        )
-    )
+    cell = F.coalesce(*(span.cell(value) + index * _CELLS_PER_PASS for index, span in enumerate(spans)))
     nearby = rows.where(value.between(spans[0].low, spans[-1].high))
     counted = nearby.groupBy(cell.alias("cell")).agg(F.min(value), F.max(value), F.count(value)).dropna()
     passed = [span.before for span in spans]
