@@ -19,12 +19,12 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
-def spread(rows: DataFrame) -> DataFrame:
+def spread(rows: DataFrame, row_id: str = "transaction_id") -> DataFrame:
     """Split a small input over all cores before costly per-row work; leave a large one alone."""
     spark = rows.sparkSession
     cores = spark.sparkContext.defaultParallelism
     is_small = estimated_bytes(rows) < spark._jconf.filesMaxPartitionBytes()
-    return rows.repartition(cores) if is_small else rows
+    return rows.repartition(cores, row_id) if is_small else rows
 
 
 def lookup(

@@ -22,6 +22,7 @@ MAX_ITERATIONS = 300
 SETTLED_SHARE = 0.005
 
 _CORESET_SIZE = 8192
+_SWAPS = 3
 
 # Squared distances below this are rounding error: the row is the centre.
 _SAME_POINT = 1e-18
@@ -195,7 +196,23 @@ def _nearest(coordinates: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray,
 
 
 def _settle(coordinates: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
-    """Weighted greedy k-means++ (Arthur and Vassilvitskii, SODA 2007), then Lloyd's algorithm."""
+    """One start on a weighted sample.
+
+    Seeding by distance tends to spend centres on outliers. So the start also tries moving a centre
+    to an ordinary row (Fränti's random swap, 2018), and keeps the move if it lowers the inertia.
+    """
+    centres, cost = _converge(coordinates, weights, _seed(coordinates, weights, k, random))
+    for _ in range(_SWAPS):
+        swapped = centres.copy()
+        swapped[random.integers(k)] = random.choice(coordinates.T, p=weights / weights.sum())
+        swapped, swapped_cost = _converge(coordinates, weights, swapped)
+        if swapped_cost < cost * (1 - 1e-6):
+            centres, cost = swapped, swapped_cost
+    return centres
+
+
+def _seed(coordinates: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
+    """Greedy k-means++ (Arthur and Vassilvitskii, SODA 2007)."""
     chosen, gaps = [], np.full(len(weights), np.inf)
     for _ in range(k):
         odds = weights * gaps if chosen and gaps.any() else weights
@@ -204,13 +221,17 @@ def _settle(coordinates: np.ndarray, weights: np.ndarray, k: int, random: np.ran
         best = (outcomes @ weights).argmin()
         chosen.append(trials[best])
         gaps = outcomes[best]
+    return coordinates.T[chosen]
+
 
-    centres, labels, weighted = coordinates.T[chosen], None, coordinates * weights
+def _converge(coordinates: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, float]:
+    """Weighted Lloyd iterations, until next to no row changes cluster. Returns centres and inertia."""
+    labels, weighted = -1, coordinates * weights
     for _ in range(MAX_ITERATIONS):
         earlier, (labels, gaps) = labels, _nearest(coordinates, centres)
-        if np.array_equal(labels, earlier) or not gaps.any():
+        if (labels != earlier).mean() <= SETTLED_SHARE / 3 or not gaps.any():
             break
-        mass = np.bincount(labels, weights, k)[:, None]
-        sums = np.column_stack([np.bincount(labels, values, k) for values in weighted])
-        np.divide(sums, mass, out=centres, where=mass > 0)
-    return centres
+        mass = np.bincount(labels, weights, len(centres))[:, None]
+        sums = np.column_stack([np.bincount(labels, values, len(centres)) for values in weighted])
+        centres = np.divide(sums, mass, out=centres.copy(), where=mass > 0)
+    return centres, gaps @ weights

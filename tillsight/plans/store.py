@@ -40,7 +40,7 @@ def load_payments_csv(spark: SparkSession, data_dir: str, output_dir: str | None
     Lines that cannot be read go to a ``quarantine`` table with the reason.
     """
     folder = output_folder(spark, data_dir, output_dir, "loaded-payments")
-    parsed = stage(handoffs.parse_lines(spread(Inputs(spark, data_dir).feed_lines("payments")), PAYMENTS))
+    parsed = stage(handoffs.parse_lines(spread(Inputs(spark, data_dir).feed_lines("payments"), "line_id"), PAYMENTS))
     outputs = {
         "payments": handoffs.latest_records(parsed, PAYMENTS),
         "quarantine": handoffs.rejected_lines(parsed, PAYMENTS),
