@@ -1,5 +1,6 @@
 """Fraud detection on payments: features, the fitted detector, flags and how good they are."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -9,8 +10,9 @@ from pyspark.sql import functions as F
 from tillsight.functions.draws import DEFAULT_SEED
 from tillsight.functions.money import amount_mean, amount_total, percent
 from tillsight.operators.forest import NODE_SCHEMA, ForestScorer, fit_isolation_forest
-from tillsight.operators.joins import lookup, spread
+from tillsight.operators.joins import lookup
 from tillsight.operators.ordering import exact_quantiles
+from tillsight.operators.sizing import sized, spread
 from tillsight.session import small_table
 from tillsight.sources import files
 from tillsight.sources.tables import load_table, replace_table, table_path
@@ -52,7 +54,7 @@ def anomaly_features(payments: DataFrame, baselines: DataFrame | None = None) ->
 
     Without ``baselines`` they come from these same payments. Undefined values stay null.
     """
-    baselines = customer_baselines(payments) if baselines is None else baselines
+    baselines = sized(customer_baselines(payments)) if baselines is None else baselines
     ratio = F.try_divide("total_amount", "customer_avg_amount")
     return lookup(payments, baselines, "customer_id").withColumn("amount_vs_customer_avg", ratio)
 
@@ -113,36 +115,34 @@ class Detector:
     def load_or_fit(cls, completed: DataFrame, location: str) -> "Detector":
         """The stored detector. If there is none yet, one is fitted on ``completed`` and stored first."""
         if not files.is_complete(completed.sparkSession, table_path(location, "cutoff")):
-            fit_detector(model_inputs(completed))[0].save(location)
+            fit_detector(completed, keep=())[0].save(location)
         return cls.load(completed.sparkSession, location)
 
 
 def fit_and_score(completed: DataFrame, seed: int = DEFAULT_SEED) -> tuple[Detector, DataFrame]:
-    """Fit a detector that has no cutoff yet, and return it with the scored payments.
-
-    Every column of ``completed`` is carried through scoring, which saves joining it back later.
-    So select the columns that are needed first.
-    """
+    """Fit a detector that has no cutoff yet, and return it with the scored payments."""
     baselines = stage(customer_baselines(completed))
     detector = Detector(stage(fit_payment_forest(completed, baselines, seed)), baselines)
     return detector, detector.score(completed)
 
 
 def fit_detector(
-    completed: DataFrame, contamination: float = CONTAMINATION, seed: int = DEFAULT_SEED
+    completed: DataFrame,
+    contamination: float = CONTAMINATION,
+    seed: int = DEFAULT_SEED,
+    keep: Sequence[str] | None = None,
 ) -> tuple[Detector, DataFrame]:
-    """Fit a detector, and return it with the payments scored and flagged. Scoring happens once."""
+    """Fit a detector, and return it with the payments scored and flagged.
+
+    The scored rows are stored, so that finding the cutoff does not score them again. ``keep``
+    narrows them to the given payment and feature columns; by default all are kept.
+    """
     detector, scored = fit_and_score(completed, seed)
-    scored = stage(scored)
+    scored = stage(scored if keep is None else scored.select(*keep, SCORE))
     (detector.cutoff,) = exact_quantiles(scored, SCORE, [contamination])
     return detector, flag_below(scored, detector.cutoff)
 
 
-def model_inputs(payments: DataFrame, *extra: str) -> DataFrame:
-    """Narrow payments to what the detector needs, the label, and any extra columns."""
-    return payments.select("transaction_id", "customer_id", "total_amount", "quantity", "anomaly_injected", *extra)
-
-
 def split_off_latest_year(completed: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The dated payments of earlier years, to train on, and those of the latest year, to test on."""
     day = F.col("transaction_date")

@@ -1,6 +1,7 @@
 """What fraud analysts look at: charts of scored payments, the review queue and reasons for flags."""
 
 from collections.abc import Sequence
+from functools import partial
 from math import comb
 
 from pyspark.sql import DataFrame, Window
@@ -11,7 +12,7 @@ from tillsight.operators.anomalies import SCORE
 from tillsight.operators.forest import ForestScorer
 from tillsight.operators.ordering import exact_quantiles
 from tillsight.operators.rules import add_zscore, amount_scale, compare_settings
-from tillsight.session import small_table
+from tillsight.session import run_together, small_table
 
 
 def score_histogram(flagged: DataFrame, bins: int = 60) -> DataFrame:
@@ -79,7 +80,8 @@ def anomaly_reasons(flagged: DataFrame, scorer: ForestScorer) -> DataFrame:
     """
     features, count = scorer.features, len(scorer.features)
     filled = flagged.withColumns({name: F.zeroifnull(name).cast("double") for name in features})
-    typical = [exact_quantiles(filled, name, [0.5])[0] or 0.0 for name in features]
+    medians = run_together(flagged.sparkSession, [partial(exact_quantiles, filled, name, [0.5]) for name in features])
+    typical = [median or 0.0 for (median,) in medians]
 
     # Each blend keeps the payment's own value for the features whose bit is set, and is typical otherwise.
     blends = filled.where(F.col("is_anomaly") == 1).withColumn("blend", F.explode(F.lit(list(range(2**count)))))

@@ -13,9 +13,10 @@ _REGULARIZATION = 1e-5
 
 
 def _inputs() -> list[Column]:
-    """Each feature and its signed logarithm. Spikes multiply values, which logarithms make linear."""
-    values = [F.zeroifnull(name).cast("double") for name in FEATURES]
-    return values + [F.signum(value) * F.log1p(F.abs(value)) for value in values]
+    """The logarithm of each feature's size, since spikes multiply values, and marks for missing values."""
+    sizes = {name: F.abs(F.zeroifnull(name)) for name in FEATURES}
+    missing = [(sizes[name] == 0).cast("double") for name in ("total_amount", "quantity", "customer_txn_count")]
+    return [F.log1p(size) for size in sizes.values()] + missing
 
 
 def fit_spike_classifier(features: DataFrame) -> Column | None:
@@ -28,7 +29,8 @@ def fit_spike_classifier(features: DataFrame) -> Column | None:
     examples = stage(features.select(F.array(*inputs).alias("inputs"), F.col("anomaly_injected").alias("label")))
     if examples.select("label").distinct().count() < 2:
         return None
-    model = LogisticRegression(regParam=_REGULARIZATION).fit(examples.withColumn("features", array_to_vector("inputs")))
+    learner = LogisticRegression(regParam=_REGULARIZATION, tol=1e-4)
+    model = learner.fit(examples.withColumn("features", array_to_vector("inputs")))
     # The last digits of the weights depend on the order in which tasks finished.
     intercept, *weights = (float(f"{weight:.6g}") for weight in (model.intercept, *model.coefficients))
     log_odds = sum((value * weight for value, weight in zip(inputs, weights)), F.lit(intercept))

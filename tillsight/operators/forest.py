@@ -44,7 +44,7 @@ def fit_isolation_forest(
     pool rows with its own smallest draws. Pass ``row_count`` if it is known, to save a pass.
     """
     row_count = max(rows.count() if row_count is None else row_count, 1)
-    pool_size = min(row_count, trees * max(sample_size, with_margin(sample_size) / trees))
+    pool_size = min(row_count, max(trees * sample_size, with_margin(sample_size)))
     draws = Draws(seed, key)
     pool = rows.where(draws.uniform("forest pool") < pool_size / row_count).select(
         draws.bits("forest row").alias("row"), *(F.zeroifnull(name).cast("double").alias(name) for name in features)
@@ -63,7 +63,7 @@ def fit_isolation_forest(
         return pa.table(list(zip(*nodes)), schema=_NODE_TYPES)
 
     tasks = min(trees, rows.sparkSession.sparkContext.defaultParallelism)
-    return offered.drop("row").repartition(tasks, "tree").groupBy("tree").applyInArrow(grow, NODE_SCHEMA)
+    return offered.drop("row").repartitionById(tasks, "tree").groupBy("tree").applyInArrow(grow, NODE_SCHEMA)
 
 
 def _grow_tree(points: np.ndarray, features: Sequence[str], random: np.random.Generator) -> Iterator[tuple]:

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillsight.operators.sizing import fits_broadcast
 from tillsight.session import small_table
 
 # Hot keys are found on this share of the rows. It only sizes the salts; every row is joined.
@@ -14,25 +15,13 @@ _PROBE_SHARE = 0.02
 _MAX_SLICES = 100_000
 
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """The size that Spark expects the rows to have, without running anything."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-
-
-def spread(rows: DataFrame, row_id: str = "transaction_id") -> DataFrame:
-    """Split a small input over all cores before costly per-row work; leave a large one alone."""
-    spark = rows.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    is_small = estimated_bytes(rows) < spark._jconf.filesMaxPartitionBytes()
-    return rows.repartition(cores, row_id) if is_small else rows
-
-
 def lookup(
     facts: DataFrame,
     dimension: DataFrame,
     keys: str | Sequence[str],
     how: str = "left",
     row_id: str = "transaction_id",
+    probe: DataFrame | None = None,
 ) -> DataFrame:
     """Left or inner join of many fact rows to a dimension that has one row per key.
 
@@ -40,15 +29,16 @@ def lookup(
     one is shuffled, and then every key (null too) that would overfill a partition has its facts
     salted by ``row_id`` and its dimension row copied once per salt. Adaptive skew handling cannot
     stand in for this, because it does not apply when the dimension is itself an aggregate.
+
+    Finding hot keys takes a pass over the key columns. If the facts are costly to compute, give as
+    ``probe`` cheaper rows whose keys are spread in about the same way.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
-    spark = facts.sparkSession
-    is_small = estimated_bytes(dimension) <= spark._jconf.autoBroadcastJoinThreshold()
-    hot_keys = [] if is_small else _hot_keys(facts, keys)
+    hot_keys = [] if fits_broadcast(dimension) else _hot_keys(facts if probe is None else probe, keys)
     if not hot_keys:
         return facts.join(dimension, keys, how)
 
-    salt_counts = F.broadcast(small_table(spark, hot_keys, "_key_hash long, _salts int"))
+    salt_counts = F.broadcast(small_table(facts.sparkSession, hot_keys, "_key_hash long, _salts int"))
     salts = F.coalesce("_salts", F.lit(1))
     # Equal numbers of different types hash differently, so both sides hash the facts' types.
     key_hash = F.xxhash64(*(F.col(key).try_cast(facts.schema[key].dataType) for key in keys))

@@ -42,12 +42,12 @@ def add_amount(records: DataFrame) -> DataFrame:
     return records.withColumn("total_amount", to_cents(F.col("quantity") * F.col("unit_price")))
 
 
-def price_transactions(records: DataFrame, products: DataFrame) -> DataFrame:
+def price_transactions(records: DataFrame, products: DataFrame, probe: DataFrame | None = None) -> DataFrame:
     """Add the product's clamped price, category and merchant, and the amount charged.
 
-    A record of an unknown product is kept, with nulls.
+    A record of an unknown product is kept, with nulls. ``probe`` is passed on to :func:`lookup`.
     """
-    return add_amount(lookup(records, clip_prices(products.select(*PRODUCTS.names)), "product_id"))
+    return add_amount(lookup(records, clip_prices(products.select(*PRODUCTS.names)), "product_id", probe=probe))
 
 
 def as_new_payments(priced: DataFrame) -> DataFrame:
@@ -58,4 +58,4 @@ def as_new_payments(priced: DataFrame) -> DataFrame:
 def purchases_to_payments(purchases: DataFrame, products: DataFrame) -> DataFrame:
     """One priced payment for each purchase, however often it was delivered."""
     once = parse_dates(purchases.drop("received_at").distinct())
-    return as_new_payments(price_transactions(once, products))
+    return as_new_payments(price_transactions(once, products, probe=purchases))

@@ -9,6 +9,9 @@ from tillsight.functions.draws import DEFAULT_SEED
 from tillsight.operators.sampling import sample_per_group
 from tillsight.operators.trends import dated
 
+# The partial sketches of a group meet in one task, so no more than this many tasks may build them.
+_MAX_PARTIAL_SKETCHES = 20_000
+
 
 def monthly_customer_sketches(payments: DataFrame, precision: int = 14) -> DataFrame:
     """A HyperLogLog sketch of the customers of each merchant and month.
@@ -45,6 +48,7 @@ def amount_quantiles(
     estimates = F.percentile_approx("total_amount", [percentile / 100 for percentile in percentiles], accuracy)
     categories = (
         completed.where(F.col("total_amount").isNotNull())
+        .coalesce(_MAX_PARTIAL_SKETCHES)
         .groupBy("category")
         .agg(F.count("*").alias("amount_count"), estimates.alias("amounts"))
     )
@@ -60,7 +64,7 @@ def heavy_hitters(
     A frequent-items sketch names at most ``2 / share`` candidates per column and misses none. A
     second pass counts just those, which clears the false ones and makes the counts exact.
     """
-    sketch = payments.freqItems(list(dimensions), share / 2).toDF(*dimensions)
+    sketch = payments.coalesce(_MAX_PARTIAL_SKETCHES).freqItems(list(dimensions), share / 2).toDF(*dimensions)
     candidates = sketch.unpivot([], list(dimensions), "dimension", "items").select(
         "dimension", F.explode("items").alias("item")
     )

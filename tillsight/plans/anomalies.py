@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillsight.operators import anomalies, anomaly_views, exports, profiles
-from tillsight.operators.anomalies import SCORE, Detector, fit_detector, model_inputs
+from tillsight.operators.anomalies import SCORE, Detector, fit_detector
 from tillsight.operators.classifier import fit_spike_classifier
 from tillsight.operators.prepare import filter_status, purchases_to_payments
 from tillsight.operators.scaling import standardize
@@ -15,8 +15,8 @@ from tillsight.sources.tables import replace_table
 from tillsight.sources.workspace import output_folder, publish_summary, stage
 
 
-def _flagged(spark: SparkSession, data_dir: str, *extra: str) -> DataFrame:
-    return fit_detector(model_inputs(Inputs(spark, data_dir).completed, *extra))[1]
+def _flagged(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    return fit_detector(Inputs(spark, data_dir).completed, keep=columns)[1]
 
 
 def report_detection(flagged: DataFrame, folder: str) -> None:
@@ -65,7 +65,7 @@ def fit_isolation_forest(spark: SparkSession, data_dir: str, output_dir: str | N
 
 def score_isolation_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The forest's score of every completed payment; lower is stranger."""
-    _, scored = anomalies.fit_and_score(model_inputs(Inputs(spark, data_dir).completed))
+    _, scored = anomalies.fit_and_score(Inputs(spark, data_dir).completed)
     return scored.select("transaction_id", "anomaly_injected", SCORE)
 
 
@@ -77,7 +77,7 @@ def flag_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 def detect_anomalies(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Score every completed payment, flag the strangest 3%, and export all of them as CSV."""
     folder = output_folder(spark, data_dir, output_dir, "anomalies")
-    return publish_anomaly_results(_flagged(spark, data_dir, *exports.ANOMALY_DETAILS), folder)
+    return publish_anomaly_results(_flagged(spark, data_dir, *exports.ANOMALY_INPUTS), folder)
 
 
 def score_new_purchases(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -90,7 +90,7 @@ def score_new_purchases(spark: SparkSession, data_dir: str, output_dir: str | No
 
 def detection_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of the known spikes the forest catches."""
-    return anomalies.detection_summary(_flagged(spark, data_dir)).drop("precision_pct")
+    return anomalies.detection_summary(_flagged(spark, data_dir, "anomaly_injected")).drop("precision_pct")
 
 
 def contamination_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,7 +105,7 @@ def score_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def anomaly_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """Amount, quantity and flag for a scatter view that ends at the 99th percentile of amounts."""
-    return anomaly_views.anomaly_map(_flagged(spark, data_dir))
+    return anomaly_views.anomaly_map(_flagged(spark, data_dir, "transaction_id", "total_amount", "quantity"))
 
 
 def anomaly_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,22 +115,22 @@ def anomaly_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def anomaly_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each flagged payment, its five features ranked by how much they made it stand out."""
-    detector, flagged = fit_detector(model_inputs(Inputs(spark, data_dir).completed))
+    detector, flagged = fit_detector(Inputs(spark, data_dir).completed, keep=["transaction_id", *anomalies.FEATURES])
     return anomaly_views.anomaly_reasons(flagged, detector.scorer)
 
 
 def combined_review_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     """One review queue of the payments that the z-score rule or the forest suspects."""
-    return anomaly_views.combined_review_queue(_flagged(spark, data_dir))
+    return anomaly_views.combined_review_queue(_flagged(spark, data_dir, "transaction_id", "total_amount"))
 
 
 def planted_spike_recall(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Test the detector end to end: plant fresh spikes in unlabelled payments and see which it flags."""
     unlabelled = Inputs(spark, data_dir).payments.where(F.col("anomaly_injected") == 0)
-    _, flagged = fit_detector(model_inputs(filter_status(inject_value_spikes(unlabelled))))
+    shown = ["transaction_id", "total_amount", "quantity", "anomaly_injected"]
+    _, flagged = fit_detector(filter_status(inject_value_spikes(unlabelled)), keep=shown)
     report_detection(flagged, output_folder(spark, data_dir, output_dir, "planted-spikes"))
-    planted = F.col("anomaly_injected").alias("planted")
-    return flagged.select("transaction_id", "total_amount", "quantity", planted, SCORE, "is_anomaly")
+    return flagged.select(*shown, SCORE, "is_anomaly").withColumnRenamed("anomaly_injected", "planted")
 
 
 def holdout_detection(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -139,10 +139,11 @@ def holdout_detection(spark: SparkSession, data_dir: str, output_dir: str | None
     Nothing is scored if there are fewer than two payments to train on.
     """
     training, test = anomalies.split_off_latest_year(Inputs(spark, data_dir).completed)
-    detector, trained_on = fit_detector(model_inputs(training))
-    flagged = stage(detector.flag(model_inputs(test.where(F.lit(trained_on.count() > 1)))))
-    report_detection(flagged, output_folder(spark, data_dir, output_dir, "backtest"))
-    return flagged.select("transaction_id", "anomaly_injected", SCORE, "cutoff", "is_anomaly")
+    detector, trained_on = fit_detector(training, keep=())
+    flagged = detector.flag(test.where(F.lit(trained_on.count() > 1)))
+    verdicts = stage(flagged.select("transaction_id", "anomaly_injected", SCORE, "cutoff", "is_anomaly"))
+    report_detection(verdicts, output_folder(spark, data_dir, output_dir, "backtest"))
+    return verdicts
 
 
 def spike_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -154,4 +155,5 @@ def spike_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     baselines = stage(anomalies.customer_baselines(training))
     probability = fit_spike_classifier(anomalies.anomaly_features(training, baselines))
     rated = anomalies.anomaly_features(test.where(F.lit(probability is not None)), baselines)
-    return rated.select("transaction_id", "anomaly_injected", F.lit(probability).cast("double").alias("spike_probability"))
+    chance = F.lit(probability).cast("double").alias("spike_probability")
+    return rated.select("transaction_id", "anomaly_injected", chance)

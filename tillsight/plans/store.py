@@ -5,8 +5,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tillsight.operators import audits
-from tillsight.operators.joins import spread
 from tillsight.operators.prepare import clip_prices, purchases_to_payments
+from tillsight.operators.sizing import spread
 from tillsight.plans.inputs import Inputs
 from tillsight.schemas import MONTH_COLUMNS, PAYMENTS
 from tillsight.session import run_together

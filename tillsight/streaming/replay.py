@@ -6,7 +6,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillsight.operators.joins import estimated_bytes
+from tillsight.operators.sizing import estimated_bytes
 from tillsight.sources import files
 from tillsight.streaming.live_table import LiveTable
 
@@ -54,7 +54,8 @@ def replay(
 def _delivery_number(rows: DataFrame, arrival: Column, deliveries: int) -> Column:
     arrival = arrival.cast("double")
     first, last = rows.agg(F.zeroifnull(F.min(arrival)), F.zeroifnull(F.max(arrival))).first()
-    return F.least(F.zeroifnull(F.floor(F.try_divide(arrival - first, F.lit(last - first)) * deliveries)), F.lit(deliveries - 1))
+    progress = F.zeroifnull(F.try_divide(arrival - first, F.lit(last - first)))
+    return F.least(F.floor(progress * deliveries), F.lit(deliveries - 1))
 
 
 def _state_partitions(input_bytes: int, cores: int) -> int:
