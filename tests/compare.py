@@ -61,6 +61,6 @@ def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence]) -
 def assert_matches_definition(result: DataFrame, job: str, data_dir: str) -> int:
     """Check names, types and rows against the job's SQL statement, and return the number of rows."""
     actual, expected = result.toArrow(), run_sql(data_dir, DEFINITIONS[job])
-    assert [(field.name, field.type) for field in actual.schema] == [(field.name, field.type) for field in expected.schema]
+    assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
     assert_same_rows(tuples(actual), tuples(expected))
     return actual.num_rows

@@ -114,6 +114,9 @@ def write_tables(folder: Path, **tables: Sequence[dict]) -> str:
 def messy_tables(seed: int = 7) -> dict[str, list[dict]]:
     """Tables full of nulls, ties, copies, unknown ids and awkward text, with one dominant customer and product."""
     rng = random.Random(seed)
+    statuses = ["Completed"] * 9 + ["Failed", "Failed", "Refunded", "Pending", "completed", "Completed ", ""]
+    new_statuses = ("Completed", "Refunded", "void")
+    countries, tiers = ("Canada", "Japan", "canada", ""), ("Gold", "Silver", "Bronze", "gold")
 
     def pick(*options):
         return None if rng.random() < 0.08 else rng.choice(options)
@@ -130,7 +133,7 @@ def messy_tables(seed: int = 7) -> dict[str, list[dict]]:
             "product_id": skewed("P", 24),
             "quantity": pick(1, 1, 1, 2, 3, 0, -1, 90),
             "payment_method": pick("Credit Card", "Debit Card", "credit card", ""),
-            "status": pick(*["Completed"] * 9, "Failed", "Failed", "Refunded", "Pending", "completed", "Completed ", ""),
+            "status": pick(*statuses),
         }
 
     categories = ("Books", "Toys", "books", "", "Café", "Café")
@@ -155,15 +158,12 @@ def messy_tables(seed: int = 7) -> dict[str, list[dict]]:
         for number in range(840, 1140)
     ]
     updates = [
-        update(number, rng.randrange(800, 930), pick("Completed", "Refunded", "void"), rng.randrange(4), rng.randrange(999))
+        update(number, rng.randrange(800, 930), pick(*new_statuses), rng.randrange(4), rng.randrange(999))
         for number in range(300)
     ]
     return {
         "payments": payments,
-        "customers": [
-            customer(number, pick("Canada", "Japan", "canada", ""), pick("Gold", "Silver", "Bronze", "gold"), some_day())
-            for number in range(1, 120)
-        ],
+        "customers": [customer(number, pick(*countries), pick(*tiers), some_day()) for number in range(1, 120)],
         "products": [
             product(number, pick(10.0, 0.0, -5.0, 1.99, 999.99, 2500.0, 19.99), pick(*categories), pick(*AWKWARD_TEXTS))
             for number in range(1, 21)

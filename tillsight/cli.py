@@ -1,4 +1,4 @@
-"""Command line: list the jobs, run one, or generate a store to try them on."""
+"""Command line: list or run the jobs, query a store with SQL, and import or generate a store."""
 
 import argparse
 import inspect
@@ -11,6 +11,7 @@ from tillsight.plans.catalog import jobs, publishes
 from tillsight.plans.synthetic import publish_load_test_store
 from tillsight.session import get_session
 from tillsight.sources.csv_files import write_csv
+from tillsight.sources.store import STORE_TABLES, import_store, register_views
 from tillsight.sources.tables import replace_table
 
 
@@ -31,6 +32,16 @@ def _run_job(options: argparse.Namespace) -> None:
         replace_table(job(spark, options.data), options.output, options.job)
 
 
+def _run_sql(options: argparse.Namespace) -> None:
+    spark = get_session()
+    register_views(spark, options.data)
+    spark.sql(options.statement).show(options.show, truncate=False)
+
+
+def _import_store(options: argparse.Namespace) -> None:
+    import_store(get_session(), options.payments, options.customers, options.products, options.output)
+
+
 def _generate_store(options: argparse.Namespace) -> None:
     spark = get_session()
     customers = generate_customers(spark, options.customers, seed=options.seed)
@@ -43,14 +54,26 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     commands.add_parser("list", help="list the jobs").set_defaults(action=_list_jobs)
 
-    run = commands.add_parser("run", help="run one job")
+    reading = argparse.ArgumentParser(add_help=False)
+    reading.add_argument("--data", required=True, help="folder of the input tables, or catalog:<database>")
+    reading.add_argument("--show", type=int, default=20, metavar="ROWS", help="how many result rows to print")
+
+    run = commands.add_parser("run", parents=[reading], help="run one job")
     run.add_argument("job", choices=jobs(), metavar="JOB", help="a name from `tillsight list`")
-    run.add_argument("--data", required=True, help="folder of the input tables")
     run.add_argument("--output", help="folder for the job's outputs; earlier outputs of the job are replaced")
     run.add_argument("--format", choices=("parquet", "csv"), default="parquet", help="for jobs that only return rows")
-    run.add_argument("--show", type=int, default=20, metavar="ROWS", help="how many result rows to print")
     run.set_defaults(action=_run_job)
 
+    sql = commands.add_parser("sql", parents=[reading], help="run a statement on payments, customers and products")
+    sql.add_argument("statement")
+    sql.set_defaults(action=_run_sql)
+
+    load = commands.add_parser("import", help="publish a store from CSV files")
+    load.add_argument("--output", required=True, help="folder for the store")
+    for name in STORE_TABLES:
+        load.add_argument(f"--{name}", required=True, metavar="CSV", help=f"file or folder of the {name}")
+    load.set_defaults(action=_import_store)
+
     generate = commands.add_parser("generate", help="generate a store with planted fraud")
     generate.add_argument("--output", required=True, help="folder for the store")
     generate.add_argument("--payments", type=int, default=50_000)

@@ -1,8 +1,7 @@
 """Fraud detection on payments: features, the fitted detector, flags and how good they are."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
-from functools import cached_property
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +12,7 @@ from tillsight.operators.forest import NODE_SCHEMA, ForestScorer, fit_isolation_
 from tillsight.operators.joins import lookup
 from tillsight.operators.ordering import exact_quantiles
 from tillsight.operators.sizing import sized, spread
-from tillsight.session import small_table
+from tillsight.session import run_together, small_table
 from tillsight.sources import files
 from tillsight.sources.tables import load_table, replace_table, table_path
 from tillsight.sources.workspace import stage
@@ -33,7 +32,9 @@ SCORE = "anomaly_raw_score"
 # The share of payments that is sent for fraud review.
 CONTAMINATION = 0.03
 
-_BASELINE_SCHEMA = "customer_id string, customer_avg_amount double, customer_txn_count long, customer_total_spend double"
+_BASELINE_SCHEMA = (
+    "customer_id string, customer_avg_amount double, customer_txn_count long, customer_total_spend double"
+)
 
 
 def customer_baselines(completed: DataFrame) -> DataFrame:
@@ -59,12 +60,6 @@ def anomaly_features(payments: DataFrame, baselines: DataFrame | None = None) ->
     return lookup(payments, baselines, "customer_id").withColumn("amount_vs_customer_avg", ratio)
 
 
-def fit_payment_forest(completed: DataFrame, baselines: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
-    """The nodes of a forest on the five features. Uniform splits make scaling them unnecessary."""
-    features = anomaly_features(completed, baselines)
-    return fit_isolation_forest(features, "transaction_id", FEATURES, seed=seed, row_count=completed.count())
-
-
 def flag_below(scored: DataFrame, cutoff: float | None) -> DataFrame:
     """Add the ``cutoff``, and mark scores strictly below it: ``is_anomaly`` 1 and ``anomaly_score`` -1."""
     limit = F.lit(cutoff).cast("double")
@@ -77,18 +72,14 @@ def flag_anomalies(scored: DataFrame, contamination: float = CONTAMINATION) -> D
     return flag_below(scored, exact_quantiles(scored, SCORE, [contamination])[0])
 
 
-@dataclass
+@dataclass(frozen=True)
 class Detector:
     """Everything that is needed to score later payments exactly as the training payments were."""
 
-    forest: DataFrame
+    scorer: ForestScorer
     baselines: DataFrame
     cutoff: float | None = None
 
-    @cached_property
-    def scorer(self) -> ForestScorer:
-        return ForestScorer(self.forest, FEATURES)
-
     def score(self, payments: DataFrame) -> DataFrame:
         """Add features and ``anomaly_raw_score``. No payment affects another's score."""
         return anomaly_features(spread(payments), self.baselines).withColumn(SCORE, self.scorer.score())
@@ -99,14 +90,15 @@ class Detector:
 
     def save(self, location: str) -> None:
         """Store the detector as three tables. The cutoff goes last and marks it as complete."""
-        replace_table(self.forest, location, "forest")
+        spark = self.baselines.sparkSession
+        replace_table(spark.createDataFrame(self.scorer.nodes).coalesce(1), location, "forest")
         replace_table(self.baselines, location, "baselines")
-        replace_table(small_table(self.forest.sparkSession, [(self.cutoff,)], "cutoff double"), location, "cutoff")
+        replace_table(small_table(spark, [(self.cutoff,)], "cutoff double"), location, "cutoff")
 
     @classmethod
     def load(cls, spark: SparkSession, location: str) -> "Detector":
         return cls(
-            load_table(spark, location, "forest", NODE_SCHEMA),
+            ForestScorer(load_table(spark, location, "forest", NODE_SCHEMA), FEATURES),
             load_table(spark, location, "baselines", _BASELINE_SCHEMA),
             load_table(spark, location, "cutoff", "cutoff double").first().cutoff,
         )
@@ -120,10 +112,17 @@ class Detector:
 
 
 def fit_and_score(completed: DataFrame, seed: int = DEFAULT_SEED) -> tuple[Detector, DataFrame]:
-    """Fit a detector that has no cutoff yet, and return it with the scored payments."""
-    baselines = stage(customer_baselines(completed))
-    detector = Detector(stage(fit_payment_forest(completed, baselines, seed)), baselines)
-    return detector, detector.score(completed)
+    """Fit a detector that has no cutoff yet, and return it with the scored payments.
+
+    The features are not standardised: splits are uniform, so scaling would separate the same rows.
+    """
+    baselines, count = run_together(
+        completed.sparkSession, [lambda: stage(customer_baselines(completed)), completed.count]
+    )
+    features = anomaly_features(spread(completed), baselines)
+    forest = fit_isolation_forest(features, "transaction_id", FEATURES, seed=seed, row_count=count)
+    scorer = ForestScorer(forest, FEATURES)
+    return Detector(scorer, baselines), features.withColumn(SCORE, scorer.score())
 
 
 def fit_detector(
@@ -139,8 +138,8 @@ def fit_detector(
     """
     detector, scored = fit_and_score(completed, seed)
     scored = stage(scored if keep is None else scored.select(*keep, SCORE))
-    (detector.cutoff,) = exact_quantiles(scored, SCORE, [contamination])
-    return detector, flag_below(scored, detector.cutoff)
+    (cutoff,) = exact_quantiles(scored, SCORE, [contamination])
+    return replace(detector, cutoff=cutoff), flag_below(scored, cutoff)
 
 
 def split_off_latest_year(completed: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -28,23 +28,14 @@ def revenue_concentration(completed: DataFrame) -> DataFrame:
     # A band holds the buyers who first count at one percentage, so there are at most 100 bands.
     first_pct = F.call_function("div", (F.col("position") - 1) * 100, F.lit(max(count, 1))).cast("int") + 1
     bands = ranked.groupBy(first_pct.alias("first_pct")).agg(
-        F.max("position").alias("customer_count"), F.sum("spend").alias("spend"), F.min("spend").alias("least")
+        F.count("*").alias("buyers"), F.sum("spend").alias("spend"), F.min("spend").alias("least")
     )
-    in_order = Window.orderBy("first_pct")
-    everyone = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    running = bands.withColumns(
-        {
-            "next_pct": F.lead("first_pct", 1, 101).over(in_order),
-            "so_far": F.sum("spend").over(in_order),
-            "overall": F.sum("spend").over(everyone),
-        }
-    )
-    return running.select(
-        F.explode(F.sequence("first_pct", F.col("next_pct") - 1)).alias("top_pct"),
-        "customer_count",
-        F.col("so_far").cast("double").alias("revenue"),
-        F.col("least").cast("double").alias("min_spend"),
-        percent(F.col("so_far"), F.col("overall")).alias("revenue_share_pct"),
+    counted_at = bands.withColumn("top_pct", F.explode(F.sequence("first_pct", F.lit(100))))
+    return counted_at.groupBy("top_pct").agg(
+        F.sum("buyers").alias("customer_count"),
+        F.sum("spend").cast("double").alias("revenue"),
+        F.min("least").cast("double").alias("min_spend"),
+        percent(F.sum("spend"), ranked.agg(F.sum("spend")).scalar()).alias("revenue_share_pct"),
     )
 
 

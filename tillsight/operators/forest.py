@@ -102,7 +102,8 @@ class ForestScorer:
 
     def __init__(self, forest: DataFrame, features: Sequence[str]):
         self.features = tuple(features)
-        index = forest.sparkSession.sparkContext.broadcast(_build_index(forest.toArrow(), self.features))
+        self.nodes = forest.toArrow()
+        index = forest.sparkSession.sparkContext.broadcast(_build_index(self.nodes, self.features))
 
         @F.arrow_udf("double")
         def isolation_score(batches: Iterator[Tuple[pa.Array, ...]]) -> Iterator[pa.Array]:

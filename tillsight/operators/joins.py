@@ -52,6 +52,16 @@ def lookup(
     return left.join(right, [*keys, "_salt"], how).drop("_salt")
 
 
+def absent_from(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """The rows whose key a much larger table lacks.
+
+    A plain anti join always shuffles the large table. Picking out the matches first lets Spark
+    broadcast the rows, when they are few enough, and merely scan it.
+    """
+    matches = table.select(key).join(rows, key, "left_semi")
+    return rows.join(matches, key, "left_anti").select(*rows.columns)
+
+
 def _hot_keys(facts: DataFrame, keys: Sequence[str]) -> list[tuple[int, int]]:
     """The hash of each hot key, with a number of salts in proportion to its share of the rows."""
     slices = min(8 * int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions")), _MAX_SLICES)

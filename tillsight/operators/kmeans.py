@@ -146,8 +146,8 @@ def _assign_all(
     for centres, part in zip(models, np.split(totals, starts[1:-1])):
         sizes, moved, cost, sums = part[:, 0], part[:, 1], part[:, 2], part[:, 3:]
         means = np.divide(sums, sizes[:, None], out=centres.copy(), where=sizes[:, None] > 0)
-        inertia = cost.sum() - sizes @ ((means - centres) ** 2).sum(axis=1)
-        outcomes.append((Clustering(centres, means, sizes.astype(np.int64), max(float(inertia), 0.0)), int(moved.sum())))
+        inertia = max(float(cost.sum() - sizes @ ((means - centres) ** 2).sum(axis=1)), 0.0)
+        outcomes.append((Clustering(centres, means, sizes.astype(np.int64), inertia), int(moved.sum())))
     return outcomes
 
 

@@ -9,7 +9,6 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillsight.session import small_table
 from tillsight.sources.workspace import stage
 
 _CELLS_PER_PASS = 2048
@@ -95,9 +94,10 @@ def numbered(rows: DataFrame, *order: Column | str) -> tuple[DataFrame, int]:
     ranges = stage(
         rows.orderBy(*order).withColumns({"_range": F.spark_partition_id(), "_id": F.monotonically_increasing_id()})
     )
-    shifts, total = [], 0
+    shifts, total = {}, 0
     for number, first_id, size in sorted(ranges.groupBy("_range").agg(F.min("_id"), F.count("*")).collect()):
-        shifts.append((number, total + 1 - first_id))
+        shifts[number] = total + 1 - first_id
         total += size
-    shifted = ranges.join(F.broadcast(small_table(rows.sparkSession, shifts, "_range int, _shift long")), "_range")
-    return shifted.select(*rows.columns, (F.col("_id") + F.col("_shift")).alias("position")), total
+    by_range = ", ".join(f"{shifts.get(number, 0)}L" for number in range(max(shifts, default=0) + 1))
+    position = F.col("_id") + F.get(F.expr(f"array({by_range})"), "_range")
+    return ranges.select(*rows.columns, position.alias("position")), total

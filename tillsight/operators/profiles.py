@@ -34,7 +34,8 @@ def _activity() -> list[Column]:
 
 def _combined_activity() -> dict[str, Column]:
     """The aggregates that add rows of :func:`_activity` together."""
-    return {"last_purchase": F.max("last_purchase"), **{name: F.sum(name) for name in ("frequency", "amounts", "spend")}}
+    sums = {name: F.sum(name) for name in ("frequency", "amounts", "spend")}
+    return {"last_purchase": F.max("last_purchase"), **sums}
 
 
 def _spending() -> list[Column]:
@@ -144,11 +145,12 @@ def prior_baseline_features(completed: DataFrame) -> DataFrame:
     days = completed.dropna(subset=keys).groupBy(*keys).agg(*_activity())
     in_order = Window.partitionBy("customer_id").orderBy("day")
     before = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    mean_before = F.try_divide(F.sum("spend").over(before).cast("double"), F.sum("amounts").over(before))
     history = days.withColumn("day", F.unix_date("transaction_date")).select(
         *keys,
         F.zeroifnull(F.sum("frequency").over(before)).alias("prior_count"),
         F.zeroifnull(F.sum("frequency").over(in_order.rangeBetween(-30, -1))).alias("prior_30d_count"),
-        F.try_divide(F.sum("spend").over(before).cast("double"), F.sum("amounts").over(before)).alias("prior_avg_amount"),
+        mean_before.alias("prior_avg_amount"),
         (F.col("day") - F.lag("day").over(in_order)).alias("days_since_previous"),
     )
     return lookup(completed, history, keys).select(

@@ -102,7 +102,8 @@ def assign_segments(buyers: Buyers, clustering: Clustering | None) -> DataFrame:
     origin = np.zeros((1, len(RFM_SCALED)))
     centres, means = (origin, origin) if clustering is None else (clustering.centres, clustering.means)
     distance = F.sqrt(F.get(squared_distances(RFM_SCALED, means), "cluster"))
-    return label_segments(rank_clusters(assign_nearest(buyers.rows, RFM_SCALED, centres).withColumn("distance", distance)))
+    clustered = assign_nearest(buyers.rows, RFM_SCALED, centres).withColumn("distance", distance)
+    return label_segments(rank_clusters(clustered))
 
 
 def cluster_customers(buyers: Buyers, k: int = DEFAULT_K, seed: int = DEFAULT_SEED) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillsight.operators import anomalies, anomaly_views, exports, profiles
+from tillsight.operators import anomalies, anomaly_views, exports, forest, profiles
 from tillsight.operators.anomalies import SCORE, Detector, fit_detector
 from tillsight.operators.classifier import fit_spike_classifier
 from tillsight.operators.prepare import filter_status, purchases_to_payments
@@ -59,8 +59,9 @@ def prior_baseline_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def fit_isolation_forest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fit the isolation forest and store it as a table of nodes that later jobs can score with."""
     completed = Inputs(spark, data_dir).completed
-    forest = anomalies.fit_payment_forest(completed, anomalies.customer_baselines(completed))
-    return replace_table(forest, output_folder(spark, data_dir, output_dir, "forest"), "forest")
+    features = anomalies.anomaly_features(completed)
+    nodes = forest.fit_isolation_forest(features, "transaction_id", anomalies.FEATURES, row_count=completed.count())
+    return replace_table(nodes, output_folder(spark, data_dir, output_dir, "forest"), "forest")
 
 
 def score_isolation_forest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ the functions of :mod:`tillsight.streaming` on your own stream and start the tab
 """
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,75 +18,74 @@ from tillsight.streaming.live_table import LiveTable
 from tillsight.streaming.replay import replay
 
 
-def _replay_as_received(rows: DataFrame, folder: str, build: Callable[[DataFrame], LiveTable]) -> DataFrame:
+def _replay_as_received(rows: DataFrame, folder: str, build: Callable[..., LiveTable]) -> DataFrame:
     return replay(rows, F.unix_seconds("received_at"), folder, build)
 
 
-def _replay_by_date(payments: DataFrame, folder: str, build: Callable[[DataFrame], LiveTable]) -> DataFrame:
+def _replay_by_date(payments: DataFrame, folder: str, build: Callable[..., LiveTable]) -> DataFrame:
     return replay(payments, F.unix_date("transaction_date"), folder, build)
 
 
 def stream_price_purchases(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Price purchases as they arrive, and append each to a table exactly once."""
     inputs, folder = Inputs(spark, data_dir), output_folder(spark, data_dir, output_dir, "priced-purchases")
-    return _replay_as_received(inputs.purchases, folder, lambda new: landing.priced_purchases(new, inputs.products, folder))
+    return _replay_as_received(inputs.purchases, folder, partial(landing.priced_purchases, products=inputs.products))
 
 
 def stream_csv_folder(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Watch a folder for payment CSV files, land their valid lines and quarantine the others."""
     lines = Inputs(spark, data_dir).feed_lines("payments")
     folder = output_folder(spark, data_dir, output_dir, "landed-payments")
-    return replay(lines, F.col("line_id"), folder, lambda new: landing.landed_payments(new, folder), text_column="line_text")
+    return replay(lines, F.col("line_id"), folder, landing.landed_payments, text_column="line_text")
 
 
 def stream_daily_volume(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep daily revenue per category current as purchases arrive, late ones included."""
     inputs, folder = Inputs(spark, data_dir), output_folder(spark, data_dir, output_dir, "daily-volume")
-    return _replay_as_received(inputs.purchases, folder, lambda new: totals.daily_volume(new, inputs.products, folder))
+    return _replay_as_received(inputs.purchases, folder, partial(totals.daily_volume, products=inputs.products))
 
 
 def stream_method_health(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Monitor each payment method's success rate over an hour that slides by the quarter."""
     inputs, folder = Inputs(spark, data_dir), output_folder(spark, data_dir, output_dir, "method-health")
-    return _replay_as_received(inputs.purchases, folder, lambda new: totals.method_health(new, folder))
+    return _replay_as_received(inputs.purchases, folder, totals.method_health)
 
 
 def stream_status_totals(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep count and value per status and method current as status changes arrive out of order."""
     inputs, folder = Inputs(spark, data_dir), output_folder(spark, data_dir, output_dir, "status-totals")
-    updates = inputs.status_updates
-    return _replay_as_received(updates, folder, lambda new: totals.status_totals(new, inputs.payments, folder))
+    return _replay_as_received(inputs.status_updates, folder, partial(totals.status_totals, payments=inputs.payments))
 
 
 def stream_zscore_alerts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Alert on each purchase over three standard deviations from the historical mean amount."""
     inputs, folder = Inputs(spark, data_dir), output_folder(spark, data_dir, output_dir, "zscore-alerts")
     scale = fraud.frozen_amount_scale(inputs.completed, folder)
-    return _replay_as_received(inputs.purchases, folder, lambda new: fraud.zscore_alerts(new, inputs.products, scale, folder))
+    alerts = partial(fraud.zscore_alerts, products=inputs.products, scale=scale)
+    return _replay_as_received(inputs.purchases, folder, alerts)
 
 
 def stream_forest_scores(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Score purchases with a stored isolation forest as they arrive, to catch fraud before it settles."""
     inputs, folder = Inputs(spark, data_dir), output_folder(spark, data_dir, output_dir, "forest-scores")
     detector = Detector.load_or_fit(inputs.completed, f"{folder}/detector")
-    return _replay_as_received(
-        inputs.purchases, folder, lambda new: fraud.forest_scores(new, inputs.products, detector, folder)
-    )
+    scores = partial(fraud.forest_scores, products=inputs.products, detector=detector)
+    return _replay_as_received(inputs.purchases, folder, scores)
 
 
 def stream_repeat_bursts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Detect runs of purchases by one customer that follow each other within ten minutes."""
     inputs, folder = Inputs(spark, data_dir), output_folder(spark, data_dir, output_dir, "repeat-bursts")
-    return _replay_as_received(inputs.purchases, folder, lambda new: fraud.repeat_bursts(new, folder))
+    return _replay_as_received(inputs.purchases, folder, fraud.repeat_bursts)
 
 
 def stream_customer_profiles(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep every customer's spending baseline and segmentation inputs current as payments arrive."""
     inputs, folder = Inputs(spark, data_dir), output_folder(spark, data_dir, output_dir, "customer-profiles")
-    return _replay_by_date(inputs.payments, folder, lambda new: customers.customer_profiles(new, folder))
+    return _replay_by_date(inputs.payments, folder, customers.customer_profiles)
 
 
 def stream_segment_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Let three customer segments adapt as payments arrive, and return each buyer's latest segment."""
     inputs, folder = Inputs(spark, data_dir), output_folder(spark, data_dir, output_dir, "adaptive-segments")
-    return _replay_by_date(inputs.payments, folder, lambda new: customers.adaptive_segments(new, folder))
+    return _replay_by_date(inputs.payments, folder, customers.adaptive_segments)

@@ -25,10 +25,9 @@ class BatchTable:
 
     def batch_count(self) -> int:
         """How many batches have been written to their end."""
-        started = sum(name.startswith("batch=") for name in files.list_names(self.spark, self.path))
-        if started and not files.is_complete(self.spark, self._folder(started - 1)):
-            return started - 1
-        return started
+        names = files.list_names(self.spark, self.path)
+        last = max((int(name.removeprefix("batch=")) for name in names if name.startswith("batch=")), default=0)
+        return last + 1 if files.is_complete(self.spark, self._folder(last)) else last
 
     def write(self, rows: DataFrame, batch: int) -> DataFrame:
         """Store one batch, and return its partition as read back."""

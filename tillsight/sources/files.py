@@ -1,7 +1,11 @@
 """Markers and small text files, on whichever Hadoop file system a path names."""
 
+import re
+
 from pyspark.sql import SparkSession
 
+_SPARK_OUTPUT = re.compile(r"part-.*|_temporary|\.spark-staging-.*|\w+=.*")
+
 
 def _resolve(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -14,6 +18,10 @@ def qualified(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toString()
 
 
+def same_path(spark: SparkSession, one: str, other: str) -> bool:
+    return qualified(spark, one) == qualified(spark, other)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     system, location = _resolve(spark, path)
     return system.exists(location)
@@ -31,6 +39,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in entries)
 
 
+def check_replaceable(spark: SparkSession, path: str) -> None:
+    """Refuse a path that holds anything but the output, whole or partial, of an earlier Spark write."""
+    if not is_complete(spark, path) and not all(map(_SPARK_OUTPUT.fullmatch, list_names(spark, path))):
+        raise FileExistsError(f"{path} holds files that are not an earlier output, so it is not replaced")
+
+
 def make_folder(spark: SparkSession, folder: str) -> None:
     system, location = _resolve(spark, folder)
     system.mkdirs(location)

@@ -2,12 +2,12 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from tillsight.schemas import MONTH_COLUMNS
+from tillsight.schemas import MONTH_COLUMNS, TABLES
 from tillsight.session import run_together
-from tillsight.sources.csv_files import write_csv
-from tillsight.sources.tables import replace_table
+from tillsight.sources.csv_files import read_csv, write_csv
+from tillsight.sources.tables import load_table, replace_table
 from tillsight.sources.workspace import publish_summary
 
 STORE_TABLES = ("payments", "customers", "products")
@@ -30,3 +30,15 @@ def publish_store(payments: DataFrame, customers: DataFrame, products: DataFrame
     counts = dict(zip(STORE_TABLES, run_together(spark, writes)))
     publish_summary(spark, location, "row_counts", counts)
     return counts
+
+
+def import_store(spark: SparkSession, payments: str, customers: str, products: str, location: str) -> dict[str, int]:
+    """Publish a store from three CSV files or folders that have the tables' columns and a header."""
+    sources = zip(STORE_TABLES, (payments, customers, products))
+    return publish_store(*(read_csv(spark, path, TABLES[name]) for name, path in sources), location)
+
+
+def register_views(spark: SparkSession, location: str) -> None:
+    """Open the store to ``spark.sql``. The payments can also be queried as ``transactions``."""
+    for view, name in {**dict(zip(STORE_TABLES, STORE_TABLES)), "transactions": "payments"}.items():
+        load_table(spark, location, name).createOrReplaceTempView(view)

@@ -1,41 +1,53 @@
-"""Stored tables: one Parquet file or folder named ``<name>.parquet`` for each."""
+"""Stored tables.
+
+A location is a folder with one Parquet file or folder named ``<name>.parquet`` for each table, or
+``catalog:<database>`` for the tables of a database in the session's catalog.
+"""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillsight.schemas import TABLES
 from tillsight.sources import files
 
+CATALOG_PREFIX = "catalog:"
+
+
+def table_path(folder: str, name: str) -> str:
+    return f"{folder}/{name}.parquet"
 
-def table_path(location: str, name: str) -> str:
-    return f"{location}/{name}.parquet"
+
+def _catalog_name(location: str, name: str) -> str | None:
+    return f"{location.removeprefix(CATALOG_PREFIX)}.{name}" if location.startswith(CATALOG_PREFIX) else None
 
 
 def load_table(spark: SparkSession, location: str, name: str, schema: StructType | str | None = None) -> DataFrame:
     """Read a stored table with a declared schema: the given one, or that of the standard table."""
     declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema or TABLES[name]
+    if in_catalog := _catalog_name(location, name):
+        return spark.table(in_catalog).select(*(F.col(column.name).cast(column.dataType) for column in declared))
     return spark.read.schema(declared).parquet(table_path(location, name)).select(*declared.names)
 
 
-def partitioned_writer(rows: DataFrame, partition_by: Sequence[str]) -> DataFrameWriter:
-    """A writer that makes few files per partition, and still splits a very large one over tasks."""
-    if not partition_by:
-        return rows.write
-    return rows.hint("rebalance", *partition_by).write.partitionBy(*partition_by)
-
-
 def replace_table(rows: DataFrame, location: str, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Create or replace a stored table, and return it as read back."""
-    writer = partitioned_writer(rows, partition_by).option("partitionOverwriteMode", "static")
-    writer.parquet(table_path(location, name), mode="overwrite")
+    # Rebalancing makes few files per partition, and still splits a very large one over tasks.
+    writer = rows.hint("rebalance", *partition_by).write.partitionBy(*partition_by) if partition_by else rows.write
+    writer = writer.mode("overwrite").option("partitionOverwriteMode", "static")
+    if in_catalog := _catalog_name(location, name):
+        writer.saveAsTable(in_catalog)
+    else:
+        files.check_replaceable(rows.sparkSession, table_path(location, name))
+        writer.parquet(table_path(location, name))
     return load_table(rows.sparkSession, location, name, rows.schema)
 
 
-def append_missing(rows: DataFrame, location: str, name: str, keys: Sequence[str]) -> None:
+def append_missing(rows: DataFrame, folder: str, name: str, keys: Sequence[str]) -> None:
     """Add the rows whose key a stored table lacks, so that repeating the call adds nothing."""
-    spark, path = rows.sparkSession, table_path(location, name)
+    spark, path = rows.sparkSession, table_path(folder, name)
     if files.exists(spark, path):
-        rows = rows.join(load_table(spark, location, name, rows.schema), list(keys), "left_anti").select(*rows.columns)
+        rows = rows.join(load_table(spark, folder, name, rows.schema), list(keys), "left_anti").select(*rows.columns)
     rows.write.parquet(path, mode="append")

@@ -9,6 +9,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from tillsight.sources import files
+from tillsight.sources.tables import CATALOG_PREFIX
 
 log = logging.getLogger(__name__)
 
@@ -46,7 +47,7 @@ def output_folder(spark: SparkSession, data_dir: str, output_dir: str | None, la
     """Where a job writes: the caller's choice, or else a new folder under the shared one."""
     if output_dir is None:
         output_dir = _unused_path(spark, label)
-    elif files.qualified(spark, output_dir) == files.qualified(spark, data_dir):
+    elif not data_dir.startswith(CATALOG_PREFIX) and files.same_path(spark, output_dir, data_dir):
         raise ValueError("the output folder must differ from the input folder, whose tables it would replace")
     log.info("%s is written to %s", label, output_dir)
     return output_dir

@@ -14,8 +14,9 @@ from tillsight.operators.profiles import (
     rfm_from_state,
 )
 from tillsight.operators.segments import DEFAULT_K, Buyers, label_segments, rank_clusters
-from tillsight.session import cached, small_table
+from tillsight.session import small_table
 from tillsight.sources.batch_table import KeyedBatchTable, SnapshotTable
+from tillsight.sources.tables import replace_table
 from tillsight.streaming.live_table import LiveTable
 
 _PROFILE_SCHEMA = (
@@ -47,14 +48,15 @@ def adaptive_segments(payments: DataFrame, folder: str, k: int = DEFAULT_K, step
     def store(batch: DataFrame, number: int) -> None:
         state.write(batch, number)
         earlier = stored_centres(before=number)
-        with cached(rfm_from_state(state.read(before=number + 1))) as features:
-            buyers = Buyers.from_features(features).rows
-            if len(earlier) == k:
-                fitted = refine_centres(buyers, RFM_SCALED, earlier, max_iterations=steps)
-            else:
-                fitted = fit_kmeans(buyers, "customer_id", RFM_SCALED, [k]).get(k)
+        features = replace_table(rfm_from_state(state.read(before=number + 1)), folder, "buyer_features")
+        buyers = Buyers.from_features(features).rows
+        if len(earlier) == k:
+            fitted = refine_centres(buyers, RFM_SCALED, earlier, max_iterations=steps)
+        else:
+            fitted = fit_kmeans(buyers, "customer_id", RFM_SCALED, [k]).get(k)
         found = zip(range(k), fitted.sizes.tolist(), fitted.means.tolist()) if fitted else []
-        centres.write(small_table(spark, [(slot, size, mean) for slot, size, mean in found if size], centres.schema), number)
+        occupied = [(slot, size, mean) for slot, size, mean in found if size]
+        centres.write(small_table(spark, occupied, centres.schema).coalesce(1), number)
 
     def read() -> DataFrame:
         finished = centres.batch_count()

@@ -20,11 +20,11 @@ def replay(
     rows: DataFrame,
     arrival: Column,
     folder: str,
-    build: Callable[[DataFrame], LiveTable],
+    build: Callable[..., LiveTable],
     deliveries: int = DELIVERIES,
     text_column: str | None = None,
 ) -> DataFrame:
-    """Feed rows to the live table that ``build`` makes of their stream, and return that table.
+    """Feed rows to the live table that ``build(stream, folder=folder)`` makes, and return that table.
 
     The rows are cut into equal ranges of the number ``arrival`` and moved, one range at a time,
     into a watched inbox under ``folder``. The stream catches up and stops after each, as a
@@ -40,7 +40,7 @@ def replay(
 
     cores = spark.sparkContext.defaultParallelism
     reader = spark.readStream.options(recursiveFileLookup=True, maxBytesPerTrigger=cores * _BATCH_BYTES_PER_CORE)
-    table = build(reader.load(inbox, file_format, rows.select(*columns).schema))
+    table = build(reader.load(inbox, file_format, rows.select(*columns).schema), folder=folder)
     state_partitions = _state_partitions(estimated_bytes(rows), cores)
     if files.list_names(spark, inbox):
         table.catch_up(state_partitions)

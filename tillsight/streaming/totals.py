@@ -47,8 +47,9 @@ def method_health(purchases: DataFrame, folder: str, length: str = "1 hour", eve
         purchases.sparkSession, f"{folder}/method_health", _HEALTH_SCHEMA, ["window_start", "payment_method"]
     )
     attempts, completed = F.count("*"), F.count_if(F.col("status") == COMPLETED)
+    outcomes = purchases.select("transaction_id", "payment_method", "status", "received_at")
     windows = (
-        first_deliveries(purchases.select("transaction_id", "payment_method", "status", "received_at"), "transaction_id")
+        first_deliveries(outcomes, "transaction_id")
         .groupBy(F.window("received_at", length, every), "payment_method")
         .agg(
             attempts.alias("attempts"),
