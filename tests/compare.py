@@ -31,9 +31,12 @@ def by_key(result: DataFrame, key: str) -> pd.DataFrame:
     return result.toArrow().to_pandas().set_index(key, verify_integrity=True).sort_index()
 
 
+def _arrow(table: pa.Table | DataFrame) -> pa.Table:
+    return table if isinstance(table, pa.Table) else table.toArrow()
+
+
 def tuples(table: pa.Table | DataFrame) -> list[tuple]:
-    table = table if isinstance(table, pa.Table) else table.toArrow()
-    return list(zip(*(column.to_pylist() for column in table.columns)))
+    return list(zip(*(column.to_pylist() for column in _arrow(table).columns)))
 
 
 def _in_order(rows: Iterable[Sequence]) -> list[Sequence]:
@@ -58,9 +61,8 @@ def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence]) -
     assert len(actual) == len(expected)
 
 
-def assert_matches_definition(result: DataFrame, job: str, data_dir: str) -> int:
-    """Check names, types and rows against the job's SQL statement, and return the number of rows."""
-    actual, expected = result.toArrow(), run_sql(data_dir, DEFINITIONS[job])
+def assert_matches_definition(result: pa.Table | DataFrame, job: str, data_dir: str) -> None:
+    """The same column names, types and rows as the job's SQL statement."""
+    actual, expected = _arrow(result), run_sql(data_dir, DEFINITIONS[job])
     assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
     assert_same_rows(tuples(actual), tuples(expected))
-    return actual.num_rows

@@ -11,6 +11,9 @@ from tillsight.session import get_session, using_settings
 os.environ["TZ"] = "UTC"
 time.tzset()
 
+# Plans as on a large cluster, where no table that grows with the data can be broadcast.
+NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -20,8 +23,12 @@ def spark(tmp_path_factory):
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+        # The tests run thousands of tiny queries, so compiled code is worth keeping and sharing.
+        "spark.sql.codegen.cache.maxEntries": "5000",
+        "spark.sql.artifact.isolation.enabled": "false",
     }
-    session = get_session("local[*]", settings)
+    # Tasks get a second attempt, as they would on a cluster.
+    session = get_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get("spark.checkpoint.dir", None):
         session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("shared")))
@@ -61,6 +68,13 @@ def empty_dir(tmp_path_factory) -> str:
 
 @pytest.fixture
 def no_broadcast(spark):
-    """Plan as on a large cluster, where no table that grows with the data can be broadcast."""
-    with using_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    with using_settings(spark, NO_BROADCAST):
         yield
+
+
+@pytest.fixture(scope="module", params=["realistic", "messy"])
+def data_dir(request, spark):
+    """Realistic tables with default planning, then messy and skewed ones without broadcasts."""
+    is_messy = request.param == "messy"
+    with using_settings(spark, NO_BROADCAST if is_messy else {}):
+        yield request.getfixturevalue("messy_dir" if is_messy else "medium_dir")

@@ -4,9 +4,11 @@ import re
 
 import pytest
 
+from tillsight.operators import sizing
 from tillsight.plans.catalog import jobs
+from tillsight.sources.workspace import stage
 
-# The jobs that are a single lazy query, and for each the most payment columns it may read.
+# The jobs that fit no model and publish nothing, and for each the most payment columns it may read.
 QUERIES = {
     "revenue_by_category": 3,
     "monthly_revenue": 4,
@@ -42,7 +44,15 @@ QUERIES = {
 
 
 @pytest.fixture
-def plan_of(spark, small_dir, no_broadcast, capsys):
+def plan_of(spark, small_dir, no_broadcast, capsys, monkeypatch):
+    """The plan of a job's result, after those of the aggregates that it computes ahead."""
+
+    def explain_and_stage(rows):
+        rows.explain("formatted")
+        return stage(rows)
+
+    monkeypatch.setattr(sizing, "stage", explain_and_stage)
+
     def explain(job: str) -> str:
         jobs()[job](spark, small_dir).explain("formatted")
         return capsys.readouterr().out

@@ -19,6 +19,14 @@ def test_a_cluster_must_name_a_shared_folder():
         shared_root(SimpleNamespace(conf={}, sparkContext=context))
 
 
+def test_a_note_that_was_cut_short_counts_as_missing(spark, tmp_path):
+    note = tmp_path / "note.json"
+    files.write_note(spark, str(note), {"cutoff": -0.1 - 0.2})
+    assert files.read_note(spark, str(note)) == {"cutoff": -0.1 - 0.2}
+    (tmp_path / "cut.json").write_text(note.read_text()[:-1])
+    assert files.read_note(spark, f"{tmp_path}/cut.json") == files.read_note(spark, f"{tmp_path}/none.json") == {}
+
+
 def test_an_existing_folder_is_never_marked_for_removal(spark, tmp_path):
     with pytest.raises(FileExistsError):
         files.make_session_folder(spark, str(tmp_path))

@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_WEEKDAYS = ["Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday"]
+
 _DAY = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _TIME = " (?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
 
@@ -19,7 +21,7 @@ def parse_date(text: Column, allow_time: bool = False) -> Column:
 
 def calendar_parts(day: Column) -> dict[str, Column]:
     """The calendar columns stored beside a payment's date."""
-    return {"year": F.year(day), "month": F.month(day), "day_of_week": F.date_format(day, "EEEE")}
+    return {"year": F.year(day), "month": F.month(day), "day_of_week": F.get(F.lit(_WEEKDAYS), F.weekday(day))}
 
 
 def month_number(day: Column | str) -> Column:

@@ -11,10 +11,10 @@ from tillsight.functions.money import amount_mean, amount_total, percent
 from tillsight.operators.forest import NODE_SCHEMA, ForestScorer, fit_isolation_forest
 from tillsight.operators.joins import lookup
 from tillsight.operators.ordering import exact_quantiles
-from tillsight.operators.sizing import sized, spread
-from tillsight.session import run_together, small_table
+from tillsight.operators.sizing import spread, stage_if_large
+from tillsight.session import run_together
 from tillsight.sources import files
-from tillsight.sources.tables import load_table, replace_table, table_path
+from tillsight.sources.tables import load_table, replace_table
 from tillsight.sources.workspace import stage
 
 # The five model features, each with the name of its standardised form. The label is never one.
@@ -55,7 +55,7 @@ def anomaly_features(payments: DataFrame, baselines: DataFrame | None = None) ->
 
     Without ``baselines`` they come from these same payments. Undefined values stay null.
     """
-    baselines = sized(customer_baselines(payments)) if baselines is None else baselines
+    baselines = stage_if_large(customer_baselines(payments)) if baselines is None else baselines
     ratio = F.try_divide("total_amount", "customer_avg_amount")
     return lookup(payments, baselines, "customer_id").withColumn("amount_vs_customer_avg", ratio)
 
@@ -89,24 +89,25 @@ class Detector:
         return flag_below(self.score(payments), self.cutoff)
 
     def save(self, location: str) -> None:
-        """Store the detector as three tables. The cutoff goes last and marks it as complete."""
+        """Store the detector as two tables and a note. The note goes last and marks it as complete."""
         spark = self.baselines.sparkSession
+        files.write_note(spark, f"{location}/cutoff.json", {})
         replace_table(spark.createDataFrame(self.scorer.nodes).coalesce(1), location, "forest")
         replace_table(self.baselines, location, "baselines")
-        replace_table(small_table(spark, [(self.cutoff,)], "cutoff double"), location, "cutoff")
+        files.write_note(spark, f"{location}/cutoff.json", {"cutoff": self.cutoff})
 
     @classmethod
     def load(cls, spark: SparkSession, location: str) -> "Detector":
-        return cls(
-            ForestScorer(load_table(spark, location, "forest", NODE_SCHEMA), FEATURES),
-            load_table(spark, location, "baselines", _BASELINE_SCHEMA),
-            load_table(spark, location, "cutoff", "cutoff double").first().cutoff,
-        )
+        note = files.read_note(spark, f"{location}/cutoff.json")
+        if not note:
+            raise FileNotFoundError(f"there is no complete detector at {location}")
+        scorer = ForestScorer(load_table(spark, location, "forest", NODE_SCHEMA), FEATURES)
+        return cls(scorer, load_table(spark, location, "baselines", _BASELINE_SCHEMA), note["cutoff"])
 
     @classmethod
     def load_or_fit(cls, completed: DataFrame, location: str) -> "Detector":
         """The stored detector. If there is none yet, one is fitted on ``completed`` and stored first."""
-        if not files.is_complete(completed.sparkSession, table_path(location, "cutoff")):
+        if not files.read_note(completed.sparkSession, f"{location}/cutoff.json"):
             fit_detector(completed, keep=())[0].save(location)
         return cls.load(completed.sparkSession, location)
 

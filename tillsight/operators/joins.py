@@ -34,14 +34,18 @@ def lookup(
     ``probe`` cheaper rows whose keys are spread in about the same way.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
-    hot_keys = [] if fits_broadcast(dimension) else _hot_keys(facts if probe is None else probe, keys)
+    if fits_broadcast(dimension):
+        return facts.join(dimension, keys, how)
+
+    # Equal numbers of different types hash differently, so all sides hash the facts' types.
+    types = dict(facts.dtypes)
+    key_hash = F.xxhash64(*(F.col(key).try_cast(types[key]) for key in keys))
+    hot_keys = _hot_keys(facts if probe is None else probe, key_hash)
     if not hot_keys:
         return facts.join(dimension, keys, how)
 
     salt_counts = F.broadcast(small_table(facts.sparkSession, hot_keys, "_key_hash long, _salts int"))
     salts = F.coalesce("_salts", F.lit(1))
-    # Equal numbers of different types hash differently, so both sides hash the facts' types.
-    key_hash = F.xxhash64(*(F.col(key).try_cast(facts.schema[key].dataType) for key in keys))
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
         marked = side.join(salt_counts, key_hash == F.col("_key_hash"), "left")
@@ -62,10 +66,10 @@ def absent_from(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
     return rows.join(matches, key, "left_anti").select(*rows.columns)
 
 
-def _hot_keys(facts: DataFrame, keys: Sequence[str]) -> list[tuple[int, int]]:
+def _hot_keys(facts: DataFrame, key_hash: Column) -> list[tuple[int, int]]:
     """The hash of each hot key, with a number of salts in proportion to its share of the rows."""
     slices = min(8 * int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions")), _MAX_SLICES)
-    counts = facts.sample(_PROBE_SHARE, seed=0).groupBy(F.xxhash64(*keys).alias("hash")).count()
+    counts = facts.sample(_PROBE_SHARE, seed=0).groupBy(key_hash.alias("hash")).count()
     salts = F.floor(F.col("count") * slices / counts.agg(F.sum("count")).scalar())
     hot = counts.select("hash", salts.alias("salts")).where(F.col("salts") > 1)
     return [tuple(row) for row in hot.collect()]

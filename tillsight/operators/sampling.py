@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillsight.functions.draws import DEFAULT_SEED, Draws
 from tillsight.operators.joins import lookup
 from tillsight.operators.ordering import values_at, whole_span
-from tillsight.operators.sizing import sized
+from tillsight.operators.sizing import stage_if_large
 
 
 def with_margin(size: int) -> float:
@@ -28,7 +28,7 @@ def sample_per_group(
     to be among a group's smallest are filtered out before the shuffle, so no group is sorted whole.
     """
     drawn = rows.withColumns({"_group": F.struct(F.lit(0), *groups), "_draw": Draws(seed, key).uniform("sample")})
-    sizes = sized(drawn.groupBy("_group").agg(F.count("*").alias("group_size")))
+    sizes = stage_if_large(drawn.groupBy("_group").agg(F.count("*").alias("group_size")))
     likely = lookup(drawn, sizes, "_group", row_id=key).where(F.col("_draw") * F.col("group_size") < with_margin(size))
     place = F.row_number().over(Window.partitionBy("_group").orderBy("_draw", key))
     weight = F.col("group_size") / F.least("group_size", F.lit(size))

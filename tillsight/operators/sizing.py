@@ -19,11 +19,11 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
-def sized(aggregate: DataFrame) -> DataFrame:
-    """Compute an aggregate ahead of a join if it looks too large to broadcast.
+def stage_if_large(aggregate: DataFrame) -> DataFrame:
+    """Compute an aggregate ahead of its use, unless it comes from so little data that it costs nothing.
 
-    Spark estimates an aggregate from the size of its input. By the time it learns better, it has
-    already started to shuffle the other side of the join.
+    Reading it twice then does not scan its input twice. It also gets a true size: Spark estimates
+    an aggregate from its input, and would start to shuffle the other side of a join needlessly.
     """
     return aggregate if fits_broadcast(aggregate) else stage(aggregate)
 

@@ -1,6 +1,5 @@
 """From raw purchases to store, reports and model exports, in one run that can be resumed."""
 
-import json
 import logging
 from collections.abc import Callable, Sequence
 from functools import reduce
@@ -28,16 +27,16 @@ def _run_once(spark: SparkSession, job: Callable, source: str, target: str, outp
 
     Returns a stamp that changes whenever the stage really runs, as the basis for later stages.
     """
-    marker, prefix = f"{target}/_FINISHED", json.dumps(basis)
-    recorded = (files.read_text(spark, marker) or "").split("\n")
-    if len(recorded) == 3 and recorded[0] == prefix and all(files.is_complete(spark, path) for path in outputs):
+    marker = f"{target}/_finished.json"
+    finished = files.read_note(spark, marker)
+    if finished.get("basis") == basis and all(files.is_complete(spark, path) for path in outputs):
         log.info("%s has already finished", job.__name__)
-        return recorded[1]
-    files.write_text(spark, marker, "")
-    job(spark, source, target)
-    stamp = uuid4().hex
-    files.write_text(spark, marker, f"{prefix}\n{stamp}\n")
-    return stamp
+    else:
+        files.write_note(spark, marker, {})
+        job(spark, source, target)
+        finished = {"basis": basis, "stamp": uuid4().hex}
+        files.write_note(spark, marker, finished)
+    return finished["stamp"]
 
 
 def run_all_with_restart(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

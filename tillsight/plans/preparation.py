@@ -27,9 +27,9 @@ def clip_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def price_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every purchase record, copies included, with its product's price and the amount to charge."""
+    """Every purchase, once, with its product's price and the amount to charge."""
     inputs = Inputs(spark, data_dir)
-    priced = prepare.price_transactions(inputs.purchases, inputs.products)
+    priced = prepare.price_transactions(inputs.purchases.distinct(), inputs.products, probe=inputs.purchases)
     return priced.select(*inputs.purchases.columns, "unit_price", "category", "merchant", "total_amount")
 
 

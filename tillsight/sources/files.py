@@ -1,5 +1,6 @@
-"""Markers and small text files, on whichever Hadoop file system a path names."""
+"""Markers and small notes, on whichever Hadoop file system a path names."""
 
+import json
 import re
 
 from pyspark.sql import SparkSession
@@ -56,23 +57,25 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not move {source} to {target}")
 
 
-def read_text(spark: SparkSession, path: str) -> str | None:
-    """The content of a small text file, or None if there is no such file."""
+def read_note(spark: SparkSession, path: str) -> dict:
+    """The content of a small JSON file; empty if the file is missing or its write was cut short."""
     system, location = _resolve(spark, path)
     if not system.exists(location):
-        return None
+        return {}
     stream = system.open(location)
     try:
-        return bytes(stream.readAllBytes()).decode()
+        return json.loads(stream.readAllBytes())
+    except json.JSONDecodeError:
+        return {}
     finally:
         stream.close()
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
+def write_note(spark: SparkSession, path: str, content: dict) -> None:
     system, location = _resolve(spark, path)
     stream = system.create(location, True)
     try:
-        stream.write(text.encode())
+        stream.write(json.dumps(content, indent=2).encode())
     finally:
         stream.close()
 

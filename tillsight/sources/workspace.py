@@ -1,9 +1,7 @@
 """Intermediate results and default outputs, kept in the cluster's shared checkpoint folder."""
 
-import json
 import logging
 import tempfile
-from collections.abc import Mapping
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -53,7 +51,7 @@ def output_folder(spark: SparkSession, data_dir: str, output_dir: str | None, la
     return output_dir
 
 
-def publish_summary(spark: SparkSession, folder: str, name: str, figures: Mapping) -> None:
+def publish_summary(spark: SparkSession, folder: str, name: str, figures: dict) -> None:
     """Log a job's key figures and leave them beside its output as ``<name>.json``."""
-    log.info("%s: %s", name, json.dumps(figures))
-    files.write_text(spark, f"{folder}/{name}.json", json.dumps(figures, indent=2))
+    log.info("%s: %s", name, figures)
+    files.write_note(spark, f"{folder}/{name}.json", figures)

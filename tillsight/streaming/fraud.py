@@ -10,10 +10,9 @@ from tillsight.operators.prepare import price_transactions
 from tillsight.operators.rules import Z_THRESHOLD, amount_scale, beyond_threshold
 from tillsight.operators.scaling import Scale
 from tillsight.schemas import FAILED
-from tillsight.session import cached, small_table
+from tillsight.session import cached
 from tillsight.sources import files
 from tillsight.sources.batch_table import BatchTable, KeyedBatchTable
-from tillsight.sources.tables import load_table, replace_table, table_path
 from tillsight.streaming.live_table import LiveTable, first_deliveries
 
 _ALERT_SCHEMA = "transaction_id string, customer_id string, received_at timestamp, total_amount double, z_score double"
@@ -28,10 +27,10 @@ def _orders(purchases: DataFrame, *extra: str) -> DataFrame:
 
 def frozen_amount_scale(completed: DataFrame, location: str) -> Scale:
     """The scale of historical amounts, measured once and stored, so that a restart alerts as before."""
-    spark, name, schema = completed.sparkSession, "amount_scale", "mean double, deviation double"
-    if not files.is_complete(spark, table_path(location, name)):
-        replace_table(small_table(spark, [amount_scale(completed)], schema), location, name)
-    return Scale(*load_table(spark, location, name, schema).first())
+    spark, path = completed.sparkSession, f"{location}/amount_scale.json"
+    if not files.read_note(spark, path):
+        files.write_note(spark, path, amount_scale(completed)._asdict())
+    return Scale(**files.read_note(spark, path))
 
 
 def zscore_alerts(

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from threading import Lock
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -18,6 +19,9 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# A query copies the session's settings as it starts, so two must not start with theirs at once.
+_STARTING = Lock()
+
 
 @dataclass(frozen=True)
 class LiveTable:
@@ -41,7 +45,7 @@ class LiveTable:
         writer = self.changes.writeStream.outputMode("update").foreachBatch(self.store)
         writer = writer.option("checkpointLocation", f"{self.folder}/checkpoint")
         sizing = {"spark.sql.shuffle.partitions": str(state_partitions)} if state_partitions else {}
-        with using_settings(self.changes.sparkSession, {**_STATE_SETTINGS, **sizing}):
+        with _STARTING, using_settings(self.changes.sparkSession, {**_STATE_SETTINGS, **sizing}):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self, state_partitions: int | None = None) -> None:

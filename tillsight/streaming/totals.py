@@ -65,7 +65,8 @@ def status_totals(updates: DataFrame, payments: DataFrame, folder: str) -> LiveT
     """Count and value of payments per current status and method, as status changes arrive in any order.
 
     The totals open with the stored statuses. Each batch then moves the payments that it changed
-    out of their earlier status and into their new one.
+    out of their earlier status and into their new one. Finding them takes one scan of four columns
+    of the payments, so on a large table prefer few, large batches.
     """
     spark, key = updates.sparkSession, "transaction_id"
     statuses = KeyedBatchTable(spark, f"{folder}/changed_statuses", f"{key} string, status string", [key])
