@@ -13,21 +13,27 @@ AMOUNT = "total_amount"
 EXACT = "decimal(26,6)"
 
 
-def exact_sum(amount: Column | str = AMOUNT) -> Column:
-    """Aggregate: the exact decimal sum of the amounts, or null without any.
+def _integer_sums(amount: Column | str) -> tuple[Column, Column]:
+    """The sums of the amounts' whole units and of their millionths.
 
-    Whole units and millionths go into separate 64-bit sums. That keeps the per-row work on
-    primitives, and it cannot overflow before some nine trillion rows.
+    Two 64-bit sums keep the per-row work on primitives, and do not overflow before some nine
+    trillion rows. A single sum of millionths would overflow at nine trillion units.
     """
     amount = F.col(amount) if isinstance(amount, str) else amount
     units = amount.cast("long")
-    millionths = F.rint((amount - units) * 1e6).cast("long")
-    return (F.sum(units) + F.sum(millionths) * F.lit(Decimal("0.000001"))).cast(EXACT)
+    return F.sum(units), F.sum(F.rint((amount - units) * 1e6).cast("long"))
+
+
+def exact_sum(amount: Column | str = AMOUNT) -> Column:
+    """Aggregate: the sum as a decimal, to be rounded or added up further; null without any amount."""
+    units, millionths = _integer_sums(amount)
+    return (units + millionths * F.lit(Decimal("0.000001"))).cast(EXACT)
 
 
 def amount_sum(amount: Column | str = AMOUNT) -> Column:
     """Aggregate: the unrounded sum as a double, or null without any amount."""
-    return exact_sum(amount).cast("double")
+    units, millionths = _integer_sums(amount)
+    return (units * 1e6 + millionths) / 1e6
 
 
 def amount_total(amount: Column | str = AMOUNT) -> Column:

@@ -9,17 +9,24 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-DEFAULT_SETTINGS = {
+# Recording a Python call site for every column expression slows plan building severalfold.
+_STARTUP_SETTINGS = {"spark.python.sql.dataFrameDebugging.enabled": "false"}
+
+# Defaults that give way to whatever the cluster or the caller has set. No job depends on them.
+_SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
-    # Recording a Python call site for every column expression slows plan building severalfold.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Joins skip sorting the payments when every partition of the other side turns out this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
 }
 
 
 def get_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Under ``spark-submit``, leave ``master`` to the launcher."""
-    builder = SparkSession.builder.appName("tillsight").config(map={**DEFAULT_SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    builder = SparkSession.builder.appName("tillsight").config(map={**_STARTUP_SETTINGS, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    for name, value in _SQL_DEFAULTS.items():
+        spark.conf.set(name, spark.conf.get(name, value))
+    return spark
 
 
 @contextmanager

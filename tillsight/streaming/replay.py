@@ -1,6 +1,5 @@
 """Backfill: deliver a stored table to a stream in instalments, in the order it first arrived."""
 
-import math
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
@@ -41,7 +40,7 @@ def replay(
     cores = spark.sparkContext.defaultParallelism
     reader = spark.readStream.options(recursiveFileLookup=True, maxBytesPerTrigger=cores * _BATCH_BYTES_PER_CORE)
     table = build(reader.load(inbox, file_format, rows.select(*columns).schema), folder=folder)
-    state_partitions = _state_partitions(estimated_bytes(rows), cores)
+    state_partitions = _state_partitions(rows)
     if files.list_names(spark, inbox):
         table.catch_up(state_partitions)
     instalments = [name for name in files.list_names(spark, waiting) if name.startswith("delivery=")]
@@ -58,7 +57,8 @@ def _delivery_number(rows: DataFrame, arrival: Column, deliveries: int) -> Colum
     return F.least(F.floor(progress * deliveries), F.lit(deliveries - 1))
 
 
-def _state_partitions(input_bytes: int, cores: int) -> int:
-    """Every state partition writes files in every batch, so a small input should not have many."""
-    megabytes = math.ceil(input_bytes / 2**20)
-    return max(1, min(megabytes, cores), min(megabytes // 1024, 16 * cores))
+def _state_partitions(rows: DataFrame) -> int:
+    """The session's shuffle partitions, or fewer for a small input: each writes files in every batch."""
+    spark, megabytes = rows.sparkSession, estimated_bytes(rows) // 2**20 + 1
+    enough = max(min(megabytes, spark.sparkContext.defaultParallelism), megabytes // 32)
+    return min(enough, int(spark.conf.get("spark.sql.shuffle.partitions")))
