@@ -4,9 +4,7 @@ import re
 
 import pytest
 
-from tillsight.operators import sizing
 from tillsight.plans.catalog import jobs
-from tillsight.sources.workspace import stage
 
 # The jobs that fit no model and publish nothing, and for each the most payment columns it may read.
 QUERIES = {
@@ -45,13 +43,19 @@ QUERIES = {
 
 @pytest.fixture
 def plan_of(spark, small_dir, no_broadcast, capsys, monkeypatch):
-    """The plan of a job's result, after those of the aggregates that it computes ahead."""
+    """The plan of a job's result, after the plans of all that it collects or writes on the way."""
 
-    def explain_and_stage(rows):
-        rows.explain("formatted")
-        return stage(rows)
+    def explaining(action):
+        def explain_first(rows):
+            rows.explain("formatted")
+            return action(rows)
 
-    monkeypatch.setattr(sizing, "stage", explain_and_stage)
+        return explain_first
+
+    frames = type(spark.range(0))
+    monkeypatch.setattr(frames, "collect", explaining(frames.collect))
+    monkeypatch.setattr(frames, "toArrow", explaining(frames.toArrow))
+    monkeypatch.setattr(frames, "write", property(explaining(frames.write.fget)))
 
     def explain(job: str) -> str:
         jobs()[job](spark, small_dir).explain("formatted")
@@ -64,19 +68,45 @@ def payment_scans(plan: str) -> list[str]:
     return [node for node in plan.split("\n\n") if re.search(r"Location: .*payments\.parquet", node)]
 
 
+def assert_distributed(plan: str) -> None:
+    """No cross join, row-at-a-time Python, unpartitioned window, or broadcast of more than constants."""
+    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan)
+    assert not re.search(r"windowspecdefinition\((specifiedwindowframe|[^,]* (ASC|DESC) )", plan)
+    assert set(re.findall(r"BroadcastExchange \(\d+\)\n[ :+-]*(\w+)", plan)) <= {"LocalTableScan"}
+
+
 @pytest.mark.parametrize("job", QUERIES)
-def test_queries_are_narrow_scans_without_cross_joins_or_python(plan_of, job):
+def test_queries_are_narrow_scans_that_stay_in_the_jvm(plan_of, job):
     plan = plan_of(job)
-    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|EvalPython", plan)
-    assert not re.search(r"windowspecdefinition\([^,]* (ASC|DESC) ", plan)
+    assert_distributed(plan)
+    assert "Python" not in plan and "InArrow" not in plan
     widths = [re.search("ReadSchema: struct<(.*)>", scan)[1].count(":") for scan in payment_scans(plan)]
     assert 0 < max(widths) <= QUERIES[job]
-    # With broadcasts off, only tables of computed constants may still be broadcast.
-    assert set(re.findall(r"BroadcastExchange \(\d+\)\n[ :+-]*(\w+)", plan)) <= {"LocalTableScan"}
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        "detect_anomalies",
+        "score_histogram",
+        "segment_customers",
+        "tier_silhouette",
+        "revenue_concentration",
+        "generate_load_test_store",
+        "upsert_purchases",
+        "refresh_rfm_incrementally",
+    ],
+)
+def test_every_step_of_a_longer_job_is_distributed(plan_of, job):
+    assert_distributed(plan_of(job))
+
+
+def test_payments_are_scored_only_once(plan_of):
+    assert len(re.findall(r"^\(\d+\) ArrowEvalPython", plan_of("detect_anomalies"), re.MULTILINE)) == 1
 
 
 def test_status_and_outlier_filters_reach_the_scan(plan_of):
-    (scan,) = payment_scans(plan_of("zscore_outliers"))
+    scan = payment_scans(plan_of("zscore_outliers"))[-1]
     assert "EqualTo(status,Completed)" in scan and "GreaterThan(total_amount" in scan
 
 

@@ -1,7 +1,5 @@
 """Repeatable uniform samples: the rows whose keyed random draw is smallest."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,15 +17,14 @@ def with_margin(size: int) -> float:
     return size + 10 * size**0.5 + 50
 
 
-def sample_per_group(
-    rows: DataFrame, groups: Sequence[str], key: str, size: int, seed: int = DEFAULT_SEED
-) -> DataFrame:
+def sample_per_group(rows: DataFrame, group: str, key: str, size: int, seed: int = DEFAULT_SEED) -> DataFrame:
     """Draw ``size`` rows from each group, or all of a smaller one. Null is a group of its own.
 
     Adds ``group_size``, and the ``weight`` by which the drawn rows add up to it. Draws too large
     to be among a group's smallest are filtered out before the shuffle, so no group is sorted whole.
     """
-    drawn = rows.withColumns({"_group": F.struct(F.lit(0), *groups), "_draw": Draws(seed, key).uniform("sample")})
+    # Wrapped in a struct, a null group joins like any other.
+    drawn = rows.withColumns({"_group": F.struct(group), "_draw": Draws(seed, key).uniform("sample")})
     sizes = stage_if_large(drawn.groupBy("_group").agg(F.count("*").alias("group_size")))
     likely = lookup(drawn, sizes, "_group", row_id=key).where(F.col("_draw") * F.col("group_size") < with_margin(size))
     place = F.row_number().over(Window.partitionBy("_group").orderBy("_draw", key))

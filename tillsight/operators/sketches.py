@@ -80,4 +80,4 @@ def heavy_hitters(
 def chart_sample(completed: DataFrame, per_category: int = 200, seed: int = DEFAULT_SEED) -> DataFrame:
     """A weighted sample small enough to plot, in which rare categories are as visible as common ones."""
     points = completed.select("transaction_id", "category", "total_amount", "quantity")
-    return sample_per_group(points, ["category"], "transaction_id", per_category, seed).drop("group_size")
+    return sample_per_group(points, "category", "transaction_id", per_category, seed).drop("group_size")
