@@ -19,7 +19,7 @@ QUERIES = {
     "weekday_patterns": 3,
     "unsuccessful_transactions": 3,
     "dataset_summary": 2,
-    "integrity_audit": 8,
+    "integrity_audit": 7,
     "catalog_drift": 5,
     "volume_over_time": 3,
     "revenue_by_category_country": 5,
@@ -105,6 +105,11 @@ def test_payments_are_scored_only_once(plan_of):
     assert len(re.findall(r"^\(\d+\) ArrowEvalPython", plan_of("detect_anomalies"), re.MULTILINE)) == 1
 
 
+def test_the_dashboard_export_shuffles_whole_payments_only_once(plan_of):
+    shuffles = [node for node in plan_of("export_dashboard").split("\n\n") if "ENSURE_REQUIREMENTS" in node]
+    assert sum("day_of_week" in shuffle for shuffle in shuffles) == 1
+
+
 def test_status_and_outlier_filters_reach_the_scan(plan_of):
     scan = payment_scans(plan_of("zscore_outliers"))[-1]
     assert "EqualTo(status,Completed)" in scan and "GreaterThan(total_amount" in scan

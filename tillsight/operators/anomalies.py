@@ -12,7 +12,6 @@ from tillsight.operators.forest import NODE_SCHEMA, ForestScorer, fit_isolation_
 from tillsight.operators.joins import lookup
 from tillsight.operators.ordering import exact_quantiles
 from tillsight.operators.sizing import spread, stage_if_large
-from tillsight.session import run_together
 from tillsight.sources import files
 from tillsight.sources.tables import load_table, replace_table
 from tillsight.sources.workspace import stage
@@ -50,6 +49,21 @@ def customer_baselines(completed: DataFrame) -> DataFrame:
     )
 
 
+def baselines_from_segments(segments: DataFrame) -> DataFrame:
+    """The same baselines, taken from segmented buyers and keeping each one's segment and recency.
+
+    A job that runs both models then totals the payments once and shuffles them once, not twice.
+    """
+    return segments.select(
+        "customer_id",
+        F.col("avg_order").alias("customer_avg_amount"),
+        F.col("frequency").alias("customer_txn_count"),
+        F.col("monetary").alias("customer_total_spend"),
+        "segment",
+        "recency",
+    )
+
+
 def anomaly_features(payments: DataFrame, baselines: DataFrame | None = None) -> DataFrame:
     """Add each payment's customer baseline, and its amount as a multiple of the customer's mean.
 
@@ -112,16 +126,17 @@ class Detector:
         return cls.load(completed.sparkSession, location)
 
 
-def fit_and_score(completed: DataFrame, seed: int = DEFAULT_SEED) -> tuple[Detector, DataFrame]:
+def fit_and_score(
+    completed: DataFrame, seed: int = DEFAULT_SEED, baselines: DataFrame | None = None
+) -> tuple[Detector, DataFrame]:
     """Fit a detector that has no cutoff yet, and return it with the scored payments.
 
-    The features are not standardised: splits are uniform, so scaling would separate the same rows.
+    Pass the payments' ``baselines`` if they are already at hand. The features are not
+    standardised: splits are uniform, so scaling would separate the same rows.
     """
-    baselines, count = run_together(
-        completed.sparkSession, [lambda: stage(customer_baselines(completed)), completed.count]
-    )
+    baselines = stage(customer_baselines(completed)) if baselines is None else baselines
     features = anomaly_features(spread(completed), baselines)
-    forest = fit_isolation_forest(features, "transaction_id", FEATURES, seed=seed, row_count=count)
+    forest = fit_isolation_forest(features, "transaction_id", FEATURES, seed=seed, row_count=completed.count())
     scorer = ForestScorer(forest, FEATURES)
     return Detector(scorer, baselines), features.withColumn(SCORE, scorer.score())
 
@@ -131,13 +146,14 @@ def fit_detector(
     contamination: float = CONTAMINATION,
     seed: int = DEFAULT_SEED,
     keep: Sequence[str] | None = None,
+    baselines: DataFrame | None = None,
 ) -> tuple[Detector, DataFrame]:
     """Fit a detector, and return it with the payments scored and flagged.
 
     The scored rows are stored, so that finding the cutoff does not score them again. ``keep``
     narrows them to the given payment and feature columns; by default all are kept.
     """
-    detector, scored = fit_and_score(completed, seed)
+    detector, scored = fit_and_score(completed, seed, baselines)
     scored = stage(scored if keep is None else scored.select(*keep, SCORE))
     (cutoff,) = exact_quantiles(scored, SCORE, [contamination])
     return replace(detector, cutoff=cutoff), flag_below(scored, cutoff)

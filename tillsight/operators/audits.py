@@ -40,30 +40,36 @@ def integrity_audit(payments: DataFrame, customers: DataFrame, products: DataFra
     amount, status = F.col("total_amount"), F.col("status")
     # Compared in whole millionths, so that a gap of exactly half a cent is not a mismatch.
     gap = F.rint(F.abs(amount - F.col("quantity") * F.col("unit_price")) * 1e6)
+    own_faults = {
+        "null_customer": F.col("customer_id").isNull(),
+        "null_product": F.col("product_id").isNull(),
+        "null_date": F.col("transaction_date").isNull(),
+        "null_amount": amount.isNull(),
+        "unknown_status": status.isNull() | ~status.isin(*STATUSES),
+        "amount_mismatch": gap > 5000,
+    }
+    findings = _tally(payments, own_faults).union(_customer_findings(payments, customers))
+    return findings.union(_product_findings(payments, products))
+
+
+def _customer_findings(payments: DataFrame, customers: DataFrame) -> DataFrame:
     members = customers.select("customer_id", "join_date", F.lit(True).alias("is_member"))
-    findings = _tally(
-        lookup(payments, members, "customer_id"),
-        {
-            "null_customer": F.col("customer_id").isNull(),
-            "null_product": F.col("product_id").isNull(),
-            "null_date": F.col("transaction_date").isNull(),
-            "null_amount": amount.isNull(),
-            "unknown_customer": F.col("customer_id").isNotNull() & F.col("is_member").isNull(),
-            "unknown_status": status.isNull() | ~status.isin(*STATUSES),
-            "before_join": F.col("transaction_date") < F.col("join_date"),
-            "amount_mismatch": gap > 5000,
-        },
-    )
-    # Products are checked on per-product totals, which spares a second shuffle of all payments.
+    checks = {
+        "unknown_customer": F.col("is_member").isNull(),
+        "before_join": F.col("transaction_date") < F.col("join_date"),
+    }
+    return _tally(lookup(payments.where(F.col("customer_id").isNotNull()), members, "customer_id"), checks)
+
+
+def _product_findings(payments: DataFrame, products: DataFrame) -> DataFrame:
     per_product = (
         payments.where(F.col("product_id").isNotNull())
         .groupBy("product_id")
         .agg(F.count("*").alias("payments"), exact_sum().alias("revenue"))
     )
-    unknown_products = per_product.join(products, "product_id", "left_anti").agg(
+    return per_product.join(products, "product_id", "left_anti").agg(
         F.lit("unknown_product"), F.zeroifnull(F.sum("payments")), F.zeroifnull(F.sum("revenue").cast("double"))
     )
-    return findings.union(unknown_products)
 
 
 def catalog_drift(payments: DataFrame, products: DataFrame) -> DataFrame:

@@ -1,5 +1,5 @@
 WITH completed AS (
-    SELECT *, CAST(round(total_amount * 1e6) AS HUGEINT) AS micros
+    SELECT *, $micros AS micros
     FROM (
         SELECT * FROM payments
         UNION ALL SELECT * FROM ($build_payment_store) ANTI JOIN payments USING (transaction_id)

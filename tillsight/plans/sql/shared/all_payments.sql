@@ -1 +1 @@
-SELECT *, CAST(round(total_amount * 1e6) AS HUGEINT) AS micros FROM payments
+SELECT *, $micros AS micros FROM payments
