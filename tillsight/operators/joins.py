@@ -1,7 +1,5 @@
 """Joining payments to per-customer or per-product tables when one key may hold most of the rows."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,25 +16,37 @@ _MAX_SLICES = 100_000
 def lookup(
     facts: DataFrame,
     dimension: DataFrame,
-    keys: str | Sequence[str],
+    key: str,
     how: str = "left",
     row_id: str = "transaction_id",
     probe: DataFrame | None = None,
 ) -> DataFrame:
     """Left or inner join of many fact rows to a dimension that has one row per key.
 
-    A dimension under the session's broadcast threshold is left for Spark to broadcast. A larger
-    one is shuffled, and then every key (null too) that would overfill a partition has its facts
-    salted by ``row_id`` and its dimension row copied once per salt. Adaptive skew handling cannot
-    stand in for this, because it does not apply when the dimension is itself an aggregate.
+    A dimension under the session's broadcast threshold is broadcast, and a larger one goes
+    through :func:`salted_join`.
+    """
+    if fits_broadcast(dimension):
+        return facts.join(F.broadcast(dimension), key, how)
+    return salted_join(facts, dimension, [key], how, row_id, probe)
+
+
+def salted_join(
+    facts: DataFrame,
+    dimension: DataFrame,
+    keys: list[str],
+    how: str = "left",
+    row_id: str = "transaction_id",
+    probe: DataFrame | None = None,
+) -> DataFrame:
+    """A left or inner shuffle join in which no key, not even null, can overfill a partition.
+
+    The facts of a hot key are salted by ``row_id``, and its dimension row is copied once per salt.
+    Adaptive skew handling cannot stand in for this: it does not apply to joins with an aggregate.
 
     Finding hot keys takes a pass over the key columns. If the facts are costly to compute, give as
     ``probe`` cheaper rows whose keys are spread in about the same way.
     """
-    keys = [keys] if isinstance(keys, str) else list(keys)
-    if fits_broadcast(dimension):
-        return facts.join(dimension, keys, how)
-
     # Equal numbers of different types hash differently, so all sides hash the facts' types.
     types = dict(facts.dtypes)
     key_hash = F.xxhash64(*(F.col(key).try_cast(types[key]) for key in keys))

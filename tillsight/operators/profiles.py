@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillsight.functions.dates import quarter_end, quarter_number
 from tillsight.functions.money import EXACT, exact_sum
-from tillsight.operators.joins import lookup
+from tillsight.operators.joins import salted_join
 
 # The five behaviour features, each with the name of its standardised form.
 RFM_SCALED_NAMES = {
@@ -153,7 +153,8 @@ def prior_baseline_features(completed: DataFrame) -> DataFrame:
         mean_before.alias("prior_avg_amount"),
         (F.col("day") - F.lag("day").over(in_order)).alias("days_since_previous"),
     )
-    return lookup(completed, history, keys).select(
+    # The history has nearly a row per payment, however small Spark estimates it, so it is never broadcast.
+    return salted_join(completed, history.hint("merge"), keys).select(
         "transaction_id",
         "prior_count",
         "prior_30d_count",

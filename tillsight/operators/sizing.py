@@ -15,7 +15,7 @@ def estimated_bytes(rows: DataFrame) -> int:
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the rows are under the session's broadcast threshold, so that Spark would broadcast them."""
+    """Whether the rows are under the session's broadcast threshold."""
     return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 

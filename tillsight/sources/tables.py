@@ -15,6 +15,8 @@ from tillsight.sources import files
 
 CATALOG_PREFIX = "catalog:"
 
+_MIN_TASKS_PER_PARTITION = 4
+
 
 def table_path(folder: str, name: str) -> str:
     return f"{folder}/{name}.parquet"
@@ -32,10 +34,15 @@ def load_table(spark: SparkSession, location: str, name: str, schema: StructType
     return spark.read.schema(declared).parquet(table_path(location, name)).select(*declared.names)
 
 
+def _grouped(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Bring each partition's rows to a few tasks, for few files. Spark splits large ones further."""
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(rows.columns[0]), F.lit(_MIN_TASKS_PER_PARTITION)))
+    return salted.hint("rebalance", *partition_by, "_salt").drop("_salt")
+
+
 def replace_table(rows: DataFrame, location: str, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Create or replace a stored table, and return it as read back."""
-    # Rebalancing makes few files per partition, and still splits a very large one over tasks.
-    writer = rows.hint("rebalance", *partition_by).write.partitionBy(*partition_by) if partition_by else rows.write
+    writer = _grouped(rows, partition_by).write.partitionBy(*partition_by) if partition_by else rows.write
     writer = writer.mode("overwrite").option("partitionOverwriteMode", "static")
     if in_catalog := _catalog_name(location, name):
         writer.saveAsTable(in_catalog)
