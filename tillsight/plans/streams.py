@@ -1,4 +1,4 @@
-"""Backfills of the live tables: each job replays a stored table through its stream.
+"""Jobs that read a stored table as a stream, bring a live table up to date with it, and stop.
 
 Run again on the same output folder, a job resumes where it stopped. To follow a live source, call
 the functions of :mod:`tillsight.streaming` on your own stream and start the table they return.
@@ -15,21 +15,18 @@ from tillsight.plans.inputs import Inputs
 from tillsight.sources.workspace import output_folder
 from tillsight.streaming import customers, fraud, landing, totals
 from tillsight.streaming.live_table import LiveTable
-from tillsight.streaming.replay import replay
+from tillsight.streaming.replay import replay, stream_table
 
 
-def _replay_as_received(rows: DataFrame, folder: str, build: Callable[..., LiveTable]) -> DataFrame:
-    return replay(rows, F.unix_seconds("received_at"), folder, build)
-
-
-def _replay_by_date(payments: DataFrame, folder: str, build: Callable[..., LiveTable]) -> DataFrame:
-    return replay(payments, F.unix_date("transaction_date"), folder, build)
+def _stream(inputs: Inputs, name: str, folder: str, build: Callable[..., LiveTable]) -> DataFrame:
+    arrival = F.unix_date("transaction_date") if name == "payments" else F.unix_seconds("received_at")
+    return stream_table(inputs.spark, inputs.data_dir, name, arrival, folder, build)
 
 
 def stream_price_purchases(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Price purchases as they arrive, and append each to a table exactly once."""
     inputs, folder = Inputs(spark, data_dir), output_folder(spark, data_dir, output_dir, "priced-purchases")
-    return _replay_as_received(inputs.purchases, folder, partial(landing.priced_purchases, products=inputs.products))
+    return _stream(inputs, "purchases", folder, partial(landing.priced_purchases, products=inputs.products))
 
 
 def stream_csv_folder(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -42,19 +39,19 @@ def stream_csv_folder(spark: SparkSession, data_dir: str, output_dir: str | None
 def stream_daily_volume(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep daily revenue per category current as purchases arrive, late ones included."""
     inputs, folder = Inputs(spark, data_dir), output_folder(spark, data_dir, output_dir, "daily-volume")
-    return _replay_as_received(inputs.purchases, folder, partial(totals.daily_volume, products=inputs.products))
+    return _stream(inputs, "purchases", folder, partial(totals.daily_volume, products=inputs.products))
 
 
 def stream_method_health(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Monitor each payment method's success rate over an hour that slides by the quarter."""
     inputs, folder = Inputs(spark, data_dir), output_folder(spark, data_dir, output_dir, "method-health")
-    return _replay_as_received(inputs.purchases, folder, totals.method_health)
+    return _stream(inputs, "purchases", folder, totals.method_health)
 
 
 def stream_status_totals(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep count and value per status and method current as status changes arrive out of order."""
     inputs, folder = Inputs(spark, data_dir), output_folder(spark, data_dir, output_dir, "status-totals")
-    return _replay_as_received(inputs.status_updates, folder, partial(totals.status_totals, payments=inputs.payments))
+    return _stream(inputs, "status_updates", folder, partial(totals.status_totals, payments=inputs.payments))
 
 
 def stream_zscore_alerts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -62,7 +59,7 @@ def stream_zscore_alerts(spark: SparkSession, data_dir: str, output_dir: str | N
     inputs, folder = Inputs(spark, data_dir), output_folder(spark, data_dir, output_dir, "zscore-alerts")
     scale = fraud.frozen_amount_scale(inputs.completed, folder)
     alerts = partial(fraud.zscore_alerts, products=inputs.products, scale=scale)
-    return _replay_as_received(inputs.purchases, folder, alerts)
+    return _stream(inputs, "purchases", folder, alerts)
 
 
 def stream_forest_scores(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -70,22 +67,22 @@ def stream_forest_scores(spark: SparkSession, data_dir: str, output_dir: str | N
     inputs, folder = Inputs(spark, data_dir), output_folder(spark, data_dir, output_dir, "forest-scores")
     detector = Detector.load_or_fit(inputs.completed, f"{folder}/detector")
     scores = partial(fraud.forest_scores, products=inputs.products, detector=detector)
-    return _replay_as_received(inputs.purchases, folder, scores)
+    return _stream(inputs, "purchases", folder, scores)
 
 
 def stream_repeat_bursts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Detect runs of purchases by one customer that follow each other within ten minutes."""
     inputs, folder = Inputs(spark, data_dir), output_folder(spark, data_dir, output_dir, "repeat-bursts")
-    return _replay_as_received(inputs.purchases, folder, fraud.repeat_bursts)
+    return _stream(inputs, "purchases", folder, fraud.repeat_bursts)
 
 
 def stream_customer_profiles(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep every customer's spending baseline and segmentation inputs current as payments arrive."""
     inputs, folder = Inputs(spark, data_dir), output_folder(spark, data_dir, output_dir, "customer-profiles")
-    return _replay_by_date(inputs.payments, folder, customers.customer_profiles)
+    return _stream(inputs, "payments", folder, customers.customer_profiles)
 
 
 def stream_segment_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Let three customer segments adapt as payments arrive, and return each buyer's latest segment."""
     inputs, folder = Inputs(spark, data_dir), output_folder(spark, data_dir, output_dir, "adaptive-segments")
-    return _replay_by_date(inputs.payments, folder, customers.adaptive_segments)
+    return _stream(inputs, "payments", folder, customers.adaptive_segments)

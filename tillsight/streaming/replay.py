@@ -1,12 +1,13 @@
-"""Backfill: deliver a stored table to a stream in instalments, in the order it first arrived."""
+"""Feeding stored rows to a live table, in several batches and in a way that can be resumed."""
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillsight.operators.sizing import estimated_bytes
 from tillsight.sources import files
+from tillsight.sources.tables import CATALOG_PREFIX, load_table, table_path
 from tillsight.streaming.live_table import LiveTable
 
 DELIVERIES = 3
@@ -15,6 +16,25 @@ DELIVERIES = 3
 _BATCH_BYTES_PER_CORE = 512 * 2**20
 
 
+def stream_table(
+    spark: SparkSession, data_dir: str, name: str, arrival: Column, folder: str, build: Callable[..., LiveTable]
+) -> DataFrame:
+    """Feed a stored table to the live table that ``build(stream, folder=folder)`` makes, and return that.
+
+    A table of many files is streamed where it lies, and a later call picks up the files that were
+    added since; it must only ever be appended to. Any other table goes through :func:`replay`.
+    """
+    rows, path = load_table(spark, data_dir, name), table_path(data_dir, name)
+    has_many_files = not data_dir.startswith(CATALOG_PREFIX) and files.count_files(spark, path) > DELIVERIES
+    if not has_many_files or files.exists(spark, f"{folder}/inbox"):
+        return replay(rows, arrival, folder, build)
+    batch_bytes = min(estimated_bytes(rows) // DELIVERIES + 1, _max_batch_bytes(spark))
+    stream = spark.readStream.schema(rows.schema).option("maxBytesPerTrigger", batch_bytes).parquet(path)
+    table = build(stream.select(*rows.columns), folder=folder)
+    table.catch_up(_state_partitions(rows))
+    return table.read()
+
+
 def replay(
     rows: DataFrame,
     arrival: Column,
@@ -37,8 +57,7 @@ def replay(
         instalments.write.save(waiting, file_format, mode="overwrite", partitionBy="delivery")
     files.make_folder(spark, inbox)
 
-    cores = spark.sparkContext.defaultParallelism
-    reader = spark.readStream.options(recursiveFileLookup=True, maxBytesPerTrigger=cores * _BATCH_BYTES_PER_CORE)
+    reader = spark.readStream.options(recursiveFileLookup=True, maxBytesPerTrigger=_max_batch_bytes(spark))
     table = build(reader.load(inbox, file_format, rows.select(*columns).schema), folder=folder)
     state_partitions = _state_partitions(rows)
     if files.list_names(spark, inbox):
@@ -50,6 +69,10 @@ def replay(
     return table.read()
 
 
+def _max_batch_bytes(spark: SparkSession) -> int:
+    return spark.sparkContext.defaultParallelism * _BATCH_BYTES_PER_CORE
+
+
 def _delivery_number(rows: DataFrame, arrival: Column, deliveries: int) -> Column:
     arrival = arrival.cast("double")
     first, last = rows.agg(F.zeroifnull(F.min(arrival)), F.zeroifnull(F.max(arrival))).first()
