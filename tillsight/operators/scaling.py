@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillsight.functions.zscores import deviation
+from tillsight.operators.prepare import fill_missing
 
 
 class Scale(NamedTuple):
@@ -28,7 +29,7 @@ def fit_scales(rows: DataFrame, columns: Sequence[str]) -> dict[str, Scale]:
 
 def fit_feature_scales(rows: DataFrame, columns: Sequence[str]) -> dict[str, Scale]:
     """Measure model features, for which a null counts as 0."""
-    return fit_scales(rows.fillna(0, subset=list(columns)), columns)
+    return fit_scales(fill_missing(rows, columns), columns)
 
 
 def standardize(rows: DataFrame, names: Mapping[str, str], scales: Mapping[str, Scale] | None = None) -> DataFrame:

@@ -46,8 +46,7 @@ def anomaly_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scaled_anomaly_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five model features of every completed payment, standardised."""
-    completed = Inputs(spark, data_dir).completed
-    features = anomalies.anomaly_features(completed, stage(anomalies.customer_baselines(completed)))
+    features = anomaly_features(spark, data_dir)
     return standardize(features, anomalies.SCALED_NAMES).select("transaction_id", *anomalies.SCALED_NAMES.values())
 
 

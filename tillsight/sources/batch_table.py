@@ -32,7 +32,7 @@ class BatchTable:
     def write(self, rows: DataFrame, batch: int) -> DataFrame:
         """Store one batch, and return its partition as read back."""
         columns = [F.col(column.name).cast(column.dataType) for column in StructType.fromDDL(self.schema)]
-        rows.select(*columns).write.parquet(self._folder(batch), mode="overwrite")
+        files.replacing_writer(rows.select(*columns), self._folder(batch)).save()
         return self._scan(range(batch, batch + 1)).drop("batch")
 
     def read(self, before: int | None = None) -> DataFrame:

@@ -1,9 +1,9 @@
-"""Markers and small notes, on whichever Hadoop file system a path names."""
+"""Output folders, markers and small notes, on whichever Hadoop file system a path names."""
 
 import json
 import re
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 _SPARK_OUTPUT = re.compile(r"part-.*|_temporary|\.spark-staging-.*|\w+=.*")
 
@@ -40,10 +40,16 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in entries)
 
 
-def check_replaceable(spark: SparkSession, path: str) -> None:
-    """Refuse a path that holds anything but the output, whole or partial, of an earlier Spark write."""
+def replacing_writer(rows: DataFrame, path: str) -> DataFrameWriter:
+    """A Parquet writer that replaces the earlier output at ``path`` when saved, and marks it complete.
+
+    A path that holds anything but the whole or partial output of a Spark write is refused.
+    """
+    spark = rows.sparkSession
     if not is_complete(spark, path) and not all(map(_SPARK_OUTPUT.fullmatch, list_names(spark, path))):
         raise FileExistsError(f"{path} holds files that are not an earlier output, so it is not replaced")
+    writer = rows.write.format("parquet").mode("overwrite").options(path=path, partitionOverwriteMode="static")
+    return writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
 
 
 def make_folder(spark: SparkSession, folder: str) -> None:

@@ -42,13 +42,11 @@ def _grouped(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
 
 def replace_table(rows: DataFrame, location: str, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Create or replace a stored table, and return it as read back."""
-    writer = _grouped(rows, partition_by).write.partitionBy(*partition_by) if partition_by else rows.write
-    writer = writer.mode("overwrite").option("partitionOverwriteMode", "static")
+    grouped = _grouped(rows, partition_by) if partition_by else rows
     if in_catalog := _catalog_name(location, name):
-        writer.saveAsTable(in_catalog)
+        grouped.write.saveAsTable(in_catalog, mode="overwrite", partitionBy=list(partition_by))
     else:
-        files.check_replaceable(rows.sparkSession, table_path(location, name))
-        writer.parquet(table_path(location, name))
+        files.replacing_writer(grouped, table_path(location, name)).partitionBy(*partition_by).save()
     return load_table(rows.sparkSession, location, name, rows.schema)
 
 

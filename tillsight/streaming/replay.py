@@ -53,8 +53,8 @@ def replay(
     spark, waiting, inbox = rows.sparkSession, f"{folder}/waiting", f"{folder}/inbox"
     file_format, columns = ("text", [text_column]) if text_column else ("parquet", rows.columns)
     if not files.is_complete(spark, waiting):
-        instalments = rows.select(*columns, _delivery_number(rows, arrival, deliveries).alias("delivery"))
-        instalments.write.save(waiting, file_format, mode="overwrite", partitionBy="delivery")
+        numbered = rows.select(*columns, _delivery_number(rows, arrival, deliveries).alias("delivery"))
+        files.replacing_writer(numbered, waiting).format(file_format).partitionBy("delivery").save()
     files.make_folder(spark, inbox)
 
     reader = spark.readStream.options(recursiveFileLookup=True, maxBytesPerTrigger=_max_batch_bytes(spark))
