@@ -153,6 +153,7 @@ def messy_tables(seed: int = 7) -> dict[str, list[dict]]:
         )
         for number in range(900)
     ]
+    payments += [payment(number, "C5", payment_method=None) for number in (9999, 10_000, 10_001)]
     purchases = [
         purchase(number, minutes=5 * rng.randrange(400), transaction_date=pick(*dates), **common())
         for number in range(840, 1140)

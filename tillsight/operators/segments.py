@@ -1,7 +1,7 @@
 """Customer segments: k-means on standardised behaviour, numbered and named by spend."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from typing import NamedTuple
 
 import numpy as np
@@ -22,6 +22,7 @@ from tillsight.operators.profiles import RFM_FEATURES, RFM_SCALED, RFM_SCALED_NA
 from tillsight.operators.scaling import Scale, fit_feature_scales, standardize
 from tillsight.operators.silhouette import silhouette
 from tillsight.schemas import TIERS
+from tillsight.sources import files
 from tillsight.sources.workspace import stage
 
 # Segment names, from the highest mean spend down. Further clusters are called "Segment <number>".
@@ -111,17 +112,42 @@ def cluster_customers(buyers: Buyers, k: int = DEFAULT_K, seed: int = DEFAULT_SE
     return assign_segments(buyers, fit_kmeans(buyers.rows, "customer_id", RFM_SCALED, [k], seed=seed).get(k))
 
 
+@dataclass(frozen=True)
+class Segmenter:
+    """Fitted segments that other profiles can be placed in: the scales, and the means in rank order."""
+
+    scales: dict[str, Scale]
+    means: list[list[float]]
+
+    @classmethod
+    def of(cls, buyers: Buyers, segments: DataFrame) -> "Segmenter":
+        means = group_means(segments, "cluster", RFM_SCALED)
+        return cls(buyers.scales, [means[cluster].tolist() for cluster in sorted(means)])
+
+    @classmethod
+    def load_or_fit(cls, completed: DataFrame, location: str, k: int = DEFAULT_K) -> "Segmenter":
+        """The stored segments. If there are none yet, they are fitted on ``completed`` and stored first."""
+        spark, path = completed.sparkSession, f"{location}/segmenter.json"
+        if not files.read_note(spark, path):
+            buyers = Buyers.from_payments(completed)
+            files.write_note(spark, path, asdict(cls.of(buyers, cluster_customers(buyers, k))))
+        stored = files.read_note(spark, path)
+        return cls({name: Scale(*scale) for name, scale in stored["scales"].items()}, stored["means"])
+
+    def place(self, features: DataFrame) -> DataFrame:
+        """Add the ``cluster`` and ``segment`` whose mean is nearest to each profile. Nothing is refitted."""
+        scaled = standardize(features, RFM_SCALED_NAMES, self.scales)
+        return label_segments(assign_nearest(scaled, RFM_SCALED, np.array(self.means))).drop(*RFM_SCALED)
+
+
 def segment_migration(completed: DataFrame, days_back: int = 365, k: int = DEFAULT_K) -> DataFrame:
     """Each buyer's segment now, beside the present segment that their earlier self is nearest to."""
     buyers = Buyers.from_payments(completed)
     present = cluster_customers(buyers, k)
-    means = np.array([mean for _, mean in sorted(group_means(present, "cluster", RFM_SCALED).items())])
-
     day = F.col("transaction_date")
     back_then = F.lit(completed.agg(F.date_sub(F.max(day), days_back)).first()[0]).cast("date")
-    earlier = standardize(rfm_features(completed.where(day <= back_then), back_then), RFM_SCALED_NAMES, buyers.scales)
-    placed = assign_nearest(earlier, RFM_SCALED, means)
-    named = placed.select("customer_id", segment_name(F.col("cluster")).alias("earlier_segment"))
+    earlier = Segmenter.of(buyers, present).place(rfm_features(completed.where(day <= back_then), back_then))
+    named = earlier.select("customer_id", F.col("segment").alias("earlier_segment"))
     return present.select("customer_id", "segment").join(named, "customer_id", "left")
 
 

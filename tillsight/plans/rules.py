@@ -26,6 +26,11 @@ def rapid_repeat_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return rules.rapid_repeat_days(Inputs(spark, data_dir).payments)
 
 
+def double_charges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Completed payments that look like a second charge for one purchase, as candidates for a refund."""
+    return rules.double_charges(Inputs(spark, data_dir).completed)
+
+
 def failure_rate_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days on which a payment method fails far more often than in the four weeks before."""
     return rules.failure_rate_alerts(Inputs(spark, data_dir).payments)

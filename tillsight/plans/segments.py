@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillsight.operators import exports, segment_views, segments
-from tillsight.operators.profiles import RFM_SCALED
-from tillsight.operators.segments import Buyers
+from tillsight.operators.prepare import filter_status, purchases_to_payments
+from tillsight.operators.profiles import RFM_SCALED, rfm_features
+from tillsight.operators.segments import Buyers, Segmenter
 from tillsight.operators.silhouette import silhouette_by_group
 from tillsight.plans.customers import rfm_profiles
 from tillsight.plans.inputs import Inputs
@@ -106,6 +107,17 @@ def segment_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     return segments.segment_migration(Inputs(spark, data_dir).completed)
 
 
+def place_buyers_in_segments(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Place every buyer, with their new purchases and corrections counted, in three stored segments.
+
+    The segments are fitted on the stored payments the first time, and keep their meaning afterwards.
+    """
+    inputs, folder = Inputs(spark, data_dir), output_folder(spark, data_dir, output_dir, "segmenter")
+    new = stage(purchases_to_payments(inputs.purchases, inputs.products))
+    current = inputs.payments.join(new, "transaction_id", "left_anti").unionByName(new)
+    return Segmenter.load_or_fit(inputs.completed, folder).place(rfm_features(filter_status(current)))
+
+
 def segment_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well each of three segments stands apart from the others, to spot one that is not real."""
     scores = silhouette_by_group(_three_segments(spark, data_dir), "customer_id", RFM_SCALED, "segment")
