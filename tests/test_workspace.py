@@ -19,6 +19,15 @@ def test_a_cluster_must_name_a_shared_folder():
         shared_root(SimpleNamespace(conf={}, sparkContext=context))
 
 
+def test_a_local_session_without_a_shared_folder_gets_one_and_a_named_one_is_kept(tmp_path, monkeypatch):
+    monkeypatch.setattr("tempfile.tempdir", str(tmp_path))
+    folders = [None]
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: folders[-1], setCheckpointDir=folders.append)
+    named = SimpleNamespace(conf={"spark.checkpoint.dir": "hdfs:///shared"}, sparkContext=context)
+    assert (shared_root(named), folders) == ("hdfs:///shared", [None])
+    assert shared_root(SimpleNamespace(conf={}, sparkContext=context)).startswith(str(tmp_path))
+
+
 def test_a_note_that_was_cut_short_counts_as_missing(spark, tmp_path):
     note = tmp_path / "note.json"
     files.write_note(spark, str(note), {"cutoff": -0.1 - 0.2})
