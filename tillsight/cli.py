@@ -39,7 +39,8 @@ def _run_sql(options: argparse.Namespace) -> None:
 
 
 def _import_store(options: argparse.Namespace) -> None:
-    import_store(get_session(), options.payments, options.customers, options.products, options.output)
+    paths = {name: getattr(options, name) for name in STORE_TABLES}
+    import_store(get_session(), paths, options.output, "\r\n" if options.crlf else "\n")
 
 
 def _generate_store(options: argparse.Namespace) -> None:
@@ -72,6 +73,7 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--output", required=True, help="folder for the store")
     for name in STORE_TABLES:
         load.add_argument(f"--{name}", required=True, metavar="CSV", help=f"file or folder of the {name}")
+    load.add_argument("--crlf", action="store_true", help="the files have Windows line ends")
     load.set_defaults(action=_import_store)
 
     generate = commands.add_parser("generate", help="generate a store with planted fraud")

@@ -1,5 +1,6 @@
 """The payment store: the three tables that reports and models read, with a CSV copy of each."""
 
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,10 +33,9 @@ def publish_store(payments: DataFrame, customers: DataFrame, products: DataFrame
     return counts
 
 
-def import_store(spark: SparkSession, payments: str, customers: str, products: str, location: str) -> dict[str, int]:
-    """Publish a store from three CSV files or folders that have the tables' columns and a header."""
-    sources = zip(STORE_TABLES, (payments, customers, products))
-    return publish_store(*(read_csv(spark, path, TABLES[name]) for name, path in sources), location)
+def import_store(spark: SparkSession, paths: Mapping[str, str], location: str, line_end: str = "\n") -> dict[str, int]:
+    """Publish a store from the CSV file or folder that ``paths`` names for each of its tables."""
+    return publish_store(*(read_csv(spark, paths[name], TABLES[name], line_end) for name in STORE_TABLES), location)
 
 
 def register_views(spark: SparkSession, location: str) -> None:
