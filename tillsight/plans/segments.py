@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillsight.operators import exports, segment_views, segments
 from tillsight.operators.prepare import filter_status, purchases_to_payments
-from tillsight.operators.profiles import RFM_SCALED, rfm_features
+from tillsight.operators.profiles import RFM_SCALED, customer_state, rfm_from_state
 from tillsight.operators.segments import Buyers, Segmenter
 from tillsight.operators.silhouette import silhouette_by_group
 from tillsight.plans.customers import rfm_profiles
@@ -115,7 +115,8 @@ def place_buyers_in_segments(spark: SparkSession, data_dir: str, output_dir: str
     inputs, folder = Inputs(spark, data_dir), output_folder(spark, data_dir, output_dir, "segmenter")
     new = stage(purchases_to_payments(inputs.purchases, inputs.products))
     current = inputs.payments.join(new, "transaction_id", "left_anti").unionByName(new)
-    return Segmenter.load_or_fit(inputs.completed, folder).place(rfm_features(filter_status(current)))
+    features = rfm_from_state(stage(customer_state(filter_status(current))))
+    return Segmenter.load_or_fit(inputs.completed, folder).place(features)
 
 
 def segment_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
