@@ -3,14 +3,39 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillsight.llm import line_frequency, packing, pii, token_counts, token_files
-from tillsight.llm.corpus import load_documents
+from tillsight.llm import (
+    embedding_dedup,
+    jaccard,
+    licenses,
+    line_frequency,
+    mixing,
+    packing,
+    pii,
+    token_counts,
+    token_files,
+    toxicity,
+)
+from tillsight.llm.corpus import load_documents, load_embeddings, load_labels
 from tillsight.sources.workspace import output_folder
 
 # The ids that end a document in a token store and in a packed sequence.
 STORE_END_ID = 2
 SEQUENCE_END_ID = 1
 
+# The share of the training tokens that each language should have.
+LANGUAGE_WEIGHTS = {"en": 0.5, "de": 0.18, "fr": 0.18, "es": 0.14}
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licenses that each document grants, with every finding's place and its differences in wording."""
+    return licenses.scan_licenses(load_documents(spark, data_dir)).select("doc_id", "licenses", "findings")
+
+
+def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's group of near-duplicates at a cosine of 0.95, and whether it is the one to keep."""
+    grouped = embedding_dedup.near_duplicate_vectors(load_embeddings(spark, data_dir), threshold=0.95)
+    return grouped.select("vec_id", "n_links", "component_id", "kept")
+
 
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each document holds personal data. Counts and digest cover what is written in plain form."""
@@ -31,6 +56,39 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def language_classifier(docs: DataFrame) -> mixing.DomainClassifier:
+    """A classifier learnt from the documents that carry a language label."""
+    return mixing.fit_domain_classifier(docs, "lang")
+
+
+def language_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often to train on each document so that the languages get their target shares of the tokens."""
+    docs = load_documents(spark, data_dir)
+    planned = mixing.plan_mixture(docs, language_classifier(docs), LANGUAGE_WEIGHTS)
+    return planned.select("doc_id", "source", "n_tokens", "posteriors", "rate", "n_copies")
+
+
+def jaccard_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near-duplicates, linked by 85% of their four-word shingles."""
+    return jaccard.near_duplicate_groups(load_documents(spark, data_dir), shingle_words=4, threshold=0.85)
+
+
+def _is_held_out() -> Column:
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
+
+
+def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel:
+    """A model learnt from the labelled documents, but for a fifth of them that is held out to measure it."""
+    return toxicity.fit_toxicity_model(load_documents(spark, data_dir), load_labels(spark, data_dir).where(~_is_held_out()))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity score and verdict, and whether its label was held out from training."""
+    scored = toxicity_model(spark, data_dir).score(load_documents(spark, data_dir))
+    predicted = (F.col("score") >= 0.5).cast("int")
+    return scored.select("doc_id", _is_held_out().alias("held_out"), "score", predicted.alias("predicted"))
+
+
 def token_store_contents(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the corpus as a token store, and list each document's place and checksum as read back."""
     folder = output_folder(spark, data_dir, output_dir, "token-store")
