@@ -1,7 +1,9 @@
 """Jobs that read a stored table as a stream, bring a live table up to date with it, and stop.
 
-Run again on the same output folder, a job resumes where it stopped. To follow a live source, call
-the functions of :mod:`tillsight.streaming` on your own stream and start the table they return.
+Run again on the same output folder, a job resumes where it stopped and takes in whatever has been
+appended to the table since. Its state keeps the shuffle partitions of the first run's session. To
+follow a live source, call the functions of :mod:`tillsight.streaming` on your own stream and start
+the table they return.
 """
 
 from collections.abc import Callable
@@ -15,12 +17,12 @@ from tillsight.plans.inputs import Inputs
 from tillsight.sources.workspace import output_folder
 from tillsight.streaming import customers, fraud, landing, totals
 from tillsight.streaming.live_table import LiveTable
-from tillsight.streaming.replay import replay, stream_table
+from tillsight.streaming.replay import stream_table
 
 
 def _stream(inputs: Inputs, name: str, folder: str, build: Callable[..., LiveTable]) -> DataFrame:
     arrival = F.unix_date("transaction_date") if name == "payments" else F.unix_seconds("received_at")
-    return stream_table(inputs.spark, inputs.data_dir, name, arrival, folder, build)
+    return stream_table(inputs.table(name), arrival, folder, build)
 
 
 def stream_price_purchases(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -33,7 +35,7 @@ def stream_csv_folder(spark: SparkSession, data_dir: str, output_dir: str | None
     """Watch a folder for payment CSV files, land their valid lines and quarantine the others."""
     lines = Inputs(spark, data_dir).feed_lines("payments")
     folder = output_folder(spark, data_dir, output_dir, "landed-payments")
-    return replay(lines, F.col("line_id"), folder, landing.landed_payments, text_column="line_text")
+    return stream_table(lines, F.col("line_id"), folder, landing.landed_payments, text_column="line_text")
 
 
 def stream_daily_volume(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -86,11 +86,6 @@ def write_note(spark: SparkSession, path: str, content: dict) -> None:
         stream.close()
 
 
-def count_files(spark: SparkSession, path: str) -> int:
-    system, location = _resolve(spark, path)
-    return system.getContentSummary(location).getFileCount()
-
-
 def fingerprint(spark: SparkSession, path: str) -> str:
     """A short description of a file or folder that changes when it is rewritten or added to."""
     system, location = _resolve(spark, path)

@@ -1,28 +1,28 @@
 """Streams that keep customer profiles and segments current as payments arrive."""
 
+from typing import NamedTuple
+
 import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tillsight.operators.kmeans import assign_nearest, fit_kmeans, refine_centres
+from tillsight.operators.kmeans import assign_nearest, fit_kmeans
 from tillsight.operators.prepare import filter_status
-from tillsight.operators.profiles import (
-    RFM_FEATURES,
-    RFM_SCALED,
-    STATE_SCHEMA,
-    customer_state,
-    profiles_from_state,
-    rfm_from_state,
-)
-from tillsight.operators.segments import DEFAULT_K, Buyers, label_segments, rank_clusters
-from tillsight.session import small_table
+from tillsight.operators.profiles import RFM_FEATURES, RFM_SCALED, RFM_SCALED_NAMES, customer_state, profiles_from_state
+from tillsight.operators.scaling import Scale, standardize
+from tillsight.operators.segments import DEFAULT_K, label_segments, rank_clusters
+from tillsight.session import cached, small_table
 from tillsight.sources.batch_table import KeyedBatchTable, SnapshotTable
-from tillsight.sources.tables import replace_table
 from tillsight.streaming.live_table import LiveTable
 
 _PROFILE_SCHEMA = (
     "customer_id string, frequency long, monetary double, avg_order double, last_purchase date, "
     "categories_purchased long"
 )
+_CENTRE_SCHEMA = "slot int, centre array<double>, sums array<double>, latest_day int, next_section double"
+
+# A variance below this share of the mean square is rounding error in the running sums.
+_NO_VARIANCE = 1e-12
 
 
 def customer_profiles(payments: DataFrame, folder: str) -> LiveTable:
@@ -31,37 +31,108 @@ def customer_profiles(payments: DataFrame, folder: str) -> LiveTable:
     return LiveTable(profiles_from_state(customer_state(filter_status(payments))), folder, table.write, table.read)
 
 
-def adaptive_segments(payments: DataFrame, folder: str, k: int = DEFAULT_K, steps: int = 5) -> LiveTable:
-    """Customer segments whose centres follow behaviour from batch to batch.
+class _Segments(NamedTuple):
+    """Running totals from which the scales and centres follow, without a look at any buyer.
+
+    ``sums`` has, for each cluster and feature, the count, sum and sum of squares. Recency would change
+    for everyone each day, so it is summed as of day 0 and moved to ``latest_day`` when needed.
+    """
+
+    centres: np.ndarray
+    sums: np.ndarray
+    latest_day: int | None
+    next_section: float
+
+    @classmethod
+    def load(cls, stored: DataFrame, k: int) -> "_Segments":
+        if not (rows := sorted(stored.collect())):
+            return cls(np.zeros((k, len(RFM_FEATURES))), np.zeros((k, len(RFM_FEATURES), 3)), None, 0.0)
+        _, centres, sums, latest_days, next_sections = zip(*rows)
+        return cls(np.array(centres), np.reshape(sums, (k, -1, 3)), latest_days[0], next_sections[0])
+
+    def rows(self) -> list[tuple]:
+        parts = enumerate(zip(self.centres.tolist(), self.sums.reshape(len(self.sums), -1).tolist()))
+        return [(slot, centre, sums, self.latest_day, self.next_section) for slot, (centre, sums) in parts]
+
+    def sizes(self) -> np.ndarray:
+        return self.sums[:, 1, 0]
+
+    def standardize(self, profiles: DataFrame) -> DataFrame:
+        """Add ``recency`` and the standardised features."""
+        recency = F.lit(self.latest_day).cast("int") - F.unix_date("last_purchase")
+        scales = {name: Scale(*pair) for name, pair in zip(RFM_FEATURES, np.transpose(self._scales()).tolist())}
+        return standardize(profiles.withColumn("recency", recency), RFM_SCALED_NAMES, scales)
+
+    def recentred(self) -> "_Segments":
+        """With each occupied cluster's centre at its mean."""
+        (means, deviations), sizes = self._scales(), self.sizes()[:, None]
+        offsets = self._moments()[0] / np.maximum(sizes, 1) - means
+        centres = np.divide(offsets, deviations, out=np.zeros_like(offsets), where=deviations > 0)
+        return self._replace(centres=np.where(sizes > 0, centres, self.centres))
+
+    def _moments(self) -> tuple[np.ndarray, np.ndarray]:
+        counts, totals, squares = np.moveaxis(self.sums, 2, 0)
+        shifts = np.eye(len(RFM_FEATURES))[0] * (self.latest_day or 0)
+        return totals + counts * shifts, squares + 2 * shifts * totals + counts * shifts**2
+
+    def _scales(self) -> tuple[np.ndarray, np.ndarray]:
+        means, mean_squares = np.sum(self._moments(), axis=1) / max(self.sizes().sum(), 1)
+        variances = mean_squares - means**2
+        return means, np.sqrt(np.where(variances > _NO_VARIANCE * mean_squares, variances, 0))
+
+
+def _cluster_sums(members: DataFrame, k: int) -> np.ndarray:
+    values = [-F.unix_date("last_purchase"), *map(F.zeroifnull, RFM_FEATURES[1:])]
+    terms = [F.zeroifnull(F.sum(F.pow(value, power))) for value in values for power in range(3)]
+    sums = np.zeros((k, len(terms)))
+    for slot, *totals in members.groupBy("slot").agg(*terms).collect():
+        sums[slot] = totals
+    return sums.reshape(k, len(values), 3)
+
+
+def adaptive_segments(
+    payments: DataFrame, folder: str, k: int = DEFAULT_K, steps: int = 5, revisits: float = 2.0
+) -> LiveTable:
+    """Customer segments whose centres follow behaviour from batch to batch, at a cost that follows the batch.
 
-    Centres are fitted once, as soon as there are ``k`` distinct buyers. Each later batch moves them
-    by at most ``steps`` k-means steps over the buyers' profiles; payments are never read again.
-    They are kept in standardised units, which stay comparable while spend and counts pile up.
+    Centres are fitted once, as soon as there are ``k`` distinct buyers. After that, a batch takes the
+    buyers that it touched out of their clusters' running sums, and places them anew in ``steps`` k-means
+    steps. For each of them, about ``revisits`` quiet buyers take their turn as well, since growing
+    recency moves those too. Centres are in standardised units, which stay comparable as spend piles up.
     """
-    spark = payments.sparkSession
-    state = KeyedBatchTable(spark, f"{folder}/customer_state", STATE_SCHEMA, ["customer_id"])
-    centres = SnapshotTable(spark, f"{folder}/centres", "slot int, customer_count long, centre array<double>")
+    spark, key = payments.sparkSession, "customer_id"
+    members = KeyedBatchTable(spark, f"{folder}/members", f"{_PROFILE_SCHEMA}, slot int", [key])
+    summaries = SnapshotTable(spark, f"{folder}/centres", _CENTRE_SCHEMA)
 
-    def stored_centres(before: int) -> np.ndarray:
-        return np.array([row.centre for row in sorted(centres.read(before).collect())])
+    def place(active: DataFrame, resting: _Segments, is_fitted: bool, number: int) -> None:
+        model = resting._replace(sums=resting.sums + _cluster_sums(active.withColumn("slot", F.lit(0)), k))
+        scaled = model.standardize(active)
+        if not is_fitted and (fitted := fit_kmeans(scaled, key, RFM_SCALED, [k])):
+            model = model._replace(centres=fitted[k].centres)
+        for _ in range(steps if is_fitted else 1):
+            placed = assign_nearest(scaled, RFM_SCALED, model.centres, "slot")
+            model = model._replace(sums=resting.sums + _cluster_sums(placed, k)).recentred()
+        members.write(placed, number)
+        summaries.write(small_table(spark, model.rows(), summaries.schema).coalesce(1), number)
 
     def store(batch: DataFrame, number: int) -> None:
-        state.write(batch, number)
-        earlier = stored_centres(before=number)
-        features = replace_table(rfm_from_state(state.read(before=number + 1)), folder, "buyer_features")
-        buyers = Buyers.from_features(features).rows
-        if len(earlier) == k:
-            fitted = refine_centres(buyers, RFM_SCALED, earlier, max_iterations=steps)
-        else:
-            fitted = fit_kmeans(buyers, "customer_id", RFM_SCALED, [k]).get(k)
-        found = zip(range(k), fitted.sizes.tolist(), fitted.means.tolist()) if fitted else []
-        occupied = [(slot, size, mean) for slot, size, mean in found if size]
-        centres.write(small_table(spark, occupied, centres.schema).coalesce(1), number)
+        model, touched = _Segments.load(summaries.read(before=number), k), profiles_from_state(batch)
+        with cached(batch):
+            day = F.greatest(F.unix_date(F.max("last_purchase")), F.lit(model.latest_day))
+            latest_day, touched_count = batch.agg(day, F.count(key)).first()
+            is_fitted = bool(model.sizes().all())
+            share = min(revisits * touched_count / float(model.sizes().sum()), 1.0) if is_fitted else 1.0
+            quiet = members.section(model.next_section, share, number).join(touched, key, "left_anti")
+            with cached(quiet):
+                sums = model.sums - _cluster_sums(members.matching(touched, number).unionByName(quiet), k)
+                resting = _Segments(model.centres, sums, latest_day, (model.next_section + share) % 1)
+                place(touched.unionByName(quiet.drop("slot")), resting, is_fitted, number)
 
     def read() -> DataFrame:
-        finished = centres.batch_count()
-        buyers = Buyers.from_features(rfm_from_state(state.read(before=finished)))
-        segments = label_segments(rank_clusters(assign_nearest(buyers.rows, RFM_SCALED, stored_centres(finished))))
-        return segments.select("customer_id", *RFM_FEATURES, "cluster", "segment")
+        finished = summaries.batch_count()
+        model = _Segments.load(summaries.read(before=finished), k)
+        buyers = model.standardize(members.read(before=finished))
+        segments = label_segments(rank_clusters(assign_nearest(buyers, RFM_SCALED, model.centres[model.sizes() > 0])))
+        return segments.select(key, *RFM_FEATURES, "cluster", "segment")
 
     return LiveTable(customer_state(filter_status(payments)), folder, store, read)

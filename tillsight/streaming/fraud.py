@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillsight.operators.anomalies import Detector
@@ -19,6 +19,8 @@ _ALERT_SCHEMA = "transaction_id string, customer_id string, received_at timestam
 _SCORE_SCHEMA = "transaction_id string, total_amount double, anomaly_raw_score double, cutoff double, is_anomaly int"
 _RUN_SCHEMA = "customer_id string, burst_start timestamp, burst_end timestamp, purchase_count long, failed_count long"
 
+_DAY_MICROS = timedelta(days=1) // timedelta(microseconds=1)
+
 
 def _orders(purchases: DataFrame, *extra: str) -> DataFrame:
     needed = purchases.select("transaction_id", "customer_id", "product_id", "quantity", *extra)
@@ -60,45 +62,54 @@ def forest_scores(purchases: DataFrame, products: DataFrame, detector: Detector,
 def repeat_bursts(purchases: DataFrame, folder: str, gap: timedelta = timedelta(minutes=10)) -> LiveTable:
     """Runs of two or more purchases by one customer, each at most ``gap`` after the one before.
 
-    Purchases are first totalled per customer and time slot of length ``gap``; a slot can only
-    belong to one run. Runs are then joined up from slots, for the customers that a batch touched.
-    So a very busy account costs one row per slot, and a late purchase can still bridge two runs.
+    Runs are stored per customer and day. A batch merges its purchases into the runs of just the days
+    that it touched, so a late purchase can still bridge two runs. Runs that cross midnight are joined
+    up on reading. Purchases are first totalled per time slot, so a very busy account costs few rows.
     """
-    spark, gap_micros = purchases.sparkSession, gap // timedelta(microseconds=1)
-    slots = KeyedBatchTable(spark, f"{folder}/slots", f"{_RUN_SCHEMA}, slot long", ["customer_id", "slot"])
-    bursts = KeyedBatchTable(spark, f"{folder}/bursts", _RUN_SCHEMA, ["customer_id"])
+    gap_micros, keys = gap // timedelta(microseconds=1), ["customer_id", "day"]
+    runs = KeyedBatchTable(purchases.sparkSession, f"{folder}/runs", f"{_RUN_SCHEMA}, day long", keys)
 
     def store(batch: DataFrame, number: int) -> None:
-        touched = slots.write(batch, number)
-        history = slots.read(before=number + 1).join(touched, "customer_id", "left_semi")
-        bursts.write(_join_runs(history, gap_micros).where(F.col("purchase_count") > 1), number)
-
-    identified = purchases.where(F.col("customer_id").isNotNull())
-    time = F.unix_micros("received_at")
-    per_slot = (
-        first_deliveries(identified.select("transaction_id", "customer_id", "status", "received_at"), "transaction_id")
-        .groupBy("customer_id", (time - F.pmod(time, F.lit(gap_micros))).alias("slot"))
-        .agg(
+        day, slot = (_period(F.unix_micros("received_at"), length) for length in (_DAY_MICROS, gap_micros))
+        per_slot = batch.groupBy("customer_id", day.alias("day"), slot.alias("slot")).agg(
             F.min("received_at").alias("burst_start"),
             F.max("received_at").alias("burst_end"),
             F.count("*").alias("purchase_count"),
             F.count_if(F.col("status") == FAILED).alias("failed_count"),
         )
-    )
-    return LiveTable(per_slot, folder, store, bursts.read)
+        with cached(per_slot.drop("slot")) as new:
+            touched_days = F.col("day").between(*new.agg(F.min("day"), F.max("day")).first())
+            earlier = runs.matching(new, number).where(touched_days)
+            runs.write(_join_runs(earlier.unionByName(new), keys, gap_micros), number)
+
+    def read() -> DataFrame:
+        is_burst = F.col("purchase_count") > 1
+        reach = F.unix_micros("burst_start") - gap_micros, F.unix_micros("burst_end") + gap_micros
+        is_near_midnight = _period(reach[0], _DAY_MICROS) != _period(reach[1], _DAY_MICROS)
+        return _join_runs(runs.read().where(is_burst | is_near_midnight), ["customer_id"], gap_micros).where(is_burst)
+
+    identified = purchases.where(F.col("customer_id").isNotNull())
+    needed = identified.select("transaction_id", "customer_id", "status", "received_at")
+    return LiveTable(first_deliveries(needed, "transaction_id"), folder, store, read)
+
+
+def _period(micros: Column, length: int) -> Column:
+    return micros - F.pmod(micros, F.lit(length))
 
 
-def _join_runs(slots: DataFrame, gap_micros: int) -> DataFrame:
-    in_order = Window.partitionBy("customer_id").orderBy("slot")
-    pause = F.unix_micros("burst_start") - F.unix_micros(F.lag("burst_end").over(in_order))
+def _join_runs(runs: DataFrame, keys: list[str], gap_micros: int) -> DataFrame:
+    """Merge the runs of each key that overlap, or follow each other within the gap."""
+    in_order = Window.partitionBy(*keys).orderBy("burst_start")
+    ended = F.max("burst_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        slots.withColumn("starts_run", pause > gap_micros)
+        runs.withColumn("starts_run", F.unix_micros("burst_start") - F.unix_micros(ended) > gap_micros)
         .withColumn("run", F.count_if("starts_run").over(in_order))
-        .groupBy("customer_id", "run")
+        .groupBy(*keys, "run")
         .agg(
             F.min("burst_start").alias("burst_start"),
             F.max("burst_end").alias("burst_end"),
             F.sum("purchase_count").alias("purchase_count"),
             F.sum("failed_count").alias("failed_count"),
         )
+        .drop("run")
     )

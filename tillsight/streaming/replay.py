@@ -1,13 +1,13 @@
-"""Feeding stored rows to a live table, in several batches and in a way that can be resumed."""
+"""Feeding a stored table to a live table, in several batches and in a way that can be resumed."""
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillsight.operators.sizing import estimated_bytes
+from tillsight.session import cached
 from tillsight.sources import files
-from tillsight.sources.tables import CATALOG_PREFIX, load_table, table_path
+from tillsight.sources.batch_table import BatchTable
 from tillsight.streaming.live_table import LiveTable
 
 DELIVERIES = 3
@@ -15,73 +15,81 @@ DELIVERIES = 3
 # Caps a micro-batch, so that a large delivery is worked off in steps that each can be resumed.
 _BATCH_BYTES_PER_CORE = 512 * 2**20
 
+# By default, Spark passes over files that are a week older than the newest one.
+_ANY_FILE_AGE = "365000d"
 
-def stream_table(
-    spark: SparkSession, data_dir: str, name: str, arrival: Column, folder: str, build: Callable[..., LiveTable]
-) -> DataFrame:
-    """Feed a stored table to the live table that ``build(stream, folder=folder)`` makes, and return that.
+_FILE_SCHEMA = "file_path string, file_size long, file_modification_time timestamp"
 
-    A table of many files is streamed where it lies, and a later call picks up the files that were
-    added since; it must only ever be appended to. Any other table goes through :func:`replay`.
-    """
-    rows, path = load_table(spark, data_dir, name), table_path(data_dir, name)
-    has_many_files = not data_dir.startswith(CATALOG_PREFIX) and files.count_files(spark, path) > DELIVERIES
-    if not has_many_files or files.exists(spark, f"{folder}/inbox"):
-        return replay(rows, arrival, folder, build)
-    batch_bytes = min(estimated_bytes(rows) // DELIVERIES + 1, _max_batch_bytes(spark))
-    stream = spark.readStream.schema(rows.schema).option("maxBytesPerTrigger", batch_bytes).parquet(path)
-    table = build(stream.select(*rows.columns), folder=folder)
-    table.catch_up(_state_partitions(rows))
-    return table.read()
 
-
-def replay(
+def stream_table(
     rows: DataFrame,
     arrival: Column,
     folder: str,
     build: Callable[..., LiveTable],
-    deliveries: int = DELIVERIES,
     text_column: str | None = None,
+    state_partitions: int | None = None,
 ) -> DataFrame:
-    """Feed rows to the live table that ``build(stream, folder=folder)`` makes, and return that table.
+    """Feed the rows not seen yet to the live table that ``build(stream, folder=folder)`` makes, and return it.
+
+    ``rows`` must be read from files, by path or through the catalog. Each call notes the files that
+    are new, whatever their number or age, as an intake. It is an error if a file that was taken in
+    has since changed or gone.
 
-    The rows are cut into equal ranges of the number ``arrival`` and moved, one range at a time,
-    into a watched inbox under ``folder``. The stream catches up and stops after each, as a
-    scheduled job would. Calling this again on the same folder continues an interrupted replay.
-    With ``text_column``, the files are plain text, one line per row, in place of Parquet.
+    An intake is cut into equal ranges of the number ``arrival``, which are moved one at a time into a
+    watched inbox. The stream catches up and stops after each, as a scheduled job would. A call first
+    finishes an interrupted intake. With ``text_column``, the inbox holds that column as lines of text.
     """
-    spark, waiting, inbox = rows.sparkSession, f"{folder}/waiting", f"{folder}/inbox"
-    file_format, columns = ("text", [text_column]) if text_column else ("parquet", rows.columns)
-    if not files.is_complete(spark, waiting):
-        numbered = rows.select(*columns, _delivery_number(rows, arrival, deliveries).alias("delivery"))
-        files.replacing_writer(numbered, waiting).format(file_format).partitionBy("delivery").save()
+    spark, inbox = rows.sparkSession, f"{folder}/inbox"
+    intakes = BatchTable(spark, f"{folder}/intakes", _FILE_SCHEMA)
+    taken = intakes.batch_count()
+    if not taken and files.exists(spark, f"{folder}/checkpoint"):
+        raise ValueError(f"{folder} holds a stream whose input is unknown, so it cannot be continued")
+
+    file_format, columns = ("text", [_as_line(text_column)]) if text_column else ("parquet", rows.columns)
+    batch_bytes = spark.sparkContext.defaultParallelism * _BATCH_BYTES_PER_CORE
+    reader = spark.readStream.options(recursiveFileLookup=True, maxBytesPerTrigger=batch_bytes, maxFileAge=_ANY_FILE_AGE)
     files.make_folder(spark, inbox)
-
-    reader = spark.readStream.options(recursiveFileLookup=True, maxBytesPerTrigger=_max_batch_bytes(spark))
     table = build(reader.load(inbox, file_format, rows.select(*columns).schema), folder=folder)
-    state_partitions = _state_partitions(rows)
-    if files.list_names(spark, inbox):
-        table.catch_up(state_partitions)
-    instalments = [name for name in files.list_names(spark, waiting) if name.startswith("delivery=")]
-    for name in sorted(instalments, key=lambda name: int(name.partition("=")[2])):
-        files.move(spark, f"{waiting}/{name}", f"{inbox}/{name}")
-        table.catch_up(state_partitions)
+
+    def deliver(intake: int) -> None:
+        waiting = f"{folder}/waiting/{intake}"
+        if not files.is_complete(spark, waiting):
+            # Spark holds the table's list of files in memory anyway, and this filter prunes that list.
+            paths = [row.file_path for row in intakes.read_batch(intake).collect()]
+            new = rows.where(F.col("_metadata.file_path").isin(paths))
+            numbered = new.select(*columns, _delivery_number(new, arrival).alias("delivery"))
+            files.replacing_writer(numbered, waiting).format(file_format).partitionBy("delivery").save()
+        for name in files.list_names(spark, waiting):
+            if name.startswith("delivery="):
+                files.move(spark, f"{waiting}/{name}", f"{inbox}/{intake}-{name.removeprefix('delivery=')}")
+                table.catch_up(state_partitions)
+
+    with cached(_new_files(rows, intakes.read())) as new_files:
+        if files.list_names(spark, inbox):
+            table.catch_up(state_partitions)
+        if taken:
+            deliver(taken - 1)
+        if new_files.count():
+            intakes.write(new_files.coalesce(1), taken)
+            deliver(taken)
     return table.read()
 
 
-def _max_batch_bytes(spark: SparkSession) -> int:
-    return spark.sparkContext.defaultParallelism * _BATCH_BYTES_PER_CORE
+def _new_files(rows: DataFrame, taken: DataFrame) -> DataFrame:
+    present = rows.select(*(f"_metadata.{name}" for name in taken.columns)).distinct()
+    if lost := taken.subtract(present).first():
+        raise ValueError(f"{lost.file_path} was changed or removed after it was streamed; use a new output folder")
+    return present.subtract(taken)
+
 
+def _as_line(column: str) -> Column:
+    """Readers drop a byte order mark at the start of a file, so an empty line goes before a line that has one."""
+    line = F.col(column)
+    return F.when(line.startswith("\ufeff"), F.concat(F.lit("\n"), line)).otherwise(line).alias(column)
 
-def _delivery_number(rows: DataFrame, arrival: Column, deliveries: int) -> Column:
+
+def _delivery_number(rows: DataFrame, arrival: Column) -> Column:
     arrival = arrival.cast("double")
     first, last = rows.agg(F.zeroifnull(F.min(arrival)), F.zeroifnull(F.max(arrival))).first()
     progress = F.zeroifnull(F.try_divide(arrival - first, F.lit(last - first)))
-    return F.least(F.floor(progress * deliveries), F.lit(deliveries - 1))
-
-
-def _state_partitions(rows: DataFrame) -> int:
-    """The session's shuffle partitions, or fewer for a small input: each writes files in every batch."""
-    spark, megabytes = rows.sparkSession, estimated_bytes(rows) // 2**20 + 1
-    enough = max(min(megabytes, spark.sparkContext.defaultParallelism), megabytes // 32)
-    return min(enough, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return F.least(F.floor(progress * DELIVERIES), F.lit(DELIVERIES - 1))

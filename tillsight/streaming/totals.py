@@ -14,6 +14,7 @@ from tillsight.streaming.live_table import LiveTable, first_deliveries
 _HEALTH_SCHEMA = (
     "window_start timestamp, payment_method string, attempts long, completed long, failed long, success_rate_pct double"
 )
+_STATUS_SCHEMA = "transaction_id string, status string, payment_method string, total_amount double"
 
 
 def _add_to_totals(totals: SnapshotTable, entries: DataFrame, batch: int) -> None:
@@ -64,25 +65,23 @@ def method_health(purchases: DataFrame, folder: str, length: str = "1 hour", eve
 def status_totals(updates: DataFrame, payments: DataFrame, folder: str) -> LiveTable:
     """Count and value of payments per current status and method, as status changes arrive in any order.
 
-    The totals open with the stored statuses. Each batch then moves the payments that it changed
-    out of their earlier status and into their new one. Finding them takes one scan of four columns
-    of the payments, so on a large table prefer few, large batches.
+    The payments are read once, into a narrow table of statuses and the opening totals. Each batch then
+    looks up only the payments that it changed, and moves them from their earlier status to the new one.
     """
     spark, key = updates.sparkSession, "transaction_id"
-    statuses = KeyedBatchTable(spark, f"{folder}/changed_statuses", f"{key} string, status string", [key])
+    statuses = KeyedBatchTable(spark, f"{folder}/statuses", _STATUS_SCHEMA, [key])
     schema = f"status string, payment_method string, transaction_count long, total_value {EXACT}"
     totals = SnapshotTable(spark, f"{folder}/status_totals", schema)
+    method, amount = F.col("payment_method"), F.col("total_amount")
     if not totals.batch_count():
-        _add_to_totals(totals, payments.select("status", "payment_method", F.lit(1), "total_amount"), 0)
+        _add_to_totals(totals, statuses.write(payments, 0).select("status", method, F.lit(1), amount), 0)
 
     def store(batch: DataFrame, number: int) -> None:
-        now = statuses.write(batch.select(key, "change.status"), number).withColumnRenamed("status", "now")
-        earlier = statuses.read(before=number).join(now, key, "left_semi").withColumnRenamed("status", "earlier")
-        method, amount = F.col("payment_method"), F.col("total_amount")
-        leaving = (F.coalesce("earlier", "status"), method, F.lit(-1), -amount)
-        entering = (F.col("now"), method, F.lit(1), amount)
-        moves = payments.join(now, key).join(earlier, key, "left").select(F.stack(F.lit(2), *leaving, *entering))
-        _add_to_totals(totals, moves, number + 1)
+        news, now = batch.select(key, F.col("change.status").alias("now")), F.col("now")
+        with cached(news), cached(statuses.matching(news, number + 1).join(news, key)) as changed:
+            statuses.write(changed.withColumn("status", now), number + 1)
+            leaving, entering = (F.col("status"), method, F.lit(-1), -amount), (now, method, F.lit(1), amount)
+            _add_to_totals(totals, changed.select(F.stack(F.lit(2), *leaving, *entering)), number + 1)
 
     def read() -> DataFrame:
         occupied = totals.read().where(F.col("transaction_count") > 0)
