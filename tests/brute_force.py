@@ -86,9 +86,9 @@ def best_inertia(points: np.ndarray, k: int, starts: int = 10) -> float:
 def silhouettes(points: np.ndarray, labels: np.ndarray) -> np.ndarray:
     """Every point's silhouette, from its distance to every other point."""
     _, groups, sizes = np.unique(labels, return_inverse=True, return_counts=True)
-    scores = np.zeros(len(points))
+    scores, axes = np.zeros(len(points)), points.T.copy()
     for index, (point, own) in enumerate(zip(points, groups)):
-        sums = np.bincount(groups, np.linalg.norm(points - point, axis=1))
+        sums = np.bincount(groups, np.sqrt(sum((axis - place) ** 2 for axis, place in zip(axes, point))))
         if sizes[own] > 1:
             inside, outside = sums[own] / (sizes[own] - 1), np.delete(sums / sizes, own).min()
             scores[index] = (outside - inside) / (max(inside, outside) or 1)

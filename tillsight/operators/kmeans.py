@@ -1,8 +1,8 @@
-"""K-means with many starts and many values of k for the price of a few passes over the data.
+"""K-means with many starts and many values of k, all sharing their passes over the data.
 
 Fitting each start separately, as MLlib would, reads the data thousands of times when six values
-of k get ten starts each. Here the starts settle on small weighted samples, one shared pass
-measures them all on every row, and the best start of each k is then iterated on every row.
+of k get ten starts each. Here every start is seeded from all rows by k-means|| (Bahmani et al.,
+VLDB 2012), and each pass then moves the centres of every start that has not settled yet.
 """
 
 from collections.abc import Iterator, Sequence
@@ -10,7 +10,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from tillsight.functions.draws import DEFAULT_SEED, Draws
@@ -18,14 +18,22 @@ from tillsight.session import cached
 
 MAX_ITERATIONS = 300
 
-# A clustering has settled when at most this share of rows is nearer to another cluster's mean.
-SETTLED_SHARE = 0.005
+# A start has settled when its centres' squared shifts add up to this share of a column's mean variance.
+TOLERANCE = 2e-5
 
-_CORESET_SIZE = 8192
+# Seeding draws this many candidates for each start in each round, or twice k if that is more.
+_CANDIDATES = 24
+_SEEDING_ROUNDS = 3
 _SWAPS = 3
 
-# Squared distances below this are rounding error: the row is the centre.
+# The totals of up to this many tasks are collected as they are. More are added up by Spark first.
+_FEW_TASKS = 64
+
+_BLOCK_ROWS = 8192
+
+# Squared distances below these are rounding error: the row is the centre, or the mean has not moved.
 _SAME_POINT = 1e-18
+_SAME_MEAN = 1e-24
 
 
 class Clustering(NamedTuple):
@@ -64,13 +72,14 @@ def fit_kmeans(
 
     A cluster is empty only if there are fewer than k distinct points.
     """
-    with cached(rows.select(key, *columns)) as points:
-        candidates = _settled_starts(points, key, columns, ks, starts, seed)
-        if not candidates:
+    with cached(rows.select(Draws(seed, key).bits("seeding").alias("_draw"), *columns)) as points:
+        passes = _Passes(points, columns)
+        cells = passes.candidate_cells(starts, max(_CANDIDATES, 2 * max(ks)))
+        if not cells:
             return {}
-        measured = [clustering for clustering, _ in _assign_all(points, columns, candidates)]
-        best = [min((c for c in measured if len(c.centres) == k), key=lambda c: float(f"{c.inertia:.9g}")) for k in ks]
-        return dict(zip(ks, _iterate(points, columns, best, SETTLED_SHARE, refill=True)))
+        seeds = [_seeds(own, k, np.random.default_rng([seed, start, k])) for k in ks for start, own in enumerate(cells)]
+        settled = passes.iterate(seeds, TOLERANCE * _mean_variance(cells[0]), MAX_ITERATIONS, refill=True)
+    return {k: min((c for c in settled if len(c.centres) == k), key=lambda c: float(f"{c.inertia:.9g}")) for k in ks}
 
 
 def refine_centres(
@@ -78,130 +87,142 @@ def refine_centres(
 ) -> Clustering:
     """Lloyd's algorithm from given centres until no row moves. An emptied centre stays in place."""
     with cached(rows.select(*columns)) as points:
-        ((first, _),) = _assign_all(points, columns, [centres])
-        return _iterate(points, columns, [first], 0.0, refill=False, max_iterations=max_iterations)[0]
-
-
-def _iterate(
-    points: DataFrame,
-    columns: Sequence[str],
-    clusterings: Sequence[Clustering],
-    settled_share: float,
-    refill: bool,
-    max_iterations: int = MAX_ITERATIONS,
-) -> list[Clustering]:
-    """Move the centres of all clusterings in shared passes, each until few enough rows change cluster."""
-    current = list(clusterings)
-    moving = list(range(len(current)))
-    for _ in range(max_iterations - 1):
-        if not moving:
-            break
-        proposed = [_refilled(points, columns, current[i]) if refill else current[i].means for i in moving]
-        outcomes = _assign_all(points, columns, proposed, [current[i].centres for i in moving])
-        for index, (clustering, moved) in zip(list(moving), outcomes):
-            same_clusters = np.array_equal(clustering.sizes > 0, current[index].sizes > 0)
-            if same_clusters and moved <= settled_share * clustering.sizes.sum():
-                moving.remove(index)
-            else:
+        return _Passes(points, columns).iterate([centres], 0.0, max_iterations, refill=False)[0]
+
+
+class _Passes:
+    """Passes over all of the cached points, each serving many sets of centres at once."""
+
+    def __init__(self, points: DataFrame, columns: Sequence[str]):
+        self._points, self._columns = points, list(columns)
+        self._has_few_tasks = points.rdd.getNumPartitions() <= _FEW_TASKS
+
+    def candidate_cells(self, starts: int, per_round: int) -> list[Clustering]:
+        """For each start, all rows grouped around some dozens of them, drawn by their distance to earlier draws."""
+        drawn = [np.empty((0, len(self._columns)))] * starts
+        for _ in range(_SEEDING_ROUNDS):
+            winners = self._draw(drawn, per_round)
+            drawn = [
+                np.unique(np.vstack([earlier, *(row.point for row in winners if row.start == start)]), axis=0)
+                for start, earlier in enumerate(drawn)
+            ]
+            if not winners:
+                break
+        return self.assign(drawn) if len(drawn[0]) else []
+
+    def iterate(self, seeds: Sequence[np.ndarray], tolerance: float, limit: int, refill: bool) -> list[Clustering]:
+        """Lloyd's algorithm from each set of seeds, until its centres shift by no more than the tolerance."""
+        current, moving = self.assign(seeds), range(len(seeds))
+        for _ in range(limit - 1):
+            proposals = {index: self._next_centres(current[index], tolerance, refill) for index in moving}
+            moving = [index for index in moving if proposals[index] is not None]
+            if not moving:
+                break
+            for index, clustering in zip(moving, self.assign([proposals[index] for index in moving])):
                 current[index] = clustering
-    return current
-
-
-def _refilled(points: DataFrame, columns: Sequence[str], clustering: Clustering) -> np.ndarray:
-    """The cluster means, with one empty cluster restarted on the row that is served worst."""
-    means, empty = clustering.means.copy(), clustering.sizes == 0
-    if empty.any():
-        gap = F.array_min(squared_distances(columns, means[~empty])).alias("_gap")
-        distance, *farthest = points.select(gap, *columns).orderBy(F.desc("_gap"), *columns).first()
-        if distance <= _SAME_POINT:
-            return clustering.centres
-        means[empty.argmax()] = farthest
-    return means
-
-
-def _assign_all(
-    points: DataFrame,
-    columns: Sequence[str],
-    models: Sequence[np.ndarray],
-    earlier: Sequence[np.ndarray] | None = None,
-) -> list[tuple[Clustering, int]]:
-    """One pass: each set of centres' clustering, and how many rows it takes from their ``earlier`` cluster."""
-    starts = np.cumsum([0, *map(len, models)])
-    width = len(columns) + 3
-
-    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros((starts[-1], width))
-        for batch in batches:
-            coordinates = np.array([column.to_numpy() for column in batch.columns])
-            for index, centres in enumerate(models):
-                labels, distances = _nearest(coordinates, centres)
-                moved = labels != (_nearest(coordinates, earlier[index])[0] if earlier else labels)
-                for place, weights in enumerate((None, moved, distances, *coordinates)):
-                    totals[starts[index] : starts[index + 1], place] += np.bincount(labels, weights, len(centres))
-        yield pa.record_batch({"slot": np.arange(totals.size), "total": totals.ravel()})
-
-    summed = points.select(*columns).mapInArrow(tally, "slot long, total double").groupBy("slot").sum("total")
-    totals = np.array([total for _, total in sorted(summed.collect())]).reshape(-1, width)
-    outcomes = []
-    for centres, part in zip(models, np.split(totals, starts[1:-1])):
-        sizes, moved, cost, sums = part[:, 0], part[:, 1], part[:, 2], part[:, 3:]
-        means = np.divide(sums, sizes[:, None], out=centres.copy(), where=sizes[:, None] > 0)
-        inertia = max(float(cost.sum() - sizes @ ((means - centres) ** 2).sum(axis=1)), 0.0)
-        outcomes.append((Clustering(centres, means, sizes.astype(np.int64), inertia), int(moved.sum())))
-    return outcomes
-
-
-def _settled_starts(
-    points: DataFrame, key: str, columns: Sequence[str], ks: Sequence[int], starts: int, seed: int
-) -> list[np.ndarray]:
-    """Centres for every k and start, each start settled in a task on its own weighted sample.
-
-    The samples are lightweight coresets (Bachem, Lucic and Krause, KDD 2018). They favour rows far
-    from the mean, so a small group of extreme customers can still win a cluster.
-    """
-    count, variance, *mean = points.agg(
-        F.count("*"), sum(F.var_pop(name) for name in columns), *(F.avg(name) for name in columns)
-    ).first()
-    if not count:
-        return []
-    remoteness = squared_distances(columns, np.array([mean]))[0] / variance if variance > _SAME_POINT else F.lit(1.0)
-    coresets = (
-        points.withColumn("chance", F.least((remoteness + 1) * (_CORESET_SIZE / 2 / count), F.lit(1.0)))
-        .withColumn("start", F.explode(F.sequence(F.lit(0), F.lit(starts - 1))))
-        .withColumn("draw", Draws(seed, key, "start").uniform("coreset"))
-        .where(F.col("draw") < F.col("chance"))
-        .drop(key)
-    )
-
-    def settle(coreset: pa.Table) -> pa.Table:
-        coreset, start = coreset.sort_by("draw"), coreset["start"][0].as_py()
-        coordinates = np.array([coreset[name].to_numpy() for name in columns])
-        weights = 1 / coreset["chance"].to_numpy()
-        found = [_settle(coordinates, weights, k, np.random.default_rng([seed, start, k])).tolist() for k in ks]
-        return pa.table({"start": [start] * len(ks), "centres": found})
-
-    settled = coresets.repartitionById(starts, "start").groupBy("start")
-    found = settled.applyInArrow(settle, "start long, centres array<array<double>>").collect()
-    return [np.array(centres) for _, centres in sorted(found)]
+        return current
+
+    def assign(self, models: Sequence[np.ndarray]) -> list[Clustering]:
+        """One pass: the clustering that each set of centres gives."""
+        bounds = np.cumsum([0, *map(len, models)])
+        shape = bounds[-1], len(self._columns) + 2
+
+        def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            totals = np.zeros(shape)
+            for block in _blocks(batches):
+                coordinates = np.array([column.to_numpy() for column in block.columns])
+                for centres, own in zip(models, np.split(totals, bounds[1:-1])):
+                    labels, distances = _nearest(coordinates, centres)
+                    for place, weights in enumerate((None, distances, *coordinates)):
+                        own[:, place] += np.bincount(labels, weights, len(centres))
+            yield pa.record_batch({"totals": pa.array([totals.ravel()])})
+
+        tallies = self._points.select(*self._columns).mapInArrow(tally, "totals array<double>")
+        if self._has_few_tasks:
+            totals = np.sum([row.totals for row in tallies.collect()], axis=0)
+        else:
+            summed = tallies.select(F.posexplode("totals")).groupBy("pos").sum("col")
+            totals = np.array([total for _, total in sorted(summed.collect())])
+        return [_described(*pair) for pair in zip(models, np.split(totals.reshape(shape), bounds[1:-1]))]
+
+    def _draw(self, drawn: Sequence[np.ndarray], count: int) -> list[Row]:
+        """For each start, ``count`` rows with odds by squared distance to its earlier ones: the winners of a race."""
+        columns = self._columns
+
+        def race(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for block in _blocks(batches):
+                coordinates = np.array([block[name].to_numpy() for name in columns])
+                for start, earlier in enumerate(drawn):
+                    odds = _distances(coordinates, earlier).min(axis=0) if len(earlier) else np.ones(len(block))
+                    runners = np.flatnonzero(odds > _SAME_POINT)
+                    times = -np.log(_uniform(block["_draw"].to_numpy()[runners], start, len(earlier))) / odds[runners]
+                    first = np.argsort(times)[:count]
+                    points = pa.array(coordinates.T[runners[first]].tolist(), pa.list_(pa.float64()))
+                    yield pa.record_batch({"start": np.full(len(first), start), "time": times[first], "point": points})
+
+        runners = self._points.mapInArrow(race, "start long, time double, point array<double>")
+        place = F.row_number().over(Window.partitionBy("start").orderBy("time"))
+        return runners.withColumn("place", place).where(F.col("place") <= count).collect()
+
+    def _next_centres(self, clustering: Clustering, tolerance: float, refill: bool) -> np.ndarray | None:
+        """The means, with one empty cluster restarted on the row that is served worst. None once settled."""
+        means, empty = clustering.means.copy(), clustering.sizes == 0
+        if refill and empty.any() and clustering.inertia > _SAME_POINT:
+            gap = F.array_min(squared_distances(self._columns, means[~empty]))
+            means[empty.argmax()] = self._points.orderBy(gap.desc(), *self._columns).select(*self._columns).first()
+            return means
+        return means if ((means - clustering.centres) ** 2).sum() > max(tolerance, _SAME_MEAN) else None
+
+
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return (batch.slice(first, _BLOCK_ROWS) for batch in batches for first in range(0, len(batch), _BLOCK_ROWS))
+
+
+def _uniform(draws: np.ndarray, *purpose: int) -> np.ndarray:
+    """From each row's random bits, a number between 0 and 1 that is independent for each purpose."""
+    bits = draws.view(np.uint64)
+    for multiplier in np.random.SeedSequence(purpose).generate_state(2, np.uint64) | np.uint64(1):
+        bits = (bits ^ (bits >> 32)) * multiplier
+    return ((bits >> 12) + 0.5) * 2.0**-52
+
+
+def _described(centres: np.ndarray, totals: np.ndarray) -> Clustering:
+    sizes, costs, sums = totals[:, 0], totals[:, 1], totals[:, 2:]
+    means = np.divide(sums, sizes[:, None], out=centres.copy(), where=sizes[:, None] > 0)
+    inertia = max(float(costs.sum() - sizes @ ((means - centres) ** 2).sum(axis=1)), 0.0)
+    return Clustering(centres, means, sizes.astype(np.int64), inertia)
+
+
+def _mean_variance(clustering: Clustering) -> float:
+    offsets = clustering.means - np.average(clustering.means, axis=0, weights=clustering.sizes)
+    return (clustering.inertia + clustering.sizes @ (offsets**2).sum(axis=1)) / clustering.sizes.sum() / offsets.shape[1]
 
 
 def _distances(coordinates: np.ndarray, centres: np.ndarray) -> np.ndarray:
     """Squared distances, centres by rows, added up in the same order as :func:`squared_distances`."""
-    return sum((values - position[:, None]) ** 2 for values, position in zip(coordinates, centres.T))
+    total = np.zeros((len(centres), coordinates.shape[1]))
+    for values, position in zip(coordinates, centres.T):
+        gaps = values - position[:, None]
+        total += np.multiply(gaps, gaps, out=gaps)
+    return total
 
 
 def _nearest(coordinates: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     distances = _distances(coordinates, centres)
-    return distances.argmin(axis=0), distances.min(axis=0)
+    least = distances.min(axis=0)
+    # This is the first position of the minimum, several times as fast as argmin across rows.
+    countdown = np.arange(len(centres), 0, -1, dtype=np.int32)[:, None]
+    return len(centres) - ((distances == least) * countdown).max(axis=0).astype(np.intp), least
 
 
-def _settle(coordinates: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
-    """One start on a weighted sample.
+def _seeds(cells: Clustering, k: int, random: np.random.Generator) -> np.ndarray:
+    """Reduce a start's candidate cells, each weighted by its rows, to k first centres.
 
-    Seeding by distance tends to spend centres on outliers. So the start also tries moving a centre
-    to an ordinary row (Fränti's random swap, 2018), and keeps the move if it lowers the inertia.
+    Seeding by distance tends to spend centres on outliers. So this also tries moving a centre to an
+    ordinary cell (Fränti's random swap, 2018), and keeps the move if it lowers the inertia.
     """
-    centres, cost = _converge(coordinates, weights, _seed(coordinates, weights, k, random))
+    coordinates, weights = cells.means.T, cells.sizes.astype(float)
+    centres, cost = _converge(coordinates, weights, _plus_plus(coordinates, weights, k, random))
     for _ in range(_SWAPS):
         swapped = centres.copy()
         swapped[random.integers(k)] = random.choice(coordinates.T, p=weights / weights.sum())
@@ -211,7 +232,7 @@ def _settle(coordinates: np.ndarray, weights: np.ndarray, k: int, random: np.ran
     return centres
 
 
-def _seed(coordinates: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
+def _plus_plus(coordinates: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
     """Greedy k-means++ (Arthur and Vassilvitskii, SODA 2007)."""
     chosen, gaps = [], np.full(len(weights), np.inf)
     for _ in range(k):
@@ -225,11 +246,11 @@ def _seed(coordinates: np.ndarray, weights: np.ndarray, k: int, random: np.rando
 
 
 def _converge(coordinates: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, float]:
-    """Weighted Lloyd iterations, until next to no row changes cluster. Returns centres and inertia."""
+    """Weighted Lloyd iterations, until no cell changes cluster. Returns centres and inertia."""
     labels, weighted = -1, coordinates * weights
     for _ in range(MAX_ITERATIONS):
         earlier, (labels, gaps) = labels, _nearest(coordinates, centres)
-        if (labels != earlier).mean() <= SETTLED_SHARE / 3 or not gaps.any():
+        if (labels == earlier).all() or not gaps.any():
             break
         mass = np.bincount(labels, weights, len(centres))[:, None]
         sums = np.column_stack([np.bincount(labels, values, len(centres)) for values in weighted])

@@ -73,7 +73,7 @@ def select_k(buyers: Buyers, ks: Sequence[int] = CANDIDATE_KS, seed: int = DEFAU
     labelled = buyers.rows
     for k, clustering in fitted.items():
         labelled = assign_nearest(labelled, RFM_SCALED, clustering.centres, f"k{k}")
-    scores = dict(silhouette(labelled, "customer_id", RFM_SCALED, [f"k{k}" for k in fitted], seed=seed).collect())
+    scores = dict(silhouette(labelled, "customer_id", RFM_SCALED, [f"k{k}" for k in fitted]).collect())
     candidates = [Candidate(k, clustering, round(scores[f"k{k}"], 9)) for k, clustering in fitted.items()]
     return sorted(candidates, key=lambda candidate: (-candidate.silhouette, candidate.k))
 

@@ -120,7 +120,10 @@ def place_buyers_in_segments(spark: SparkSession, data_dir: str, output_dir: str
 
 
 def segment_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How well each of three segments stands apart from the others, to spot one that is not real."""
+    """How well each of three segments stands apart from the others, to spot one that is not real.
+
+    Every buyer is scored, and each mean silhouette is within 0.02 of the exact one.
+    """
     scores = silhouette_by_group(_three_segments(spark, data_dir), "customer_id", RFM_SCALED, "segment")
     return scores.withColumnRenamed("group_size", "customer_count")
 
