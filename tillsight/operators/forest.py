@@ -40,19 +40,20 @@ def fit_isolation_forest(
 ) -> DataFrame:
     """Grow the forest and return its nodes. Null features count as 0.
 
-    One scan thins the rows to a pool of about ``trees * sample_size``, and every tree takes the
-    pool rows with its own smallest draws. Pass ``row_count`` if it is known, to save a pass.
+    Every row is offered to every tree independently, with a small chance, and a tree takes the offers
+    with its own smallest draws. A row's first tree is drawn from the geometric law, so that one scan
+    drops the rows that no tree wants. Pass ``row_count`` if it is known, to save a pass.
     """
-    row_count = max(rows.count() if row_count is None else row_count, 1)
-    pool_size = min(row_count, max(trees * sample_size, with_margin(sample_size)))
-    draws = Draws(seed, key)
-    pool = rows.where(draws.uniform("forest pool") < pool_size / row_count).select(
-        draws.bits("forest row").alias("row"), *(F.zeroifnull(name).cast("double").alias(name) for name in features)
-    )
+    chance = with_margin(sample_size) / max(rows.count() if row_count is None else row_count, 1)
+    draws, tree_draws = Draws(seed, key), Draws(seed, "row", "tree")
+    first_tree = F.floor(F.log(draws.uniform("first tree")) / math.log1p(-chance)) if chance < 1 else F.lit(0)
+    values = [F.zeroifnull(name).cast("double").alias(name) for name in features]
     offered = (
-        pool.withColumn("tree", F.explode(F.sequence(F.lit(0), F.lit(trees - 1))))
-        .withColumn("draw", Draws(seed, "row", "tree").uniform("tree sample"))
-        .where(F.col("draw") < with_margin(sample_size) / pool_size)
+        rows.where(first_tree < trees)
+        .select(draws.bits("forest row").alias("row"), first_tree.cast("int").alias("first_tree"), *values)
+        .withColumn("tree", F.explode(F.sequence("first_tree", F.lit(trees - 1))))
+        .where((F.col("tree") == F.col("first_tree")) | (tree_draws.uniform("later tree") < chance))
+        .select("tree", tree_draws.uniform("tree sample").alias("draw"), *features)
     )
 
     def grow(offers: pa.Table) -> pa.Table:
@@ -63,7 +64,7 @@ def fit_isolation_forest(
         return pa.table(list(zip(*nodes)), schema=_NODE_TYPES)
 
     tasks = min(trees, rows.sparkSession.sparkContext.defaultParallelism)
-    return offered.drop("row").repartitionById(tasks, "tree").groupBy("tree").applyInArrow(grow, NODE_SCHEMA)
+    return offered.repartitionById(tasks, "tree").groupBy("tree").applyInArrow(grow, NODE_SCHEMA)
 
 
 def _grow_tree(points: np.ndarray, features: Sequence[str], random: np.random.Generator) -> Iterator[tuple]:
