@@ -27,7 +27,7 @@ def rapid_repeat_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def double_charges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Completed payments that look like a second charge for one purchase, as candidates for a refund."""
+    """Completed payments that repeat an earlier one in all but the id, as candidates for a refund."""
     return rules.double_charges(Inputs(spark, data_dir).completed)
 
 
