@@ -1,6 +1,7 @@
-"""A supervised spike detector, for when enough payments have been labelled."""
+"""Logistic regression as a column expression, and a supervised spike detector made with it."""
 
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,18 +21,29 @@ def _inputs() -> list[Column]:
 
 
 def fit_spike_classifier(features: DataFrame) -> Column | None:
-    """Fit a logistic regression to ``anomaly_injected``; None unless both labels occur.
+    """The probability of a spike, learnt from ``anomaly_injected``; None unless both labels occur."""
+    return fit_logistic(features, _inputs(), "anomaly_injected", _REGULARIZATION)
 
-    The model is returned as an expression for the probability of a spike, to be used on any
-    rows that have the features.
+
+def fit_logistic(rows: DataFrame, inputs: list[Column], label: str, regularization: float) -> Column | None:
+    """Fit a logistic regression to a label of 0 or 1; None unless both occur.
+
+    The model is returned as an expression for the probability of 1, to be used on any rows that have the inputs.
     """
-    inputs = _inputs()
-    examples = stage(features.select(F.array(*inputs).alias("inputs"), F.col("anomaly_injected").alias("label")))
+    examples = stage(rows.select(F.array(*inputs).alias("inputs"), F.col(label).alias("label")))
     if examples.select("label").distinct().count() < 2:
         return None
-    learner = LogisticRegression(regParam=_REGULARIZATION, tol=1e-4)
+    learner = LogisticRegression(regParam=regularization, tol=1e-4)
     model = learner.fit(examples.withColumn("features", array_to_vector("inputs")))
     # The last digits of the weights depend on the order in which tasks finished.
     intercept, *weights = (float(f"{weight:.6g}") for weight in (model.intercept, *model.coefficients))
     log_odds = sum((value * weight for value, weight in zip(inputs, weights)), F.lit(intercept))
     return 1 / (1 + F.exp(-log_odds))
+
+
+def roc_area(rows: DataFrame, score: str, label: str) -> float | None:
+    """The exact area under the ROC curve of the labelled rows; None unless both labels occur."""
+    labelled = rows.select(score, label).dropna()
+    if labelled.select(label).distinct().count() < 2:
+        return None
+    return BinaryClassificationEvaluator(rawPredictionCol=score, labelCol=label, numBins=0).evaluate(labelled)

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from tillsight.operators import anomalies, anomaly_views, exports, forest, profiles
 from tillsight.operators.anomalies import SCORE, Detector, fit_detector
 from tillsight.operators.classifier import fit_spike_classifier
-from tillsight.operators.prepare import filter_status, purchases_to_payments
+from tillsight.operators.drift import population_stability
+from tillsight.operators.prepare import filter_status, price_transactions, purchases_to_payments
 from tillsight.operators.scaling import standardize
 from tillsight.operators.synthetic import inject_value_spikes
 from tillsight.plans.inputs import Inputs
@@ -88,6 +89,17 @@ def score_new_purchases(spark: SparkSession, data_dir: str, output_dir: str | No
     return flagged.select("transaction_id", "total_amount", SCORE, "cutoff", "is_anomaly")
 
 
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each month's completed purchases are from the model's training data, to tell when to refit it."""
+    inputs = Inputs(spark, data_dir)
+    baselines, purchases = stage(anomalies.customer_baselines(inputs.completed)), filter_status(inputs.purchases)
+    utc_month = F.trunc(F.date_from_unix_date(F.floor(F.unix_seconds("received_at") / 86_400).cast("int")), "month")
+    once = purchases.select("transaction_id", "customer_id", "product_id", "quantity", utc_month.alias("month_start"))
+    priced = stage(price_transactions(once.distinct(), inputs.products, probe=purchases))
+    training, new = (anomalies.anomaly_features(rows, baselines) for rows in (inputs.completed, priced))
+    return population_stability(training, new, anomalies.FEATURES, "month_start")
+
+
 def detection_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of the known spikes the forest catches."""
     return anomalies.detection_summary(_flagged(spark, data_dir, "anomaly_injected")).drop("precision_pct")

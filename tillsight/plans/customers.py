@@ -2,8 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillsight.operators import customers, profiles
+from tillsight.operators import customers, lapses, profiles
+from tillsight.operators.classifier import roc_area
 from tillsight.plans.inputs import Inputs
+from tillsight.sources.workspace import output_folder, publish_summary
 
 
 def rfm_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,3 +38,11 @@ def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many customers of each joining month keep buying in the months after."""
     inputs = Inputs(spark, data_dir)
     return customers.cohort_retention(inputs.completed, inputs.customers)
+
+
+def lapse_risk(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Each buyer's chance of buying nothing in the next 90 days, now and in a backtest whose quality is reported."""
+    rated = lapses.lapse_risk(Inputs(spark, data_dir).completed)
+    folder = output_folder(spark, data_dir, output_dir, "lapse-risk")
+    publish_summary(spark, folder, "lapse_backtest", {"roc_area": roc_area(rated, "lapse_probability", "lapsed")})
+    return rated
