@@ -7,7 +7,7 @@ from collections.abc import Sequence
 
 from tillsight.functions.draws import DEFAULT_SEED
 from tillsight.operators.synthetic import generate_customers, generate_products
-from tillsight.plans.catalog import jobs, publishes
+from tillsight.plans.catalog import jobs, publishes, stores_result
 from tillsight.plans.synthetic import publish_load_test_store
 from tillsight.session import get_session
 from tillsight.sources.csv_files import write_csv
@@ -22,14 +22,13 @@ def _list_jobs(options: argparse.Namespace) -> None:
 
 def _run_job(options: argparse.Namespace) -> None:
     spark, job = get_session(), jobs()[options.job]
-    if publishes(job):
-        job(spark, options.data, options.output).show(options.show, truncate=False)
-    elif options.output is None:
-        job(spark, options.data).show(options.show, truncate=False)
+    result = job(spark, options.data, options.output) if publishes(job) else job(spark, options.data)
+    if options.output is None or stores_result(job):
+        result.show(options.show, truncate=False)
     elif options.format == "csv":
-        write_csv(job(spark, options.data), f"{options.output}/{options.job}")
+        write_csv(result, f"{options.output}/{options.job}")
     else:
-        replace_table(job(spark, options.data), options.output, options.job)
+        replace_table(result, options.output, options.job)
 
 
 def _run_sql(options: argparse.Namespace) -> None:
@@ -62,7 +61,7 @@ def _parser() -> argparse.ArgumentParser:
     run = commands.add_parser("run", parents=[reading], help="run one job")
     run.add_argument("job", choices=jobs(), metavar="JOB", help="a name from `tillsight list`")
     run.add_argument("--output", help="folder for the job's outputs; earlier outputs of the job are replaced")
-    run.add_argument("--format", choices=("parquet", "csv"), default="parquet", help="for jobs that only return rows")
+    run.add_argument("--format", choices=("parquet", "csv"), default="parquet", help="of the stored result rows")
     run.set_defaults(action=_run_job)
 
     sql = commands.add_parser("sql", parents=[reading], help="run a statement on payments, customers and products")

@@ -37,6 +37,16 @@ _MODULES = (
     synthetic,
 )
 
+# These keep only a model or a summary in their output folder, and leave their result rows to the caller.
+_RESULT_LEFT_TO_CALLER = (
+    anomalies.score_new_purchases,
+    anomalies.holdout_detection,
+    anomalies.planted_spike_recall,
+    customers.lapse_risk,
+    segments.place_buyers_in_segments,
+    trends.approx_unique_customers,
+)
+
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
     """Every public function of the job modules that starts with ``(spark, data_dir)``."""
@@ -54,3 +64,8 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
 def publishes(job: Callable) -> bool:
     """Whether the job writes outputs of its own, and so takes ``output_dir``."""
     return "output_dir" in inspect.signature(job).parameters
+
+
+def stores_result(job: Callable) -> bool:
+    """Whether the job's own outputs already hold what it returns."""
+    return publishes(job) and job not in _RESULT_LEFT_TO_CALLER
