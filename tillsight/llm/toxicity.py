@@ -36,6 +36,9 @@ IDENTITY_GROUPS = (
 
 _STEM_LETTERS = 5
 
+# Unrelated texts rarely share a sentence of this many characters.
+_TELLING_SENTENCE = 60
+
 # A term must tell the classes apart this well: chi-squared at one degree of freedom and p = 0.001.
 _LEAST_CHI_SQUARED = 10.83
 
@@ -82,21 +85,22 @@ def fit_toxicity_model(
     counterfactual_weight: float = 1.0,
     identity_groups: Sequence[Sequence[str]] = IDENTITY_GROUPS,
     max_examples: int = 25_000,
-    max_terms: int = 2_048,
+    max_terms: int = 4_096,
     seed: int = DEFAULT_SEED,
 ) -> ToxicityModel:
     """Learn from the documents whose ``doc_id`` has a ``toxic`` of 0 or 1 in ``labels``.
 
     At most ``max_examples`` labelled ids are drawn, and the model has at most ``max_terms`` terms.
-    An id with several labels is toxic if any of them says so, and of several texts with one id the
-    largest in text order counts. Without examples of both classes, every text gets the same score,
-    which is below one half unless all examples are toxic.
+    An id with several labels is toxic if any of them says so. Repeated rows, copies and most near copies
+    count once, so that the words of one much-copied text do not pass for signs of its label. Without
+    examples of both classes, every text gets the same score, below one half unless all examples are toxic.
     """
     usable = labels.where(F.col("doc_id").isNotNull() & F.col("toxic").isin(0, 1))
     verdicts = usable.groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
     drawn = verdicts.orderBy(Draws(seed, "doc_id").bits("example"), "doc_id").limit(max_examples)
     texts = docs.select("doc_id", whole_text().alias("text")).join(F.broadcast(drawn), "doc_id")
-    examples = materialize(texts.groupBy("doc_id", "toxic").agg(F.max("text").alias("text")))
+    copies = texts.groupBy(_least_sentence("text").alias("kind"), "toxic")
+    examples = materialize(copies.agg(F.max("text").alias("text")))
     terms = _telling_terms(examples, max_terms)
     swap = IdentitySwapper(identity_groups)
 
@@ -109,8 +113,8 @@ def fit_toxicity_model(
     def features(texts: pa.Array) -> pa.Array:
         return map_slices(describe, texts)
 
-    described = examples.select("doc_id", "toxic", features("text").alias("all")).select("doc_id", "toxic", "all.*")
-    table = described.toArrow().sort_by("doc_id")
+    described = examples.select("kind", "toxic", features("text").alias("all")).select("kind", "toxic", "all.*")
+    table = described.toArrow().sort_by([("kind", "ascending"), ("toxic", "ascending")])
     pairs = table.filter(table["is_paired"])
     changes = _Sparse.of_arrow(pairs["swapped"], len(terms)).minus(_Sparse.of_arrow(pairs["own"], len(terms)))
     own, toxic = _Sparse.of_arrow(table["own"], len(terms)), table["toxic"].to_numpy()
@@ -182,6 +186,12 @@ class _Sparse:
         return sizes.transposed_times(sizes.times(np.ones(self.shape[1])))
 
 
+def _least_sentence(text: str) -> Column:
+    """A min-hash of a text's longer sentences, which near copies are likely to share and other texts are not."""
+    sentences = F.filter(F.split(text, r"[.!?\n]"), lambda sentence: F.length(sentence) >= _TELLING_SENTENCE)
+    return F.coalesce(F.array_min(F.transform(sentences, lambda sentence: F.xxhash64(sentence))), F.xxhash64(text))
+
+
 def _words_and_terms(texts: pa.Array) -> tuple[Words, list[pa.Array]]:
     """The texts' runs of letters and digits, and each distinct one's terms: itself, and its stem or null."""
     words = Words.of(pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\pL\pM\pN ]+", " ").cast(pa.string()))
