@@ -80,22 +80,34 @@ def decode(blocks: Blocks) -> np.ndarray:
 
 def _best_selectors(ids: np.ndarray) -> np.ndarray:
     """For a word that starts at each position, the selector that spends the fewest bits per id."""
+    widest = ids.max(initial=0)
+    limits = np.maximum(_MASKS, 1).tolist()
+    roomy = next(selector for selector, limit in enumerate(limits) if int(widest) < limit)
+    # Costs count half words per id, which is the size of an escape. Their lowest bits name the selector.
+    half_words = (np.lcm.reduce(SLOTS) // SLOTS * len(SLOTS)).tolist()
+    plain_cost = 2 * half_words[roomy] + roomy
+    best = np.full(len(ids), plain_cost, np.uint32)
     # Padding with the widest id keeps the end of the ids from looking cheap.
-    padded = np.concatenate((ids, np.full(SLOTS[0], ids.max(initial=0), ids.dtype)))
-    misfits_before = np.zeros(len(padded) + 1, np.uint8)
-    best = np.full(len(ids), np.iinfo(np.uint32).max, np.uint32)
-    common_multiple = int(np.lcm.reduce(SLOTS))
-    for selector, (slots, mask) in enumerate(zip(SLOTS.tolist(), _MASKS.tolist(), strict=True)):
-        # The running count wraps around, but its differences over at most 240 ids are right.
-        np.cumsum((padded >= max(mask, 1)).view(np.uint8), dtype=np.uint8, out=misfits_before[1:])
-        misfits = (misfits_before[slots : slots + len(ids)] - misfits_before[: len(ids)]).astype(np.uint32)
-        # An escape costs half a word, and a run of zeros has no room for one. The low bits name the selector.
-        half_word = common_multiple // slots * len(SLOTS)
-        per_misfit = half_word if mask else 4 * common_multiple * len(SLOTS)
-        np.minimum(best, misfits * per_misfit + (2 * half_word + selector), out=best)
+    padded = np.concatenate((ids, np.full(SLOTS[0], widest)))
+    for selector in range(roomy):
+        misfits = _window_counts(padded >= limits[selector], int(SLOTS[selector]))[: len(ids)]
+        # A run of zeros has no room for an escape.
+        per_misfit, fixed = half_words[selector] if BITS[selector] else plain_cost, 2 * half_words[selector] + selector
+        if int(misfits.min()) * per_misfit + fixed < plain_cost:
+            np.minimum(best, misfits * np.uint32(per_misfit) + fixed, out=best)
     return (best & (len(SLOTS) - 1)).astype(np.uint8)
 
 
+def _window_counts(flags: np.ndarray, width: int) -> np.ndarray:
+    """How many flags are set in each whole window of under 256 positions."""
+    if width == 1:
+        return flags.view(np.uint8)
+    if width % 2:
+        return _window_counts(flags[:-1], width - 1) + flags[width - 1 :].view(np.uint8)
+    halves = _window_counts(flags, width // 2)
+    return halves[: -width // 2] + halves[width // 2 :]
+
+
 def _word_starts(selectors: np.ndarray, id_offsets: np.ndarray) -> np.ndarray:
     """Walk through all blocks in step, one word at a time."""
     is_start = np.zeros(len(selectors), bool)

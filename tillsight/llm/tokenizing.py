@@ -1,15 +1,18 @@
 """Token ids from a ``tokenizers`` vocabulary file, encoding each distinct pre-token only once.
 
-A pre-token here is a word together with the white space before it. Common tokenizers never merge
-across such boundaries, so a text's ids are those of its pre-tokens, one after the other.
+A text is cut into pre-tokens before white space, and between a letter and sentence punctuation.
+Common tokenizers never merge across such places, so a text's ids are those of its pre-tokens.
 """
 
 import os
+import re
+import string
 from array import array
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
@@ -19,15 +22,35 @@ DEFAULT_VOCABULARY = "word_bpe_49k.json"
 
 TOKEN_ID = np.dtype("<u4")
 
-# These hold a worker's memory of pre-tokens to about 100 MB. Whatever is not in it is encoded again.
-_REMEMBERED_PRE_TOKENS = 650_000
+# These hold a worker's memory of pre-tokens to about 200 MB. Whatever is not in it is encoded again.
+_REMEMBERED_PRE_TOKENS = 1_200_000
 _LONGEST_REMEMBERED = 48
 
+_LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
+_PUNCTUATION = ".,!?;:#$%&*"
+_PLAIN_WORD = re.compile(f" [{_LETTERS}]+")
+
 # A tokenizer is given whole texts unless it encodes this one the same in pre-tokens as in one go.
-_PROBE = "It's 12 o'clock,  isn't it?\n\nNew York \t of the\r\nÉté e\u0301 ΟΔΟΣ\u00a0 x_1 = (a + b);\n 你好 \n"
+_PROBE = (
+    "It's 12 o'clock,  isn't it?\n\nNew York \t of the\r\nÉté e\u0301 ΟΔΟΣ\u00a0 x_1 = (a + b);\n 你好 "
+    f"camelCase {_LETTERS} {''.join(f'a{mark}b{mark}{mark} ' for mark in _PUNCTUATION)}\n"
+)
+
+# The kinds of byte that can start a pre-token, and the kind of each byte.
+_SPACE, _MARK = 1, 2
+_STARTS = np.zeros(256, np.uint8)
+_STARTS[list(string.whitespace.encode())], _STARTS[list(_PUNCTUATION.encode())] = _SPACE, _MARK
+
 
-# The last two UTF-8 bytes of each white space character beyond ASCII.
-_WIDE_SPACE_ENDS = [int.from_bytes(chr(code).encode()[-2:]) for code in range(0x80, 0x3001) if chr(code).isspace()]
+def _endings() -> np.ndarray:
+    """By the last two bytes of a character, the kinds of byte before which it ends a pre-token, as bits."""
+    endings = np.zeros((256, 256), np.uint8)
+    endings[:, 0x21:] = _SPACE
+    endings[:, list(string.ascii_letters.encode())] = _SPACE | _MARK
+    for character in map(chr, range(0x80, 0x3001)):
+        if character.isspace() or character in _LETTERS:
+            endings[*character.encode()[-2:]] = 0 if character.isspace() else _SPACE | _MARK
+    return endings
 
 
 class Encoder:
@@ -39,10 +62,17 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._model = self._tokenizer.model
+        self._endings = _endings()
+        self._spelling = {ord(letter): self._as_model_sees(letter) for letter in _LETTERS}
+        self._spelling[ord(" ")] = self._as_model_sees(" a").removesuffix(self._spelling[ord("a")])
         self._known: dict[str, bytes] = {}
+
+        added = self._tokenizer.get_added_tokens_decoder().values()
+        probe = _PROBE + "".join(f"a {token.content} b{token.content}c " for token in added)
         self._splits = True
-        in_one_go = self._tokenizer.encode(_PROBE, add_special_tokens=False).ids
-        self._splits = self.encode(pa.array([_PROBE]))[0].tolist() == in_one_go
+        if self.encode(pa.array([probe]))[0].tolist() != self._tokenizer.encode(probe, add_special_tokens=False).ids:
+            self._splits, self._known = False, {}
 
     def encode(self, texts: pa.Array, end_id: int | None = None) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by ``end_id`` if given, and the offsets of the texts among them."""
@@ -59,10 +89,9 @@ class Encoder:
         is_start = np.zeros(len(data) + 1, bool)
         is_start[offsets] = True
         if self._splits:
-            is_space = (data == 0x20) | ((data >= 0x09) & (data <= 0x0D))
-            cuts = np.flatnonzero(is_space[1:] & (data[:-1] > 0x20)) + 1
-            before = data[cuts - 2].astype(np.uint16) << 8 | data[cuts - 1]
-            is_start[cuts[~np.isin(before, _WIDE_SPACE_ENDS)]] = True
+            kinds = _STARTS.take(data)
+            cuts = np.flatnonzero(kinds[1:] > 0) + 1
+            is_start[cuts[self._endings[data[cuts - 2], data[cuts - 1]] & kinds[cuts] > 0]] = True
         starts = np.flatnonzero(is_start)
         pre_tokens = pa.LargeStringArray.from_buffers(len(starts) - 1, pa.py_buffer(starts), pa.py_buffer(data))
         return pre_tokens, np.searchsorted(starts, offsets)
@@ -71,20 +100,31 @@ class Encoder:
         """The ids of all pre-tokens, and the offsets of the pre-tokens among them."""
         coded = pre_tokens.dictionary_encode()
         distinct = coded.dictionary.to_numpy(zero_copy_only=False)
-        packed = list(map(self._known.get, distinct))
-        missing = [index for index, ids in enumerate(packed) if ids is None]
-        new = distinct[missing].tolist()
+        packed = pa.array(list(map(self._known.get, distinct)), pa.large_binary())
+        new = distinct[packed.is_null().to_numpy(zero_copy_only=False)]
         # Frequent words are met early, so the latest arrivals are the ones to make room.
-        while self._known and len(self._known) + len(new) > _REMEMBERED_PRE_TOKENS:
+        for _ in range(min(len(self._known), len(self._known) + len(new) - _REMEMBERED_PRE_TOKENS)):
             self._known.popitem()
-        encodings = self._tokenizer.encode_batch_fast(new, add_special_tokens=False)
-        for index, pre_token, encoding in zip(missing, new, encodings, strict=True):
-            packed[index] = array("I", encoding.ids).tobytes()
-            if len(pre_token) <= _LONGEST_REMEMBERED:
-                self._known[pre_token] = packed[index]
-        ids, offsets = from_binaries(pa.array(packed, pa.large_binary()).take(coded.indices), np.uint32)
+        packed = pc.replace_with_mask(packed, packed.is_null(), pa.array(map(self._learn, new), pa.large_binary()))
+        ids, offsets = from_binaries(packed.take(coded.indices), np.uint32)
         return ids.astype(TOKEN_ID, copy=False), offsets
 
+    def _learn(self, pre_token: str) -> bytes:
+        # A word of plain letters reaches the model letter for letter. Going there directly is four times as fast.
+        if self._splits and _PLAIN_WORD.fullmatch(pre_token):
+            ids = [token.id for token in self._model.tokenize(pre_token.translate(self._spelling))]
+        else:
+            ids = self._tokenizer.encode_batch_fast([pre_token], add_special_tokens=False)[0].ids
+        packed = array("I", ids).tobytes()
+        if len(pre_token) <= _LONGEST_REMEMBERED:
+            self._known[pre_token] = packed
+        return packed
+
+    def _as_model_sees(self, text: str) -> str:
+        normalizer, pre_tokenizer = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        text = text if normalizer is None else normalizer.normalize_str(text)
+        return text if pre_tokenizer is None else "".join(part for part, _ in pre_tokenizer.pre_tokenize_str(text))
+
 
 class SharedTokenizer:
     """A vocabulary file sent to the executors, so only the submitting machine needs to have it.

@@ -9,14 +9,14 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-# Working arrays take some tens of bytes per byte of text, so tasks handle this much text at a time.
-_SLICE_BYTES = 2**20
+# Working arrays take about twenty bytes per byte of text, so tasks handle this much text at a time.
+_SLICE_BYTES = 2**22
 
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
 def text_slices(texts: pa.Array) -> Iterator[slice]:
-    """Consecutive row ranges with about a megabyte of text each. A text is never split."""
+    """Consecutive row ranges with a few megabytes of text each. A text is never split."""
     ends = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64)
     cuts = np.flatnonzero(np.diff(ends // _SLICE_BYTES)) + 1
     return (slice(first, last) for first, last in pairwise([0, *cuts.tolist(), len(texts)]))
