@@ -150,13 +150,17 @@ def _edited(encoder: Encoder, text: str, stored: bytes | None, edits: Sequence[d
     if tree is None or tree.characters != len(text):
         (tree,), reencoded = _trees(encoder, pa.array([text])), len(text)
     chosen = _applicable(edits or [], len(text))
-    # Going from right to left leaves the positions of the remaining edits as they are.
+    # Going from right to left leaves the positions of the remaining edits as they are. The text so far
+    # is the original up to the cursor, then the latest edit with its context, then the finished parts.
+    cursor, latest, finished = len(text), "", []
     for start, end, replacement in reversed(chosen):
         # One untouched character on each side keeps the region's own boundaries valid.
         first, left, _ = tree.leaf_at(start - 1)
         last, _, right = tree.leaf_at(end)
-        region = text[left:start] + replacement + text[end:right]
+        following = text[end:cursor] + latest
+        finished.append(following[right - end :])
+        cursor, latest = start, replacement + following[: right - end]
+        region = text[left:start] + latest
         tree.replace(first, last, _pre_token_sizes(encoder, pa.array([region]))[0])
-        text = text[:start] + replacement + text[end:]
         reencoded += len(region)
-    return tree.to_bytes(), tree.tokens, text, len(chosen), reencoded
+    return tree.to_bytes(), tree.tokens, "".join([text[:cursor], latest, *reversed(finished)]), len(chosen), reencoded
