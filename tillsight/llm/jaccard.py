@@ -15,6 +15,7 @@ import math
 from fractions import Fraction
 from functools import reduce
 from itertools import count
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,8 +26,9 @@ from tillsight.llm.shingles import LEVELS_PER_DOUBLING, ordered_sets
 from tillsight.operators.joins import lookup
 from tillsight.session import small_table
 
-# Posting lists are cut into slices of about this many texts, which go to different tasks.
+# Posting lists are cut into slices of about this many texts, or into enough to keep every task busy.
 _SLICE_POSTINGS = 256
+_SLICES_PER_PARTITION = 8
 
 # With no more pairs than this per posting, trying them all is cheaper than another round of leaders.
 _FEW_PAIRS = 4
@@ -55,21 +57,60 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: flo
     return rows.dropDuplicates(["key"]).join(kept, "key", "left_semi").select("row.*")
 
 
+class SimilarityJoin(NamedTuple):
+    """``links`` pairs distinct texts by their ``text_id``, and ``members`` gives each document's text."""
+
+    links: DataFrame
+    members: DataFrame
+
+
+def similarity_join(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> SimilarityJoin:
+    """Every link that :func:`near_duplicate_groups` defines, for when the pairs matter and not just the groups.
+
+    ``links`` has ``text_id``, ``other_text_id`` and ``similarity`` once for each linked pair of different
+    texts, so it is as large as the square of a group of near copies. ``members`` has one row per input row:
+    ``doc_id``, ``text_id``, ``n_shingles`` and ``n_links``, the other rows that it links with directly.
+    """
+    rows, sets, ratio = _shingled(docs, shingle_words, threshold)
+    linkable = sets.where("matches IS NOT NULL")
+    lists = materialize(_open_lists(_postings(linkable, ratio).withColumn("class", F.col("node")), attempt=0))
+    candidates = materialize(_all_pairs_apart(lists.where(_is_outsider()), lists))
+    links = materialize(_verified(candidates, linkable, ratio))
+
+    members = materialize(lookup(rows, sets.select("fingerprint", "node", "size"), "fingerprint", row_id="doc_id"))
+    copies = materialize(members.where("size > 0").groupBy("node").count())
+    both_ways = links.select("node", "other").union(links.select("other", "node"))
+    reached = lookup(both_ways, copies, "node", row_id="other").select("other", "count")
+    counts = copies.union(reached).groupBy("node").agg((F.sum("count") - 1).alias("n_links"))
+    counted = lookup(members, counts, "node", row_id="doc_id").select("doc_id", "node", "size", F.zeroifnull("n_links"))
+    return SimilarityJoin(
+        links.toDF("text_id", "other_text_id", "similarity"), counted.toDF("doc_id", "text_id", "n_shingles", "n_links")
+    )
+
+
 def _fingerprint() -> Column:
     return F.unhex(F.substring(F.sha2(whole_text(), 256), 1, 32)).alias("fingerprint")
 
 
-def _grouped(docs: DataFrame, shingle_words: int, threshold: float) -> DataFrame:
+def _shingled(docs: DataFrame, shingle_words: int, threshold: float) -> tuple[DataFrame, DataFrame, Fraction]:
+    """Each row's fingerprint, the ordered set of each distinct text as a ``node``, and the threshold as a fraction."""
     if shingle_words < 1 or not 0 < threshold <= 1:
         raise ValueError("shingles need at least one word, and the threshold must be above 0 and at most 1")
     ratio = Fraction(threshold).limit_denominator(10**6)
     rows = materialize(docs.select("doc_id", _fingerprint(), F.octet_length(whole_text()).alias("bytes")))
     text_bytes = rows.agg(F.sum("bytes")).first()[0] or 0
     sets = ordered_sets(docs.select(_fingerprint(), whole_text().alias("text")), text_bytes, shingle_words, ratio)
-    sets = materialize(sets.withColumn("node", F.monotonically_increasing_id()))
+    return rows.drop("bytes"), materialize(sets.withColumn("node", F.monotonically_increasing_id())), ratio
+
 
+def _is_outsider() -> Column:
+    return F.col("class") != F.col("leader.class")
+
+
+def _grouped(docs: DataFrame, shingle_words: int, threshold: float) -> DataFrame:
+    rows, sets, ratio = _shingled(docs, shingle_words, threshold)
     texts = with_class(sets.select("fingerprint", "node", "size"), _roots(sets.where("matches IS NOT NULL"), ratio))
-    members = materialize(lookup(rows.drop("bytes"), texts.drop("node"), "fingerprint", row_id="doc_id"))
+    members = materialize(lookup(rows, texts.drop("node"), "fingerprint", row_id="doc_id"))
     rank = F.struct(F.col("doc_id").isNull().alias("is_null"), "doc_id", "fingerprint")
     groups = members.where("size > 0").groupBy("class").agg(F.min(rank).alias("first"), F.count("*").alias("rows"))
     first = F.coalesce("first", rank)
@@ -89,14 +130,13 @@ def _roots(sets: DataFrame, threshold: Fraction) -> DataFrame:
     postings, earlier_pairs = _postings(sets, threshold), math.inf
     for attempt in count():
         lists = materialize(_open_lists(with_class(postings, roots), attempt))
-        is_outsider = F.col("class") != F.col("leader.class")
-        entries, pairs = lists.agg(F.count("*"), F.sum(F.when(is_outsider, F.col("length").cast("double")))).first()
+        entries, pairs = lists.agg(F.count("*"), F.sum(F.when(_is_outsider(), F.col("length").cast("double")))).first()
         if not pairs:
             break
         is_last = pairs <= _FEW_PAIRS * entries or pairs > earlier_pairs / 2
-        outsiders = lists.where(is_outsider)
+        outsiders = lists.where(_is_outsider())
         candidates = materialize(_all_pairs_apart(outsiders, lists) if is_last else _leader_pairs(outsiders, attempt))
-        roots = connected_components(_verified(candidates, sets, threshold).union(roots))
+        roots = connected_components(_verified(candidates, sets, threshold).drop("similarity").union(roots))
         if is_last:
             break
         postings, earlier_pairs = lists.select(*postings.columns), pairs
@@ -109,9 +149,12 @@ def _postings(sets: DataFrame, threshold: Fraction) -> DataFrame:
     If this is the first shingle that a set has in common with another, their overlap is at most what
     is left of the set from here. ``reach`` is the largest other set for which that could be enough.
     """
-    entries = sets.select("node", "size", "n_shared", F.posexplode(F.arrays_zip("prefix", "levels")).alias("at", "entry"))
+    numbered = F.posexplode(F.arrays_zip("prefix", "levels")).alias("at", "entry")
+    entries = sets.select("node", "size", "n_shared", numbered)
     both_sizes = F.expr(f"(n_shared - at) * {threshold.denominator + threshold.numerator} DIV {threshold.numerator}")
-    slices = F.ceil(F.pow(2.0, F.col("entry.levels") / LEVELS_PER_DOUBLING) / _SLICE_POSTINGS)
+    most_slices = _SLICES_PER_PARTITION * int(sets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    texts = F.pow(2.0, F.col("entry.levels") / LEVELS_PER_DOUBLING)
+    slices = F.least(F.ceil(texts / _SLICE_POSTINGS), F.lit(most_slices))
     return entries.where("entry.levels IS NOT NULL").select(
         F.col("entry.prefix").alias("shingle"),
         slices.alias("slices"),
@@ -170,7 +213,8 @@ def _all_pairs_apart(outsiders: DataFrame, lists: DataFrame) -> DataFrame:
     partner = F.col("partner")
     counted_here = (partner["class"] == F.col("leader.class")) | (partner["class"] < F.col("class"))
     pairs = _to_every_slice(outsiders).join(partners, ["shingle", "slice"]).where(counted_here & _within_reach(partner))
-    return pairs.select(partner["node"].alias("node"), F.col("node").alias("other")).distinct()
+    ends = "node", "partner.node"
+    return pairs.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("other")).distinct()
 
 
 def _verified(candidates: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
@@ -196,4 +240,5 @@ def _verified(candidates: DataFrame, sets: DataFrame, threshold: Fraction) -> Da
     matching = with_sets(candidates, "size", "n_shared", "matches", "prefix").where(common(pair_prefix) >= matches)
     whole = with_sets(matching.select("node", "other"), "size", "prefix", "suffix")
     overlap = common(lambda one: F.concat(one["prefix"], one["suffix"]))
-    return whole.where(overlap >= least_overlap).select("node", "other")
+    similarity = overlap / (F.col("node_set.size") + F.col("other_set.size") - overlap)
+    return whole.where(overlap >= least_overlap).select("node", "other", similarity.alias("similarity"))
