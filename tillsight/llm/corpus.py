@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillsight.operators.joins import lookup
 from tillsight.operators.sizing import spread
 from tillsight.session import using_settings
 from tillsight.sources.tables import load_table
@@ -44,3 +45,15 @@ def materialize(rows: DataFrame) -> DataFrame:
 def with_fields(rows: DataFrame, record: Column, names: list[str]) -> DataFrame:
     """Add the named fields of a struct as columns."""
     return rows.withColumns({name: record[name] for name in names})
+
+
+def with_looked_up(rows: DataFrame, key: Column, table: DataFrame, row_id: str, how: str = "left") -> DataFrame:
+    """Add the other columns of the row of ``table`` whose first column equals ``key``, salting hot keys by ``row_id``.
+
+    The rows' own columns travel under numbers, so that any names will do and unused ones are still pruned.
+    """
+    key_name, *added = table.columns
+    numbered = {f"_{number}": name for number, name in enumerate(rows.columns)}
+    keyed = rows.select("*", key, row_id).toDF(*numbered, key_name, "_row_id")
+    own = (F.col(number).alias(name) for number, name in numbered.items() if name.lower() not in added)
+    return lookup(keyed, table, key_name, how, "_row_id").select(*own, *added)

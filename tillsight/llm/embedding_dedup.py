@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tillsight.functions.draws import DEFAULT_SEED
 from tillsight.llm.components import connected_components, smallest_reachable, with_class
-from tillsight.llm.corpus import materialize, with_fields
+from tillsight.llm.corpus import materialize, with_fields, with_looked_up
 from tillsight.llm.spherical_kmeans import fit_centres, nearest_cells, unit_rows
 from tillsight.llm.words import as_lists
 from tillsight.operators.joins import lookup
@@ -51,8 +51,8 @@ def near_duplicate_vectors(
     """
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
-    rows = vectors.select(F.struct("*").alias("row"), "vec_id", _if_usable(F.col("embedding")).alias("vector"))
-    distinct = rows.dropna(subset="vector").groupBy("vector")
+    vector = _if_usable(F.col("embedding"))
+    distinct = vectors.select("vec_id", vector.alias("vector")).dropna(subset="vector").groupBy("vector")
     points = distinct.agg(F.count("*").alias("copies"), F.min("vec_id").alias("first_id"))
     points = materialize(points.withColumn("node", F.monotonically_increasing_id()))
     placed = materialize(_placed(points, threshold, probes, fit_rows_per_cell, iterations, seed))
@@ -61,15 +61,12 @@ def near_duplicate_vectors(
     counted = points.join(links.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
     classed = materialize(with_class(counted, connected_components(links)))
     names = classed.groupBy("class").agg(F.min("first_id").alias("component_id"))
-    found = lookup(rows, lookup(classed, names, "class", row_id="node"), "vector", row_id="vec_id")
+    n_links = (F.zeroifnull("links") + F.col("copies") - 1).alias("n_links")
+    named = lookup(classed, names, "class", row_id="node").select("vector", n_links, "component_id")
     component_id = F.coalesce("component_id", "vec_id")
-    result = (
-        F.col("row")
-        .withField("n_links", F.coalesce("links", F.lit(0)) + F.coalesce("copies", F.lit(1)) - 1)
-        .withField("component_id", component_id)
-        .withField("kept", component_id.eqNullSafe(F.col("vec_id")))
-    )
-    return found.select(result.alias("row")).select("row.*")
+    kept = component_id.eqNullSafe(F.col("vec_id"))
+    found = with_looked_up(vectors, vector, named, "vec_id")
+    return found.withColumns({"n_links": F.zeroifnull("n_links"), "component_id": component_id, "kept": kept})
 
 
 def _if_usable(vector: Column) -> Column:
@@ -116,7 +113,8 @@ def _block_links(placed: DataFrame, threshold: float, block_rows: int) -> DataFr
     members = placed.select("node", "copies", "vector", "cells", "clique", F.explode("cells").alias("cell"))
     members = members.withColumn("space", F.shiftleft(F.col("cell").cast("long"), 32) + F.size("vector"))
     sizes = members.groupBy("space", "clique").agg(F.ceil(F.count("*") / block_rows).alias("blocks"))
-    layouts = sizes.groupBy("space").agg(F.map_from_entries(F.collect_list(F.struct("clique", "blocks"))).alias("layout"))
+    layout = F.map_from_entries(F.collect_list(F.struct("clique", "blocks")))
+    layouts = sizes.groupBy("space").agg(layout.alias("layout"))
 
     paired = (
         lookup(members, materialize(layouts), "space", "inner", row_id="node")
@@ -126,10 +124,9 @@ def _block_links(placed: DataFrame, threshold: float, block_rows: int) -> DataFr
         .withColumn("other_block", F.explode(F.sequence(F.lit(0), F.col("other_blocks") - 1)))
     )
     own, other = F.array("clique", "block"), F.array("other_clique", "other_block")
-    tiles = paired.select(
-        *("space", F.least(own, other).alias("left"), F.greatest(own, other).alias("right")),
-        *("cell", "node", "copies", "vector", "cells", (own <= other).alias("is_left"), (own >= other).alias("is_right")),
-    )
+    sides = {"left": F.least(own, other), "right": F.greatest(own, other)}
+    tiles = paired.withColumns({**sides, "is_left": own <= other, "is_right": own >= other})
+    tiles = tiles.select("space", "left", "right", "is_left", "is_right", "cell", "node", "copies", "vector", "cells")
 
     def compare(tile: pa.Table) -> pa.Table:
         return _compared(pa.concat_batches(tile.to_batches()), threshold)

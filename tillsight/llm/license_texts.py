@@ -5,7 +5,7 @@ from dataclasses import dataclass
 
 @dataclass(frozen=True)
 class Template:
-    """One wording of a license. ``form`` says which: its full ``text``, a file ``header``, a ``notice`` or a ``tag``."""
+    """One wording of a license. Its ``form`` is the full ``text``, a file ``header``, a ``notice`` or a ``tag``."""
 
     license: str
     form: str

@@ -151,7 +151,8 @@ class LicenseScanner:
         if not close:
             return []
         best = max(close, key=lambda match: (match.agreeing * match.similarity, match.confirmed))
-        return [*self._matches_in_block(words, first, best.first), best, *self._matches_in_block(words, best.last, last)]
+        before, after = (self._matches_in_block(words, *part) for part in ((first, best.first), (best.last, last)))
+        return [*before, best, *after]
 
     def _compared(self, words: list[str], first: int, last: int, template: Template, saved_bytes: int) -> _Match:
         expected = self._wordings[template]

@@ -132,7 +132,8 @@ def _measures(texts: pa.Array) -> pa.Array:
 
     owners = np.repeat(np.arange(len(texts)), np.diff(first_lines))
     is_repeat = by_line.counts() > 0
-    is_repeat[np.unique(owners * len(lines) + lines.dictionary_encode().indices.to_numpy(), return_index=True)[1]] = False
+    _, first_uses = np.unique(owners * len(lines) + lines.dictionary_encode().indices.to_numpy(), return_index=True)
+    is_repeat[first_uses] = False
     normalised = [_NUMBER.sub("0", " ".join(line.casefold().split())) for line in lines.to_numpy(zero_copy_only=False)]
     measures = {
         "n_words": words.counts(),

@@ -79,7 +79,8 @@ def _is_held_out() -> Column:
 
 def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel:
     """A model learnt from the labelled documents, but for a fifth of them that is held out to measure it."""
-    return toxicity.fit_toxicity_model(load_documents(spark, data_dir), load_labels(spark, data_dir).where(~_is_held_out()))
+    labels = load_labels(spark, data_dir).where(~_is_held_out())
+    return toxicity.fit_toxicity_model(load_documents(spark, data_dir), labels)
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,3 +120,17 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's repetition measures, its boilerplate lines, and whether enough of it is left to keep."""
     verdicts = line_frequency.judge_documents(load_documents(spark, data_dir))
     return verdicts.withColumn("n_removed_lines", F.size("removed_lines").cast("long")).drop("removed_lines")
+
+
+JOBS = (
+    document_licenses,
+    embedding_duplicates,
+    personal_data_spans,
+    language_mixture,
+    jaccard_components,
+    toxicity_scores,
+    token_store_contents,
+    packed_pieces,
+    token_counts_after_masking,
+    quality_verdicts,
+)

@@ -61,7 +61,7 @@ class ToxicityModel:
     bias: float
 
     def score(self, docs: DataFrame) -> DataFrame:
-        """Add ``score``, from 0 to 1, which depends on ``text`` alone. A text without known terms gets the base rate."""
+        """Add ``score``, from 0 to 1, which depends on ``text`` alone. A text without known terms gets a low one."""
         return docs.withColumn("score", self._score())
 
     def drop_toxic(self, docs: DataFrame, threshold: float = 0.5) -> DataFrame:
@@ -107,7 +107,8 @@ def fit_toxicity_model(
     def describe(texts: pa.Array) -> pa.Array:
         swapped = pa.array(map(swap, texts.to_numpy(zero_copy_only=False)), pa.string())
         features, counterfactual = (_Sparse.of_texts(one, terms).to_arrow() for one in (texts, swapped.fill_null("")))
-        return pa.StructArray.from_arrays([features, counterfactual, swapped.is_valid()], ["own", "swapped", "is_paired"])
+        columns = {"own": features, "swapped": counterfactual, "is_paired": swapped.is_valid()}
+        return pa.record_batch(columns).to_struct_array()
 
     @F.arrow_udf(f"own struct<{_FEATURES}>, swapped struct<{_FEATURES}>, is_paired boolean")
     def features(texts: pa.Array) -> pa.Array:
