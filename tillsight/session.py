@@ -3,6 +3,8 @@
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from threading import Lock
+from weakref import WeakKeyDictionary
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -19,6 +21,10 @@ _SQL_DEFAULTS = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
 }
 
+# For each session and changed setting: its value from before, then those of the open blocks.
+_SETTING_LAYERS: WeakKeyDictionary[SparkSession, dict[str, dict]] = WeakKeyDictionary()
+_CHANGING_SETTINGS = Lock()
+
 
 def get_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Under ``spark-submit``, leave ``master`` to the launcher."""
@@ -31,18 +37,29 @@ def get_session(master: str | None = None, settings: Mapping[str, str] | None =
 
 @contextmanager
 def using_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply SQL settings for the length of a block, then put the earlier values back."""
-    earlier = {name: spark.conf.get(name, None) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
+    """Apply SQL settings for the length of a block, then put the earlier values back.
+
+    Blocks in different threads may end in any order. The latest one that is still open decides.
+    """
+    block = object()
+    with _CHANGING_SETTINGS:
+        layers = _SETTING_LAYERS.setdefault(spark, {})
+        for name, value in settings.items():
+            layers.setdefault(name, {None: spark.conf.get(name, None)})[block] = value
+            spark.conf.set(name, value)
     try:
         yield
     finally:
-        for name, value in earlier.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
+        with _CHANGING_SETTINGS:
+            for name in settings:
+                del layers[name][block]
+                *covered, value = layers[name].values()
+                if not covered:
+                    del layers[name]
+                if value is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, value)
 
 
 @contextmanager
