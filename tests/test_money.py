@@ -24,6 +24,13 @@ def test_sums_beyond_64_bit_millionths_do_not_overflow(spark):
     assert (total, mean) == (Decimal("200000000025000"), 2_000_000_000.25)
 
 
+def test_an_amount_beyond_64_bit_units_is_summed_exactly_beside_small_ones(spark):
+    rows = small_table(spark, [(1e19,), (0.25,), (-(2.0**41) - 0.5,)], "total_amount double")
+    exact, rough, mean = rows.agg(money.exact_sum(), money.amount_sum(), money.amount_mean()).first()
+    assert exact == 10**19 - 2**41 - Decimal("0.25") and (rough, mean) == (float(exact), pytest.approx(rough / 3))
+    assert rows.agg(money.rounded_ratio(money.exact_sum(), F.count("*"))).first()[0] == pytest.approx(mean)
+
+
 def test_amounts_that_cancel_sum_to_exactly_zero(spark):
     rows = small_table(spark, [(0.1,), (0.2,), (-0.3,)], "total_amount double")
     assert rows.agg(money.amount_sum(), money.amount_mean()).first() == (0.0, 0.0)

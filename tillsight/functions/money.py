@@ -10,30 +10,39 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 AMOUNT = "total_amount"
-EXACT = "decimal(26,6)"
+EXACT = "decimal(32,6)"
 
+# Whole units are summed in blocks of this size and a rest. A power of two divides a double exactly.
+_BLOCK = 2**40
 
-def _integer_sums(amount: Column | str) -> tuple[Column, Column]:
-    """The sums of the amounts' whole units and of their millionths.
+# From here on a double holds no cents, so there is nothing to round.
+_NO_CENTS = 1e15
 
-    Two 64-bit sums keep the per-row work on primitives, and do not overflow before some nine
-    trillion rows. A single sum of millionths would overflow at nine trillion units.
+
+def _integer_sums(amount: Column | str) -> tuple[Column, Column, Column]:
+    """The sums of the amounts' whole blocks, of their remaining whole units, and of their millionths.
+
+    Three 64-bit sums keep the per-row work on primitives, and hold some nine trillion ordinary
+    amounts as well as an absurd one from a damaged file. Totals must stay below 10^26.
     """
     amount = F.col(amount) if isinstance(amount, str) else amount
-    units = amount.cast("long")
-    return F.sum(units), F.sum(F.rint((amount - units) * 1e6).cast("long"))
+    blocks = (amount / _BLOCK).cast("long")
+    rest = amount - blocks * float(_BLOCK)
+    units = rest.cast("long")
+    return F.sum(blocks), F.sum(units), F.sum(F.rint((rest - units) * 1e6).cast("long"))
 
 
 def exact_sum(amount: Column | str = AMOUNT) -> Column:
     """Aggregate: the sum as a decimal, to be rounded or added up further; null without any amount."""
-    units, millionths = _integer_sums(amount)
-    return (units + millionths * F.lit(Decimal("0.000001"))).cast(EXACT)
+    blocks, units, millionths = _integer_sums(amount)
+    whole = (blocks * F.lit(Decimal(_BLOCK)) + units).cast(EXACT)
+    return (whole + millionths * F.lit(Decimal("0.000001"))).cast(EXACT)
 
 
 def amount_sum(amount: Column | str = AMOUNT) -> Column:
     """Aggregate: the unrounded sum as a double, or null without any amount."""
-    units, millionths = _integer_sums(amount)
-    return (units * 1e6 + millionths) / 1e6
+    blocks, units, millionths = _integer_sums(amount)
+    return blocks * float(_BLOCK) + (units * 1e6 + millionths) / 1e6
 
 
 def amount_total(amount: Column | str = AMOUNT) -> Column:
@@ -60,7 +69,9 @@ def rounded_ratio(numerator: Column, denominator: Column) -> Column:
     top, bottom = numerator.cast("decimal(32,6)"), denominator.cast("decimal(32,6)")
     half_hundredths = F.call_function("div", top * 200, F.when(bottom != 0, bottom))
     away_from_zero = half_hundredths + F.signum(half_hundredths).cast("long")
-    return F.call_function("div", away_from_zero, F.lit(2)) / 100
+    quotient = F.try_divide(top.cast("double"), bottom.cast("double"))
+    hundredths = F.call_function("div", away_from_zero, F.lit(2))
+    return F.when(F.abs(quotient) < _NO_CENTS, hundredths / 100).otherwise(quotient)
 
 
 def rounded_percent(part: Column, whole: Column) -> Column:
