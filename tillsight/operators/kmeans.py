@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from tillsight.functions.draws import DEFAULT_SEED, Draws
+from tillsight.operators.sizing import spread
 from tillsight.session import cached
 
 MAX_ITERATIONS = 300
@@ -72,7 +73,7 @@ def fit_kmeans(
 
     A cluster is empty only if there are fewer than k distinct points.
     """
-    with cached(rows.select(Draws(seed, key).bits("seeding").alias("_draw"), *columns)) as points:
+    with cached(spread(rows, key).select(Draws(seed, key).bits("seeding").alias("_draw"), *columns)) as points:
         passes = _Passes(points, columns)
         cells = passes.candidate_cells(starts, max(_CANDIDATES, 2 * max(ks)))
         if not cells:
@@ -195,7 +196,8 @@ def _described(centres: np.ndarray, totals: np.ndarray) -> Clustering:
 
 def _mean_variance(clustering: Clustering) -> float:
     offsets = clustering.means - np.average(clustering.means, axis=0, weights=clustering.sizes)
-    return (clustering.inertia + clustering.sizes @ (offsets**2).sum(axis=1)) / clustering.sizes.sum() / offsets.shape[1]
+    squares = clustering.inertia + clustering.sizes @ (offsets**2).sum(axis=1)
+    return squares / clustering.sizes.sum() / offsets.shape[1]
 
 
 def _distances(coordinates: np.ndarray, centres: np.ndarray) -> np.ndarray:

@@ -13,7 +13,10 @@ observed AS (
     ) ON COLUMNS(* EXCLUDE month_start) INTO NAME feature VALUE value
 ),
 ranked AS (
-    SELECT feature, value, row_number() OVER (PARTITION BY feature ORDER BY value) AS place, count(*) OVER (PARTITION BY feature) AS n
+    SELECT
+        feature, value,
+        row_number() OVER (PARTITION BY feature ORDER BY value) AS place,
+        count(*) OVER (PARTITION BY feature) AS n
     FROM observed
     WHERE month_start IS NULL
 ),

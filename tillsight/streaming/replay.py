@@ -47,9 +47,9 @@ def stream_table(
 
     file_format, columns = ("text", [_as_line(text_column)]) if text_column else ("parquet", rows.columns)
     batch_bytes = spark.sparkContext.defaultParallelism * _BATCH_BYTES_PER_CORE
-    reader = spark.readStream.options(recursiveFileLookup=True, maxBytesPerTrigger=batch_bytes, maxFileAge=_ANY_FILE_AGE)
+    options = {"recursiveFileLookup": True, "maxBytesPerTrigger": batch_bytes, "maxFileAge": _ANY_FILE_AGE}
     files.make_folder(spark, inbox)
-    table = build(reader.load(inbox, file_format, rows.select(*columns).schema), folder=folder)
+    table = build(spark.readStream.load(inbox, file_format, rows.select(*columns).schema, **options), folder=folder)
 
     def deliver(intake: int) -> None:
         waiting = f"{folder}/waiting/{intake}"
