@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tillsight.operators.anomalies import Detector
 from tillsight.plans.inputs import Inputs
+from tillsight.sources.tables import refresh_table
 from tillsight.sources.workspace import output_folder
 from tillsight.streaming import customers, fraud, landing, totals
 from tillsight.streaming.live_table import LiveTable
@@ -21,6 +22,7 @@ from tillsight.streaming.replay import stream_table
 
 
 def _stream(inputs: Inputs, name: str, folder: str, build: Callable[..., LiveTable]) -> DataFrame:
+    refresh_table(inputs.spark, inputs.data_dir, name)
     arrival = F.unix_date("transaction_date") if name == "payments" else F.unix_seconds("received_at")
     return stream_table(inputs.table(name), arrival, folder, build)
 
@@ -33,6 +35,7 @@ def stream_price_purchases(spark: SparkSession, data_dir: str, output_dir: str |
 
 def stream_csv_folder(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Watch a folder for payment CSV files, land their valid lines and quarantine the others."""
+    refresh_table(spark, data_dir, "csv_lines")
     lines = Inputs(spark, data_dir).feed_lines("payments")
     folder = output_folder(spark, data_dir, output_dir, "landed-payments")
     return stream_table(lines, F.col("line_id"), folder, landing.landed_payments, text_column="line_text")

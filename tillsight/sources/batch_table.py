@@ -71,12 +71,16 @@ class KeyedBatchTable(BatchTable):
     A batch writes only what changed, sorted by a hash of the key. Every ``merge_every``-th batch also
     takes in the batches since the last such one, every ``merge_every``-th of those does the same one
     level up, and so on. So both the partitions that a reader needs and the times that a row is rewritten
-    grow with the logarithm of the batches. The value is at least 2, and the same for a table's life.
+    grow with the logarithm of the batches. The value must stay the same for the life of a table.
     """
 
     keys: Sequence[str]
     merge_every: int = 20
 
+    def __post_init__(self):
+        if self.merge_every < 2:
+            raise ValueError("a merge takes at least two batches")
+
     def read(self, before: int | None = None) -> DataFrame:
         return self._newest(self._versions(self.batch_count() if before is None else before))
 

@@ -34,6 +34,12 @@ def load_table(spark: SparkSession, location: str, name: str, schema: StructType
     return spark.read.schema(declared).parquet(table_path(location, name)).select(*declared.names)
 
 
+def refresh_table(spark: SparkSession, location: str, name: str) -> None:
+    """Make the next load see files that others have added. Spark remembers those of a catalog table."""
+    if in_catalog := _catalog_name(location, name):
+        spark.catalog.refreshTable(in_catalog)
+
+
 def _grouped(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     """Bring each partition's rows to a few tasks, for few files. Spark splits large ones further."""
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(rows.columns[0]), F.lit(_MIN_TASKS_PER_PARTITION)))
