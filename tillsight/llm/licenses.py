@@ -23,6 +23,7 @@ from tillsight.llm.license_texts import NAMES, TEMPLATES, Template
 
 _CUES = (
     r"licen[cs]|copyright|rights\W+reserved|permission|redistribut|public\W+domain|warrant|liab(?:le|ility)|software"
+    r"|creative\W+commons|\bcc\W?(?:by|0)\b|\bgpl"
 )
 _CUE = re.compile(_CUES, re.IGNORECASE)
 _CONTEXT_CHARACTERS = 300
