@@ -22,8 +22,8 @@ DEFAULT_VOCABULARY = "word_bpe_49k.json"
 
 TOKEN_ID = np.dtype("<u4")
 
-# These hold a worker's memory of pre-tokens to about 200 MB. Whatever is not in it is encoded again.
-_REMEMBERED_PRE_TOKENS = 1_200_000
+# These hold a worker's memory of pre-tokens to about 120 MB. Whatever is not in it is encoded again.
+_REMEMBERED_PRE_TOKENS = 600_000
 _LONGEST_REMEMBERED = 48
 
 _LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))

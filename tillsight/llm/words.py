@@ -17,6 +17,8 @@ _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 def text_slices(texts: pa.Array) -> Iterator[slice]:
     """Consecutive row ranges with a few megabytes of text each. A text is never split."""
+    # Workers outlive their tasks, and Arrow would keep what earlier batches and jobs have freed.
+    pa.default_memory_pool().release_unused()
     ends = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64)
     cuts = np.flatnonzero(np.diff(ends // _SLICE_BYTES)) + 1
     return (slice(first, last) for first, last in pairwise([0, *cuts.tolist(), len(texts)]))
