@@ -12,7 +12,7 @@ from fractions import Fraction
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -62,7 +62,7 @@ def ordered_sets(texts: DataFrame, text_bytes: int, width: int, threshold: Fract
         return pa.table(
             {
                 "sender": pa.repeat(pack["pack"][0], len(used)),
-                "bucket": used.astype(np.int64),
+                "bucket": used.astype(np.int32),
                 "shingles": as_binaries(shingles.astype(np.uint32), bounds),
                 "counts": as_binaries(counts.astype(np.uint32), bounds),
             }
@@ -76,11 +76,14 @@ def ordered_sets(texts: DataFrame, text_bytes: int, width: int, threshold: Fract
         columns = zip(*_ordered(shingles.view(np.int64), levels, offsets, threshold), strict=True)
         return pa.table([distinct["fingerprint"], *map(list, columns)], schema=_ORDERED_SET)
 
+    def dealt(rows: DataFrame, number: str) -> GroupedData:
+        return rows.repartitionById(min(packs, partitions), number).groupBy(number)
+
     firsts = texts.select("fingerprint", "text").mapInArrow(_first_copies, "fingerprint binary, text string")
-    packed = firsts.withColumn("pack", F.pmod(F.xxhash64("fingerprint"), F.lit(packs))).groupBy("pack")
-    tallies = packed.applyInArrow(tally, "sender long, bucket long, shingles binary, counts binary")
-    replies = tallies.groupBy("bucket").applyInArrow(_frequencies, "sender long, bucket long, levels binary")
-    return packed.cogroup(replies.groupBy("sender")).applyInArrow(order, from_arrow_schema(_ORDERED_SET))
+    packed = dealt(firsts.withColumn("pack", F.pmod(F.xxhash64("fingerprint"), F.lit(packs)).cast("int")), "pack")
+    tallies = packed.applyInArrow(tally, "sender int, bucket int, shingles binary, counts binary")
+    replies = dealt(tallies, "bucket").applyInArrow(_frequencies, "sender int, bucket int, levels binary")
+    return packed.cogroup(dealt(replies, "sender")).applyInArrow(order, from_arrow_schema(_ORDERED_SET))
 
 
 def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
