@@ -15,8 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillsight.functions.draws import DEFAULT_SEED, Draws
-from tillsight.llm.corpus import materialize, whole_text
-from tillsight.operators.joins import lookup
+from tillsight.llm.corpus import materialize, whole_text, with_looked_up
 
 log = logging.getLogger(__name__)
 
@@ -112,17 +111,14 @@ def plan_mixture(
         raise ValueError("the highest rate must be positive, and no weight may be negative")
     memberships = materialize(classifier.memberships(docs))
     rates = fit_rates(memberships, [weights.get(domain, 0.0) for domain in classifier.domains], max_rate, total_tokens)
-
-    key = F.struct("doc_id", F.xxhash64(whole_text()).alias("text_hash"))
-    rows = docs.select(F.struct("*").alias("row"), key.alias("key"))
-    planned = (
-        F.col("row")
-        .withField("n_tokens", F.col("n_tokens"))
-        .withField("posteriors", F.map_from_arrays(F.lit(list(classifier.domains)).cast("array<string>"), "posterior"))
-        .withField("rate", F.col("rate"))
-        .withField("n_copies", F.floor(F.col("rate") + Draws(seed, "key").uniform("copies")).cast("int"))
+    plan = rates.select(
+        "key",
+        "n_tokens",
+        F.map_from_arrays(F.lit(list(classifier.domains)).cast("array<string>"), "posterior").alias("posteriors"),
+        "rate",
+        F.floor(F.col("rate") + Draws(seed, "key").uniform("copies")).cast("int").alias("n_copies"),
     )
-    return lookup(rows, rates, "key", row_id="key").select(planned.alias("row")).select("row.*")
+    return with_looked_up(docs, F.struct("doc_id", F.xxhash64(whole_text()).alias("text_hash")), plan, "doc_id")
 
 
 def mix(
