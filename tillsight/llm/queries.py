@@ -15,7 +15,7 @@ from tillsight.llm import (
     token_files,
     toxicity,
 )
-from tillsight.llm.corpus import load_documents, load_embeddings, load_labels
+from tillsight.llm.corpus import load_documents, load_embeddings, load_labels, materialize
 from tillsight.sources.workspace import output_folder
 
 # The ids that end a document in a token store and in a packed sequence.
@@ -112,7 +112,10 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_counts_after_masking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's tokens before and after its personal data is masked, recounting only around the masks."""
     counted = token_counts.count_tokens(pii.masking_edits(load_documents(spark, data_dir)))
-    edited = token_counts.apply_edits(counted.withColumn("n_tokens_before", F.col("n_tokens")))
+    # Storing what is to be edited keeps the two steps from running their Python workers side by side.
+    to_edit = (F.when(F.size("edits") > 0, F.col(name)).alias(name) for name in ("text", "tree"))
+    stored = materialize(counted.select("doc_id", "n_tokens", "edits", *to_edit))
+    edited = token_counts.apply_edits(stored.withColumn("n_tokens_before", F.col("n_tokens")))
     return edited.select("doc_id", "n_tokens_before", "n_tokens", "n_edits", "reencoded_chars")
 
 

@@ -105,8 +105,8 @@ def apply_edits(counted: DataFrame, tokenizer_path: str | None = None) -> DataFr
     ``edits`` is an array of ``start``, exclusive ``end`` and ``replacement``, in code points of the text
     as it stands. A null array is no edit and a null replacement deletes. Edits that start at the same
     place keep their order, insertions first. An edit is skipped if its range is null, outside the text,
-    or overlaps one that starts earlier. The tokenizer must be the one that made the trees; a row whose
-    tree is null or of another length than its text is counted afresh.
+    or overlaps one that starts earlier. A row without edits is left as it is. The tokenizer must be the one
+    that made the trees; an edited row whose tree is null or of another length than its text is counted afresh.
 
     Adds ``n_edits`` (those applied) and ``reencoded_chars``. The result can be stored and edited again.
     """
@@ -114,11 +114,13 @@ def apply_edits(counted: DataFrame, tokenizer_path: str | None = None) -> DataFr
 
     @F.arrow_udf(from_arrow_type(_EDITED))
     def edit(texts: pa.Array, trees: pa.Array, edits: pa.Array) -> pa.Array:
-        encoder = tokenizer.encoder()
-        rows = (_edited(encoder, *(value.as_py() for value in row)) for row in zip(texts, trees, edits, strict=True))
-        return pa.array(rows, _EDITED, size=len(texts))
+        rows = ([value.as_py() for value in row] for row in zip(texts, trees, edits, strict=True))
+        return pa.array((_edited(tokenizer.encoder(), *row) if row[-1] else None for row in rows), _EDITED)
 
-    return with_fields(counted, edit(whole_text(), "tree", "edits"), _EDITED.names).drop("edits")
+    is_touched = F.size("edits") > 0
+    edited = edit(F.when(is_touched, whole_text()), F.when(is_touched, F.col("tree")), "edits")
+    untouched = {name: F.col(name) for name in _EDITED.names} | dict.fromkeys(["n_edits", "reencoded_chars"], F.lit(0))
+    return counted.withColumns({name: F.coalesce(edited[name], kept) for name, kept in untouched.items()}).drop("edits")
 
 
 def _pre_token_sizes(encoder: Encoder, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
