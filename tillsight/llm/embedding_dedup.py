@@ -58,14 +58,15 @@ def near_duplicate_vectors(
     placed = materialize(_placed(points, threshold, probes, fit_rows_per_cell, iterations, seed))
     links = materialize(_block_links(placed, threshold, block_rows).unionByName(_clique_links(placed)))
 
-    counted = points.join(links.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
+    keys = points.select(_fingerprint(F.col("vector")).alias("fingerprint"), "node", "copies", "first_id")
+    counted = keys.join(links.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
     classed = materialize(with_class(counted, connected_components(links)))
     names = classed.groupBy("class").agg(F.min("first_id").alias("component_id"))
     n_links = (F.zeroifnull("links") + F.col("copies") - 1).alias("n_links")
-    named = lookup(classed, names, "class", row_id="node").select("vector", n_links, "component_id")
+    named = lookup(classed, names, "class", row_id="node").select("fingerprint", n_links, "component_id")
     component_id = F.coalesce("component_id", "vec_id")
     kept = component_id.eqNullSafe(F.col("vec_id"))
-    found = with_looked_up(vectors, vector, named, "vec_id")
+    found = with_looked_up(vectors, _fingerprint(vector), named, "vec_id")
     return found.withColumns({"n_links": F.zeroifnull("n_links"), "component_id": component_id, "kept": kept})
 
 
@@ -74,6 +75,11 @@ def _if_usable(vector: Column) -> Column:
     return F.when(is_finite & F.exists(vector, lambda part: part != 0), vector)
 
 
+def _fingerprint(vector: Column) -> Column:
+    """A 128-bit key, so that results find their rows without the vectors being shuffled again."""
+    return F.struct(F.xxhash64(vector).alias("forwards"), F.xxhash64(F.lit(1), F.reverse(vector)).alias("backwards"))
+
+
 def _placed(points: DataFrame, threshold: float, probes: int, fit_rows: int, iterations: int, seed: int) -> DataFrame:
     """Add each vector's ``cells``, and the ``clique`` that it belongs to if it is very near their first centre."""
     lengths = points.groupBy(F.size("vector").alias("length")).count()
