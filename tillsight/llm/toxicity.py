@@ -34,7 +34,8 @@ IDENTITY_GROUPS = (
     ("women", "men", "girls", "boys", "immigrants", "refugees", "foreigners", "people"),
 )
 
-_STEM_LETTERS = 5
+# Roots differ in length, so a word counts under each of these beginnings that it is long enough for.
+_STEM_LETTERS = (4, 6, 8)
 
 # Unrelated texts rarely share a sentence of this many characters.
 _TELLING_SENTENCE = 60
@@ -194,11 +195,15 @@ def _least_sentence(text: str) -> Column:
 
 
 def _words_and_terms(texts: pa.Array) -> tuple[Words, list[pa.Array]]:
-    """The texts' runs of letters and digits, and each distinct one's terms: itself, and its stem or null."""
+    """The texts' runs of letters and digits, and each distinct one's terms: itself, and each stem or null."""
     words = Words.of(pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\pL\pM\pN ]+", " ").cast(pa.string()))
-    stems = pc.binary_join_element_wise(pc.utf8_slice_codeunits(words.vocabulary, 0, _STEM_LETTERS), "*", "")
-    has_stem = pc.greater_equal(pc.utf8_length(words.vocabulary), _STEM_LETTERS)
-    return words, [words.vocabulary, pc.if_else(has_stem, stems, None)]
+    lengths = pc.utf8_length(words.vocabulary)
+
+    def stems(letters: int) -> pa.Array:
+        starred = pc.binary_join_element_wise(pc.utf8_slice_codeunits(words.vocabulary, 0, letters), "*", "")
+        return pc.if_else(pc.greater_equal(lengths, letters), starred, None)
+
+    return words, [words.vocabulary, *map(stems, _STEM_LETTERS)]
 
 
 def _telling_terms(examples: DataFrame, max_terms: int) -> tuple[str, ...]:
