@@ -1,11 +1,14 @@
 """Transducers that undo common disguises of identifiers and remember where each character came from."""
 
+import html
 import re
 import unicodedata
 from bisect import bisect_right
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
+from itertools import pairwise
+from urllib.parse import unquote
 
 # Cyrillic and Greek letters, and punctuation, that look like the ASCII character in the same place below.
 _LOOKALIKES = str.maketrans(
@@ -22,26 +25,42 @@ _DIGIT_NAMES = (
     "cero uno dos tres cuatro cinco seis siete ocho nueve",
 )
 _DIGITS = {name: str(digit) for names in _DIGIT_NAMES for digit, name in enumerate(names.split())}
+_DIGITS["oh"] = "0"
+_REPEATS = {"double": 2, "triple": 3}
 # These are everyday words too, so they count as digits only beside another digit's name.
-_AMBIGUOUS_NAMES = {"un", "uno", "dos", "null", "sept"}
+_AMBIGUOUS_NAMES = {"un", "uno", "dos", "null", "sept", "oh"}
 
-_INVISIBLE = r"[\u00ad\u200b-\u200f\u2060\ufeff]"
-_NOT_LATIN = r"[^\x00-\x7f\u00c0-\u024f]"
-_NAME = rf"(?:{'|'.join(_DIGITS)})\b"
+# Common top-level domains. After a bare "at" and "dot", one of these tells an address from a sentence.
+_TOP_DOMAINS = frozenset(
+    "com org net edu gov mil int info biz dev app ai au br ca ch cn co de es eu fr io jp mx nl pl ru uk".split()
+)
+
+_ESCAPE = r"&#[0-9]{1,7};|&#[xX][0-9a-fA-F]{1,6};|&(?:commat|period|plus|nbsp);|%40|%2[bBeE]"
+# Soft hyphens, zero-width characters, variation selectors, and marks that underline, strike out or box in.
+_INVISIBLE = r"[­​-‏⁠﻿︀-️̲-̸⃝-⃣]"
+_NOT_LATIN = r"[^\x00-\x7fÀ-ɏ]"
+_NAME = rf"(?:(?:{'|'.join(_REPEATS)}) )?(?:{'|'.join(_DIGITS)})\b"
+_GROUPS_OF_FOUR = r"[0-9](?<![0-9]{2})[0-9]{3}([ ._/-]{1,3})[0-9]{4}\1[0-9]{4}\1[0-9]{4}(?![0-9])"
+_BRACKETS = "[({<"
 
 
 def _disguises(sign: str, names: str) -> str:
-    """A pattern for a sign or its names between spaces, underscores or brackets."""
+    """A pattern for a sign or its names between spaces, underscores or brackets, or a name between hyphens."""
     core = f"(?:{re.escape(sign)}|{names})"
-    bracketed = rf" ?{core} ?[\])}}>] ?"
+    bracketed = rf"(?: ?{core} ?|[\[({{<] ?{core} ?[\])}}>])[\])}}>] {{0,3}}"
+    spaced = rf"\s{{0,2}}(?:(?:{names})\s{{1,3}}|[\[({{<]{bracketed})"
     # With a literal at the start of every alternative, the search skips all other characters quickly.
-    return "|".join([rf" (?:{core} |[\[({{<]{bracketed})", f"_{core}_", *(re.escape(c) + bracketed for c in "[({<")])
+    opened = [*(space + spaced for space in " \t\r\n"), *(re.escape(bracket) + bracketed for bracket in _BRACKETS)]
+    return "|".join([*opened, f" {re.escape(sign)} ", f"_{core}_", f"-(?:{names})-"])
 
 
-_DOT = _disguises(".", "dot|punkt|punto")
-_AT = _disguises("@", "at|arroba")
-_LABEL = "[a-z0-9-]{1,63}+"
-_DISGUISED_DOMAIN = re.compile(rf"{_LABEL}(?:\.{_LABEL}){{0,8}}(?:{_DOT})[a-z0-9]")
+# "Point" is so common a word that it counts only before a digit or the end of a French address.
+_DOT = _disguises(".", r"dot|punkt|punto|point(?=\W{1,3}(?:[0-9]|(?:com|org|net|fr)\b))")
+_AT = _disguises("@", "at|ät|arobase|arroba") + "|@ "
+_LABEL = "(?:[a-z0-9]|-(?!dot-)){1,63}+"
+_DISGUISED_DOMAIN = re.compile(
+    rf"(?!(?:a|the|this|that) dot){_LABEL}(?:\.{_LABEL}){{0,8}}(?:{_DOT}){_LABEL}(?:(?:\.|{_DOT}){_LABEL}){{0,8}}"
+)
 _PLAIN_DOMAIN = re.compile(rf"(?:{_LABEL}\.){{1,8}}[a-z]{{2,24}}(?![\w@-]|\.\w)")
 _MAILBOX_END = re.compile(r"[a-z][._0-9][a-z0-9]*(?<![._])\Z")
 _LONGEST_MAILBOX = 64
@@ -99,28 +118,38 @@ def _plain_characters(match: re.Match) -> str:
 
 def _digits(match: re.Match) -> str:
     names = re.split("[ -]", match[0])
-    return match[0] if _AMBIGUOUS_NAMES.issuperset(names) else "".join(_DIGITS[name] for name in names)
+    if _AMBIGUOUS_NAMES.issuperset(names):
+        return match[0]
+    return "".join(_DIGITS.get(name, "") * _REPEATS.get(before, 1) for before, name in pairwise(["", *names]))
 
 
 def _at_sign(match: re.Match) -> str:
-    """The bare word is ordinary prose unless a disguised domain follows, or a domain and a mailbox surround it."""
+    """The bare word is ordinary prose unless a domain follows, and that or the mailbox gives the address away."""
     text, start, end = match.string, *match.span()
-    is_sign = (
-        match[0] != " at "
-        or _DISGUISED_DOMAIN.match(text, end)
-        or (_PLAIN_DOMAIN.match(text, end) and _MAILBOX_END.search(text, max(0, start - _LONGEST_MAILBOX), start))
-    )
-    return "@" if is_sign else match[0]
+    if match[0].strip().strip("-") != "at":
+        return "@"
+    disguised = _DISGUISED_DOMAIN.match(text, end)
+    if disguised and _is_no_prose(disguised[0]):
+        return "@"
+    has_domain = disguised or _PLAIN_DOMAIN.match(text, end)
+    return "@" if has_domain and _MAILBOX_END.search(text, max(0, start - _LONGEST_MAILBOX), start) else match[0]
+
+
+def _is_no_prose(domain: str) -> bool:
+    later_words = re.split(r"\W+", domain)[1:]
+    return any(mark in domain for mark in f"{_BRACKETS}_") or not _TOP_DOMAINS.isdisjoint(later_words)
 
 
 # Look-alikes depend on case. Words do not, so their transducers run on the lower-cased text.
 _CHARACTER_TRANSDUCERS = (
+    Transducer(re.compile(_ESCAPE), lambda match: html.unescape(unquote(match[0]))),
     Transducer(re.compile(_INVISIBLE), lambda _: ""),
     Transducer(re.compile(f"{_NOT_LATIN}{_NOT_LATIN}*"), _plain_characters),
 )
 _WORD_TRANSDUCERS = (
     Transducer(re.compile(rf"\b{_NAME}(?:[ -]{_NAME})*"), _digits),
     Transducer(re.compile(r"[0-9][0-9oil]*[0-9]"), lambda match: match[0].translate(_LETTERS_AS_DIGITS)),
+    Transducer(re.compile(_GROUPS_OF_FOUR), lambda match: match[0].replace(match[1], " ")),
     Transducer(re.compile(r"plus(?<!\wplus) ?(?=[0-9])"), lambda _: "+"),
     Transducer(re.compile(_AT), _at_sign),
     Transducer(re.compile(_DOT), lambda _: "."),
@@ -145,7 +174,7 @@ class Normalised:
 
 
 def normalise(text: str) -> Normalised:
-    """Undo invisible characters, homoglyphs, spelled digits, and spelled or bracketed "plus", "at" and "dot"."""
+    """Undo escapes, invisible characters, homoglyphs, spelled or regrouped digits, and "plus", "at" and "dot"."""
     plain = reduce(Normalised.through, _CHARACTER_TRANSDUCERS, Normalised(text))
     # The dotted capital I is the one character whose lower case is longer, which would shift positions.
     lowered = Normalised(plain.text.replace("\u0130", "i").lower(), plain.steps)

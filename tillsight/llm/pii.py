@@ -64,7 +64,9 @@ def spans_in(text: str) -> list[tuple[str, int, int, bool]]:
     plain = normalise(text)
     if plain.steps:
         for kind, start, end in _identifiers(plain.text):
-            disguised.setdefault((kind, *plain.source_span(start, end)), True)
+            # "5 @ 3.50" is a price: an address that has to be pieced together must end in a word.
+            if kind != "email" or plain.text[start:end].rpartition(".")[2][0].isalpha():
+                disguised.setdefault((kind, *plain.source_span(start, end)), True)
     return [(*span, disguised[span]) for span in sorted(disguised, key=lambda span: (KINDS.index(span[0]), span))]
 
 
