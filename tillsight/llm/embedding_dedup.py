@@ -1,14 +1,18 @@
 """Semantic near-duplicates among embeddings, after Abbas et al., "SemDeDup", 2023.
 
 Spherical k-means makes about as many cells as the square root of the number of vectors, and each
-vector joins its nearest few. A cell is cut into blocks, and each pair of blocks is one matrix
-product in a task, which returns link counts and a spanning forest instead of pairs.
+vector joins its nearest few. A cell that is too large for one task is cut into blocks, and each pair
+of blocks goes to a task. That multiplies them a panel of rows at a time, and returns link counts and
+a spanning forest instead of pairs. A vector is shuffled once for each block of its cells, so blocks
+are as large as memory allows, while panels keep the products small.
 
-Large groups of copies take linear work. Equal vectors are compared once. Vectors within half the
+Large groups of copies take linear work. Equal vectors are compared once. Many vectors within half the
 linking angle of a centre form a clique, whose members link with each other without any product.
 """
 
 import math
+from collections.abc import Iterator
+from itertools import combinations_with_replacement, product
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +29,10 @@ from tillsight.operators.joins import lookup
 # The centres are broadcast, so they are held to this many numbers. Beyond it, cells get more blocks.
 _CENTRE_ENTRIES = 2**24
 
+# A block of long vectors has fewer rows, so that it holds about this many numbers at most.
+_BLOCK_ENTRIES = 2**23
+_PANEL_ROWS = 1024
+
 _NO_CLIQUE = -1
 _CLIQUE_MARGIN = 1e-9
 
@@ -33,7 +41,7 @@ def near_duplicate_vectors(
     vectors: DataFrame,
     threshold: float = 0.95,
     probes: int = 4,
-    block_rows: int = 1024,
+    block_rows: int = 32_768,
     fit_rows_per_cell: int = 64,
     iterations: int = 5,
     seed: int = DEFAULT_SEED,
@@ -56,6 +64,7 @@ def near_duplicate_vectors(
     points = distinct.agg(F.count("*").alias("copies"), F.min("vec_id").alias("first_id"))
     points = materialize(points.withColumn("node", F.monotonically_increasing_id()))
     placed = materialize(_placed(points, threshold, probes, fit_rows_per_cell, iterations, seed))
+    placed = _without_small_cliques(placed, min(block_rows, _PANEL_ROWS))
     links = materialize(_block_links(placed, threshold, block_rows).unionByName(_clique_links(placed)))
 
     keys = points.select(_fingerprint(F.col("vector")).alias("fingerprint"), "node", "copies", "first_id")
@@ -106,6 +115,14 @@ def _placed(points: DataFrame, threshold: float, probes: int, fit_rows: int, ite
     return with_fields(points, place(fitted), ["cells", "cosine"]).withColumn("clique", clique).drop("cosine")
 
 
+def _without_small_cliques(placed: DataFrame, least_rows: int) -> DataFrame:
+    """A clique has blocks of its own, for which the rest of its cells is shuffled again. Only a large one pays."""
+    # There is at most one clique per centre.
+    large = F.broadcast(materialize(placed.groupBy("clique").count().where(F.col("count") >= least_rows)))
+    clique = F.when(F.col("count").isNotNull(), F.col("clique")).otherwise(_NO_CLIQUE)
+    return placed.join(large, "clique", "left").withColumn("clique", clique).drop("count")
+
+
 def _clique_links(placed: DataFrame) -> DataFrame:
     members = placed.where(F.col("clique") != _NO_CLIQUE).select("node", "copies", "clique")
     cliques = members.groupBy("clique").agg(F.sum("copies").alias("rows"), F.min("node").alias("other"))
@@ -118,7 +135,8 @@ def _block_links(placed: DataFrame, threshold: float, block_rows: int) -> DataFr
     """For each vector and pair of blocks in which it has links: how many, and a vector that it is connected to."""
     members = placed.select("node", "copies", "vector", "cells", "clique", F.explode("cells").alias("cell"))
     members = members.withColumn("space", F.shiftleft(F.col("cell").cast("long"), 32) + F.size("vector"))
-    sizes = members.groupBy("space", "clique").agg(F.ceil(F.count("*") / block_rows).alias("blocks"))
+    blocks = F.ceil(F.greatest(F.count("*") / block_rows, F.sum(F.size("vector")) / _BLOCK_ENTRIES))
+    sizes = members.groupBy("space", "clique").agg(blocks.alias("blocks"))
     layout = F.map_from_entries(F.collect_list(F.struct("clique", "blocks")))
     layouts = sizes.groupBy("space").agg(layout.alias("layout"))
 
@@ -141,20 +159,35 @@ def _block_links(placed: DataFrame, threshold: float, block_rows: int) -> DataFr
 
 
 def _compared(tile: pa.RecordBatch, threshold: float) -> pa.Table:
-    units, nodes, copies = unit_rows(tile["vector"]), tile["node"].to_numpy(), tile["copies"].to_numpy()
-    lefts, rights = (np.flatnonzero(tile[side].to_numpy(zero_copy_only=False)) for side in ("is_left", "is_right"))
-    is_link = units[lefts] @ units[rights].T >= threshold
-    if len(lefts) == len(tile):
-        is_link = np.triu(is_link, 1)
-    left, right = np.nonzero(is_link)
-    left, right = lefts[left], rights[right]
-
-    # A pair that shares several cells counts in the one with the smallest number.
-    cells = tile["cells"].flatten().to_numpy().reshape(len(tile), -1)
-    for column in cells.T:
-        shares_earlier = (column[left] < tile["cell"][0].as_py()) & (cells[right] == column[left, None]).any(axis=1)
-        left, right = left[~shares_earlier], right[~shares_earlier]
-
-    links = (np.bincount(left, copies[right], len(tile)) + np.bincount(right, copies[left], len(tile))).astype(np.int64)
-    connected = nodes[smallest_reachable(len(tile), left, right)]
-    return pa.table({"node": nodes, "other": connected, "links": links}).filter(links > 0)
+    nodes, copies = tile["node"].to_numpy(), tile["copies"].to_numpy()
+    cells = tile["cells"].flatten().to_numpy().reshape(len(tile), -1).T
+    earlier_cells = np.where(cells < tile["cell"][0].as_py(), cells, -1)
+    links, roots = np.zeros(len(tile), np.int64), np.arange(len(tile))
+    for left, right, is_link in _linked_panels(tile, threshold):
+        # A pair that shares several cells counts in the one with the smallest number.
+        for left_cell, right_cell in product(earlier_cells.take(left, axis=1), cells.take(right, axis=1)):
+            is_link &= left_cell[:, None] != right_cell
+        links[left] += is_link @ copies[right]
+        links[right] += copies[left] @ is_link
+        new_left, new_right = np.nonzero(is_link & (roots[left, None] != roots[right]))
+        roots = smallest_reachable(len(tile), roots[left[new_left]], roots[right[new_right]])[roots]
+    return pa.table({"node": nodes, "other": nodes[roots], "links": links}).filter(links > 0)
+
+
+def _linked_panels(tile: pa.RecordBatch, threshold: float) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """For each pair of panels with a link: the linked rows of either, and a matrix of which of those link."""
+
+    def panels(is_on_side: pa.Array) -> list[tuple[np.ndarray, np.ndarray]]:
+        rows = np.flatnonzero(is_on_side.to_numpy(zero_copy_only=False))
+        parts = np.split(rows, range(_PANEL_ROWS, len(rows), _PANEL_ROWS))
+        return [(part, unit_rows(tile["vector"].take(part))) for part in parts]
+
+    lefts, is_one_block = panels(tile["is_left"]), tile["left"][0] == tile["right"][0]
+    pairs = combinations_with_replacement(lefts, 2) if is_one_block else product(lefts, panels(tile["is_right"]))
+    for (left, left_units), (right, right_units) in pairs:
+        is_link = left_units @ right_units.T >= threshold
+        if left is right:
+            is_link = np.triu(is_link, 1)
+        on_left, on_right = is_link.any(axis=1), is_link.any(axis=0)
+        if on_left.any():
+            yield left[on_left], right[on_right], is_link[on_left].compress(on_right, axis=1)
