@@ -11,14 +11,22 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-# Recording a Python call site for every column expression slows plan building severalfold.
-_STARTUP_SETTINGS = {"spark.python.sql.dataFrameDebugging.enabled": "false"}
+_STARTUP_SETTINGS = {
+    # Recording a Python call site for every column expression slows plan building severalfold.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A model job compiles more than the hundred classes that Spark keeps, and would compile them again and again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Cached plans and streams run in copies of the session, which share compiled classes only without isolation.
+    "spark.sql.artifact.isolation.enabled": "false",
+}
 
 # Defaults that give way to whatever the cluster or the caller has set. No job depends on them.
 _SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Joins skip sorting the payments when every partition of the other side turns out this small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Equal stages at different places in a plan then share one compiled class.
+    "spark.sql.codegen.useIdInClassName": "false",
 }
 
 # For each session and changed setting: its value from before, then those of the open blocks.
