@@ -1,16 +1,19 @@
 """License detection by conditional compression.
 
-The text around legal cue words forms candidate blocks. Each block is compressed once plainly and
-once with each template as a raw Zstandard dictionary. The templates that save the most bytes are
-compared with the block word by word, and the differences decide whether a finding is confirmed.
-Nothing is shuffled.
+The text around legal cue words forms candidate blocks. Every template that shares enough words with
+a block to be reported is compared with it word by word, and the differences decide whether a finding
+is confirmed. The block is also compressed once plainly and once with each of those templates as a raw
+Zstandard dictionary. The bytes saved, relative to the template's own size, rank the templates and so
+decide between equally close ones. Nothing is shuffled.
 """
 
 import re
+from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from difflib import SequenceMatcher
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
@@ -37,9 +40,6 @@ _FILLERS = frozenset(["a", "the", "by", "license", "version"])
 _LEVEL = 6
 _TABLE_SIZES = {"min_match": 4, "window_log": 16, "hash_log": 12, "chain_log": 12}
 
-# The templates that are compared word by word, for each block.
-_WINNERS = 6
-
 _SIMILARITY_TO_REPORT = 0.7
 _SIMILARITY_TO_CONFIRM = 0.75
 
@@ -69,7 +69,8 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES) ->
     points, the ``saved_bytes``, the ``similarity`` of the words, and their ``differences``. It is
     ``confirmed`` unless a difference could change the meaning: a number, a negation, a word from the
     name of a license, or an added clause. Case, punctuation, comment marks and line breaks never
-    matter. Of equally good templates the first wins. A null or empty text has no findings.
+    matter. Of equally close templates the one that compresses best wins, and then the first. A null or
+    empty text has no findings.
     """
     if not all(_CUE.search(template.text) for template in templates):
         raise ValueError(f"a template is only found if its text matches {_CUES}")
@@ -112,16 +113,24 @@ class LicenseScanner:
             dictionary = zstandard.ZstdCompressionDict(_as_bytes(words), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
             dictionary.precompute_compress(compression_params=settings)
             self._primed[template] = zstandard.ZstdCompressor(dict_data=dictionary, compression_params=settings)
+        self._sizes = {template: self._plain_size(words) for template, words in self._wordings.items()}
+        counts = [Counter(words) for words in self._wordings.values()]
+        self._occurrences = {word: np.array([count[word] for count in counts]) for word in set().union(*counts)}
+        self._lengths = np.array([count.total() for count in counts])
         names = [*(template.license for template in templates), *(name for names in NAMES.values() for name in names)]
         self._decisive = _NEGATIONS | set(_canonical(_WORD.findall(" ".join(names)))) - _FILLERS
         self._overlap = 2 * max(map(len, self._wordings.values()), default=1)
 
-    def ranked(self, words: Sequence[str]) -> list[tuple[Template, int]]:
-        """The templates that shorten a block when it is compressed, with the bytes saved, the best first."""
-        block = _as_bytes(words)
-        plain = len(self._plain.compress(block))
-        savings = ((template, plain - len(primed.compress(block))) for template, primed in self._primed.items())
-        return sorted((saving for saving in savings if saving[1] > 0), key=lambda saving: -saving[1])
+    def ranked(self, words: Sequence[str], among: Iterable[Template] | None = None) -> list[tuple[Template, int]]:
+        """All templates or the given ones, with the bytes each saves when a block is compressed, the best first.
+
+        Savings count relative to the template's own compressed size, because a long template saves more
+        on any English prose than a one-line notice saves on itself.
+        """
+        block, plain = _as_bytes(words), self._plain_size(words)
+        templates = self._primed if among is None else among
+        savings = ((template, plain - len(self._primed[template].compress(block))) for template in templates)
+        return sorted(savings, key=lambda saving: -saving[1] / self._sizes[saving[0]])
 
     def findings(self, text: str) -> list[tuple]:
         found = []
@@ -133,6 +142,22 @@ class LicenseScanner:
                 found.append((match.template.license, match.template.form, *span, *verdict))
         return found
 
+    def _plain_size(self, words: Sequence[str]) -> int:
+        return len(self._plain.compress(_as_bytes(words)))
+
+    def _within_reach(self, block: list[str]) -> list[Template]:
+        """The templates that share enough words with a block to be reported. No other one can be.
+
+        Similarity is twice the agreeing words over the words of both sides. It is highest if all the
+        shared words agree and nothing stands between them.
+        """
+        shared = np.zeros_like(self._lengths)
+        for word, count in Counter(block).items():
+            if word in self._occurrences:
+                shared += np.minimum(self._occurrences[word], count)
+        highest = 2 * shared / (self._lengths + shared)
+        return [template for template, bound in zip(self._wordings, highest.tolist()) if bound >= _SIMILARITY_TO_REPORT]
+
     def _matches(self, words: list[str]) -> Iterator[_Match]:
         """Work through a passage in blocks that overlap by more than any template, so that none is cut."""
         first = 0
@@ -145,9 +170,11 @@ class LicenseScanner:
 
     def _matches_in_block(self, words: list[str], first: int, last: int) -> list[_Match]:
         """The best match, and then those in what is left on either side of it."""
-        if not _CUE.search(" ".join(words[first:last])):
+        block = words[first:last]
+        if not _CUE.search(" ".join(block)):
             return []
-        compared = (self._compared(words, first, last, *winner) for winner in self.ranked(words[first:last])[:_WINNERS])
+        candidates = self.ranked(block, self._within_reach(block))
+        compared = (self._compared(words, first, last, *candidate) for candidate in candidates)
         close = [match for match in compared if match.similarity >= _SIMILARITY_TO_REPORT]
         if not close:
             return []
