@@ -5,6 +5,7 @@ from contextlib import contextmanager
 
 import pytest
 from pyspark.sql import SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 # The plan nodes that hold a plan of their own in place of children.
 _INNER_PLANS = {
@@ -25,7 +26,7 @@ def _shuffled_rows(node) -> Iterator[int]:
 
 @contextmanager
 def shuffle_sizes(spark: SparkSession) -> Iterator[list[int]]:
-    """The rows of every shuffle behind whatever the block collects or writes."""
+    """The rows of every shuffle behind what the block collects or writes, and in an awaited stream's last batch."""
     frames, sizes = type(spark.range(0)), []
 
     def measuring(action):
@@ -37,7 +38,12 @@ def shuffle_sizes(spark: SparkSession) -> Iterator[list[int]]:
 
         return measure_first
 
+    def await_and_measure(query, wait=StreamingQuery.awaitTermination):
+        wait(query)
+        sizes.extend(_shuffled_rows(query._jsq.streamingQuery().lastExecution().executedPlan()))
+
     with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(StreamingQuery, "awaitTermination", await_and_measure)
         patch.setattr(frames, "collect", measuring(frames.collect))
         patch.setattr(frames, "write", property(measuring(frames.write.fget)))
         yield sizes

@@ -2,8 +2,6 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -15,10 +13,6 @@ from tillsight.sources import files
 # Keys hash to this many values, so the distinct hashes of any batch are small enough to broadcast.
 _KEY_HASHES = 2**22
 
-# Up to this many keys are also handed to the Parquet reader, which skips by lists of at most ten values.
-_KEYS_TO_PUSH_DOWN = 200
-_VALUES_PER_LIST = 10
-
 
 @dataclass(frozen=True)
 class BatchTable:
@@ -46,10 +40,10 @@ class BatchTable:
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table as it is now, or as it was before the given batch."""
-        return self._scan(range(self.batch_count() if before is None else before))
+        return self._scan(range(self.batch_count() if before is None else before)).drop("batch")
 
     def read_batch(self, batch: int) -> DataFrame:
-        return self._scan([batch])
+        return self._scan([batch]).drop("batch")
 
     def _to_store(self, rows: DataFrame, batch: int) -> DataFrame:
         return rows
@@ -57,21 +51,18 @@ class BatchTable:
     def _folder(self, batch: int) -> str:
         return f"{self.path}/batch={batch}"
 
-    def _scan(self, batches: Sequence[int], *more_columns: str) -> DataFrame:
-        schema = ", ".join([self.schema, *more_columns, "batch long"])
+    def _scan(self, batches: Sequence[int]) -> DataFrame:
+        schema = f"{self.schema}, batch long"
         reader = self.spark.read.schema(schema).option("basePath", self.path)
-        rows = reader.parquet(*map(self._folder, batches)) if batches else small_table(self.spark, [], schema)
-        return rows if more_columns else rows.drop("batch")
+        return reader.parquet(*map(self._folder, batches)) if batches else small_table(self.spark, [], schema)
 
 
 @dataclass(frozen=True)
 class KeyedBatchTable(BatchTable):
     """A batch table in which a batch's rows supersede all earlier rows with the same key.
 
-    A batch writes only what changed, sorted by a hash of the key. Every ``merge_every``-th batch also
-    takes in the batches since the last such one, every ``merge_every``-th of those does the same one
-    level up, and so on. So both the partitions that a reader needs and the times that a row is rewritten
-    grow with the logarithm of the batches. The value must stay the same for the life of a table.
+    A batch writes only what changed. Every ``merge_every``-th batch writes the whole table, so a reader
+    never goes further back than that. The value must stay the same for the life of a table.
     """
 
     keys: Sequence[str]
@@ -85,49 +76,32 @@ class KeyedBatchTable(BatchTable):
         return self._newest(self._versions(self.batch_count() if before is None else before))
 
     def matching(self, wanted: DataFrame, before: int) -> DataFrame:
-        """The rows whose key occurs in ``wanted``. The rest of the table is filtered out before any shuffle."""
-        hashes, versions = wanted.select(self._key_hash()).distinct(), self._versions(before)
-        few = [row.key_hash for row in hashes.limit(_KEYS_TO_PUSH_DOWN + 1).collect()]
-        if len(few) <= _KEYS_TO_PUSH_DOWN:
-            lists = (few[first : first + _VALUES_PER_LIST] for first in range(0, len(few), _VALUES_PER_LIST))
-            versions = versions.where(reduce(or_, map(F.col("key_hash").isin, lists), F.lit(False)))
-        likely = self._newest(versions.join(F.broadcast(hashes), "key_hash", "left_semi"))
+        """The rows whose key occurs in ``wanted``. A broadcast join thins the table out before any shuffle."""
+        hashes = F.broadcast(wanted.select(self._key_hash().alias("wanted")).distinct())
+        likely = self._newest(self._versions(before).join(hashes, self._key_hash() == F.col("wanted"), "left_semi"))
         key = F.struct(*self.keys)
         return likely.join(wanted.select(key.alias("wanted")), key == F.col("wanted"), "left_semi")
 
-    def section(self, start: float, share: float, before: int) -> DataFrame:
-        """The rows of a share of the keys. Keys lie on a circle of length 1, and the section begins at ``start``."""
-        place, low, high = F.col("key_hash"), int(start * _KEY_HASHES), int((start + share) * _KEY_HASHES)
-        return self._newest(self._versions(before).where(place.between(low, high) | (place <= high - _KEY_HASHES)))
-
     def _to_store(self, rows: DataFrame, batch: int) -> DataFrame:
-        if self._span(batch) > 1:
-            merged = self._versions(batch).where(F.col("batch") > batch - self._span(batch))
-            rows = self._newest(merged.unionByName(rows.withColumn("batch", F.lit(batch)), allowMissingColumns=True))
-        return rows.select("*", self._key_hash()).sortWithinPartitions("key_hash")
+        if batch and batch % self.merge_every == 0:
+            return self._newest(self._versions(batch).unionByName(rows.withColumn("batch", F.lit(batch))))
+        return rows
 
     def _key_hash(self) -> Column:
         schema = StructType.fromDDL(self.schema)
         key_hash = F.xxhash64(*(F.col(key).cast(schema[key].dataType) for key in self.keys))
-        return F.pmod(key_hash, F.lit(_KEY_HASHES)).cast("int").alias("key_hash")
-
-    def _span(self, batch: int) -> int:
-        """For how many batches, up to and including this one, its partition stands."""
-        span = 1
-        while batch and batch % (span * self.merge_every) == 0:
-            span *= self.merge_every
-        return span + 1 if span == batch > 1 else span
+        return F.pmod(key_hash, F.lit(_KEY_HASHES)).cast("int")
 
     def _versions(self, before: int) -> DataFrame:
-        needed, batch = [], before - 1
-        while batch >= 0:
-            needed.append(batch)
-            batch -= self._span(batch)
-        return self._scan(needed, "key_hash int")
+        first = max(before - 1, 0) // self.merge_every * self.merge_every
+        # Older releases stored a key_hash, and their merges after the first may hold only part of the table.
+        if first > self.merge_every and "key_hash" in self.spark.read.parquet(self._folder(first)).columns:
+            first = self.merge_every
+        return self._scan(range(first, before))
 
     def _newest(self, versions: DataFrame) -> DataFrame:
         age = F.rank().over(Window.partitionBy(*self.keys).orderBy(F.desc("batch")))
-        return versions.withColumn("_age", age).where(F.col("_age") == 1).drop("_age", "key_hash", "batch")
+        return versions.withColumn("_age", age).where(F.col("_age") == 1).drop("_age", "batch")
 
 
 @dataclass(frozen=True)
@@ -135,4 +109,4 @@ class SnapshotTable(BatchTable):
     """A small table that every batch writes in full. The last complete partition is the table."""
 
     def read(self, before: int | None = None) -> DataFrame:
-        return self._scan(range(self.batch_count() if before is None else before)[-1:])
+        return self._scan(range(self.batch_count() if before is None else before)[-1:]).drop("batch")

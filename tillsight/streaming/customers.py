@@ -3,7 +3,7 @@
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillsight.operators.kmeans import assign_nearest, fit_kmeans
@@ -24,6 +24,9 @@ _CENTRE_SCHEMA = "slot int, centre array<double>, sums array<double>, latest_day
 # A variance below this share of the mean square is rounding error in the running sums.
 _NO_VARIANCE = 1e-12
 
+# Quiet buyers are revisited by a rota with this many places.
+_ROTA_PLACES = 2**22
+
 
 def customer_profiles(payments: DataFrame, folder: str) -> LiveTable:
     """Every buyer's frequency, spend, last purchase and category breadth. Nobody is ever forgotten."""
@@ -90,6 +93,13 @@ def _cluster_sums(members: DataFrame, k: int) -> np.ndarray:
     return sums.reshape(k, len(values), 3)
 
 
+def _has_turn(key: str, start: float, share: float) -> Column:
+    """Whether a buyer is in the ``share`` of the rota that begins at ``start``. The rota has length 1 and repeats."""
+    place = F.pmod(F.xxhash64(key), F.lit(_ROTA_PLACES))
+    low, high = int(start * _ROTA_PLACES), int((start + share) * _ROTA_PLACES)
+    return place.between(low, high) | (place <= high - _ROTA_PLACES)
+
+
 def adaptive_segments(
     payments: DataFrame, folder: str, k: int = DEFAULT_K, steps: int = 5, revisits: float = 2.0
 ) -> LiveTable:
@@ -122,7 +132,8 @@ def adaptive_segments(
             latest_day, touched_count = batch.agg(day, F.count(key)).first()
             is_fitted = bool(model.sizes().all())
             share = min(revisits * touched_count / float(model.sizes().sum()), 1.0) if is_fitted else 1.0
-            quiet = members.section(model.next_section, share, number).join(touched, key, "left_anti")
+            due = members.read(before=number).where(_has_turn(key, model.next_section, share))
+            quiet = due.join(touched, key, "left_anti")
             with cached(quiet):
                 sums = model.sums - _cluster_sums(members.matching(touched, number).unionByName(quiet), k)
                 resting = _Segments(model.centres, sums, latest_day, (model.next_section + share) % 1)

@@ -19,8 +19,6 @@ _ALERT_SCHEMA = "transaction_id string, customer_id string, received_at timestam
 _SCORE_SCHEMA = "transaction_id string, total_amount double, anomaly_raw_score double, cutoff double, is_anomaly int"
 _RUN_SCHEMA = "customer_id string, burst_start timestamp, burst_end timestamp, purchase_count long, failed_count long"
 
-_DAY_MICROS = timedelta(days=1) // timedelta(microseconds=1)
-
 
 def _orders(purchases: DataFrame, *extra: str) -> DataFrame:
     needed = purchases.select("transaction_id", "customer_id", "product_id", "quantity", *extra)
@@ -62,35 +60,31 @@ def forest_scores(purchases: DataFrame, products: DataFrame, detector: Detector,
 def repeat_bursts(purchases: DataFrame, folder: str, gap: timedelta = timedelta(minutes=10)) -> LiveTable:
     """Runs of two or more purchases by one customer, each at most ``gap`` after the one before.
 
-    Runs are stored per customer and day. A batch merges its purchases into the runs of just the days
-    that it touched, so a late purchase can still bridge two runs. Runs that cross midnight are joined
-    up on reading. Purchases are first totalled per time slot, so a very busy account costs few rows.
+    Spark's state store totals the purchases per customer and time slot of length ``gap``, so a very
+    busy account costs few rows, and a batch writes just the slots that it touched. A slot never holds
+    parts of two runs. Slots are joined up on reading, so a late purchase can still bridge two runs.
     """
-    gap_micros, keys = gap // timedelta(microseconds=1), ["customer_id", "day"]
-    runs = KeyedBatchTable(purchases.sparkSession, f"{folder}/runs", f"{_RUN_SCHEMA}, day long", keys)
+    spark, gap_micros = purchases.sparkSession, gap // timedelta(microseconds=1)
+    if files.exists(spark, f"{folder}/runs"):
+        raise ValueError(f"{folder} holds runs that its checkpoint knows nothing of; use a new output folder")
+    slots = KeyedBatchTable(spark, f"{folder}/slots", f"{_RUN_SCHEMA}, slot long", ["customer_id", "slot"])
 
-    def store(batch: DataFrame, number: int) -> None:
-        day, slot = (_period(F.unix_micros("received_at"), length) for length in (_DAY_MICROS, gap_micros))
-        per_slot = batch.groupBy("customer_id", day.alias("day"), slot.alias("slot")).agg(
+    def read() -> DataFrame:
+        return _join_runs(slots.read(), ["customer_id"], gap_micros).where(F.col("purchase_count") > 1)
+
+    identified = purchases.where(F.col("customer_id").isNotNull())
+    needed = identified.select("transaction_id", "customer_id", "status", "received_at")
+    per_slot = (
+        first_deliveries(needed, "transaction_id")
+        .groupBy("customer_id", _period(F.unix_micros("received_at"), gap_micros).alias("slot"))
+        .agg(
             F.min("received_at").alias("burst_start"),
             F.max("received_at").alias("burst_end"),
             F.count("*").alias("purchase_count"),
             F.count_if(F.col("status") == FAILED).alias("failed_count"),
         )
-        with cached(per_slot.drop("slot")) as new:
-            touched_days = F.col("day").between(*new.agg(F.min("day"), F.max("day")).first())
-            earlier = runs.matching(new, number).where(touched_days)
-            runs.write(_join_runs(earlier.unionByName(new), keys, gap_micros), number)
-
-    def read() -> DataFrame:
-        is_burst = F.col("purchase_count") > 1
-        reach = F.unix_micros("burst_start") - gap_micros, F.unix_micros("burst_end") + gap_micros
-        is_near_midnight = _period(reach[0], _DAY_MICROS) != _period(reach[1], _DAY_MICROS)
-        return _join_runs(runs.read().where(is_burst | is_near_midnight), ["customer_id"], gap_micros).where(is_burst)
-
-    identified = purchases.where(F.col("customer_id").isNotNull())
-    needed = identified.select("transaction_id", "customer_id", "status", "received_at")
-    return LiveTable(first_deliveries(needed, "transaction_id"), folder, store, read)
+    )
+    return LiveTable(per_slot, folder, slots.write, read)
 
 
 def _period(micros: Column, length: int) -> Column:
