@@ -10,7 +10,8 @@ from pyspark.sql.types import StructType
 from tillsight.session import small_table
 from tillsight.sources import files
 
-# Keys hash to this many values, so the distinct hashes of any batch are small enough to broadcast.
+# Up to this many wanted keys are broadcast, as hashes with this many values.
+_BROADCAST_KEYS = 2**17
 _KEY_HASHES = 2**22
 
 
@@ -76,11 +77,18 @@ class KeyedBatchTable(BatchTable):
         return self._newest(self._versions(self.batch_count() if before is None else before))
 
     def matching(self, wanted: DataFrame, before: int) -> DataFrame:
-        """The rows whose key occurs in ``wanted``. A broadcast join thins the table out before any shuffle."""
-        hashes = F.broadcast(wanted.select(self._key_hash().alias("wanted")).distinct())
-        likely = self._newest(self._versions(before).join(hashes, self._key_hash() == F.col("wanted"), "left_semi"))
-        key = F.struct(*self.keys)
-        return likely.join(wanted.select(key.alias("wanted")), key == F.col("wanted"), "left_semi")
+        """The rows whose key occurs in ``wanted``.
+
+        Few keys are broadcast, to thin the table out before any shuffle. Many keys stay on the executors.
+        """
+        key, versions = F.struct(*self.keys), self._versions(before)
+        keys = wanted.select(key.alias("wanted"))
+        if before and wanted.count() <= _BROADCAST_KEYS:
+            hashes = F.broadcast(wanted.select(self._key_hash().alias("wanted")).distinct())
+            versions = versions.join(hashes, self._key_hash() == F.col("wanted"), "left_semi")
+        else:
+            keys = keys.hint("merge")
+        return self._newest(versions).join(keys, key == F.col("wanted"), "left_semi")
 
     def _to_store(self, rows: DataFrame, batch: int) -> DataFrame:
         if batch and batch % self.merge_every == 0:

@@ -11,8 +11,9 @@ from tillsight.operators.prepare import filter_status
 from tillsight.operators.profiles import RFM_FEATURES, RFM_SCALED, RFM_SCALED_NAMES, customer_state, profiles_from_state
 from tillsight.operators.scaling import Scale, standardize
 from tillsight.operators.segments import DEFAULT_K, label_segments, rank_clusters
-from tillsight.session import cached, small_table
+from tillsight.session import small_table
 from tillsight.sources.batch_table import KeyedBatchTable, SnapshotTable
+from tillsight.sources.workspace import stage
 from tillsight.streaming.live_table import LiveTable
 
 _PROFILE_SCHEMA = (
@@ -126,18 +127,18 @@ def adaptive_segments(
         summaries.write(small_table(spark, model.rows(), summaries.schema).coalesce(1), number)
 
     def store(batch: DataFrame, number: int) -> None:
+        # A cached batch keeps its lineage, so every task of every pass would report all state store metrics.
+        batch = stage(batch)
         model, touched = _Segments.load(summaries.read(before=number), k), profiles_from_state(batch)
-        with cached(batch):
-            day = F.greatest(F.unix_date(F.max("last_purchase")), F.lit(model.latest_day))
-            latest_day, touched_count = batch.agg(day, F.count(key)).first()
-            is_fitted = bool(model.sizes().all())
-            share = min(revisits * touched_count / float(model.sizes().sum()), 1.0) if is_fitted else 1.0
-            due = members.read(before=number).where(_has_turn(key, model.next_section, share))
-            quiet = due.join(touched, key, "left_anti")
-            with cached(quiet):
-                sums = model.sums - _cluster_sums(members.matching(touched, number).unionByName(quiet), k)
-                resting = _Segments(model.centres, sums, latest_day, (model.next_section + share) % 1)
-                place(touched.unionByName(quiet.drop("slot")), resting, is_fitted, number)
+        day = F.greatest(F.unix_date(F.max("last_purchase")), F.lit(model.latest_day))
+        latest_day, touched_count = batch.agg(day, F.count(key)).first()
+        is_fitted = bool(model.sizes().all())
+        share = min(revisits * touched_count / float(model.sizes().sum()), 1.0) if is_fitted else 1.0
+        due = members.read(before=number).where(_has_turn(key, model.next_section, share))
+        quiet = stage(due.join(touched.hint("merge"), key, "left_anti"))
+        sums = model.sums - _cluster_sums(members.matching(touched, number).unionByName(quiet), k)
+        resting = _Segments(model.centres, sums, latest_day, (model.next_section + share) % 1)
+        place(touched.unionByName(quiet.drop("slot")), resting, is_fitted, number)
 
     def read() -> DataFrame:
         finished = summaries.batch_count()
