@@ -58,7 +58,8 @@ def stream_table(
             paths = [row.file_path for row in intakes.read_batch(intake).collect()]
             new = rows.where(F.col("_metadata.file_path").isin(paths))
             numbered = new.select(*columns, _delivery_number(new, arrival).alias("delivery"))
-            files.replacing_writer(numbered, waiting).format(file_format).partitionBy("delivery").save()
+            with files.unsorted_writes(spark):
+                files.replacing_writer(numbered, waiting).format(file_format).partitionBy("delivery").save()
         for name in files.list_names(spark, waiting):
             if name.startswith("delivery="):
                 files.move(spark, f"{waiting}/{name}", f"{inbox}/{intake}-{name.removeprefix('delivery=')}")
