@@ -111,6 +111,11 @@ def test_the_dashboard_export_shuffles_whole_payments_only_once(plan_of):
     assert sum("day_of_week" in shuffle for shuffle in shuffles) == 1
 
 
+def test_whole_payments_are_not_sorted_to_meet_their_baselines(plan_of):
+    sorts = [node for node in plan_of("export_dashboard").split("\n\n") if re.match(r"\s*\(\d+\) Sort\b", node)]
+    assert sorts and not any("day_of_week" in sort for sort in sorts)
+
+
 def test_status_and_outlier_filters_reach_the_scan(plan_of):
     scan = payment_scans(plan_of("zscore_outliers"))[-1]
     assert "EqualTo(status,Completed)" in scan and "GreaterThan(total_amount" in scan
