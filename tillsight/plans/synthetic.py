@@ -43,7 +43,8 @@ def publish_load_test_store(
     """Generate payments, plant both kinds of fraud, publish the store and return its summary."""
     payments = stage(synthetic.generate_transactions(customers, products, payment_count, seed=seed))
     planted = synthetic.inject_repeat_bursts(synthetic.inject_value_spikes(payments, seed=seed), seed=seed)
-    publish_store(planted, customers, products, output_dir)
+    # Generated payments span few enough months for each task to write to all of them at once.
+    publish_store(planted, customers, products, output_dir, regroup=False)
     return dataset_summary(customers.sparkSession, output_dir)
 
 

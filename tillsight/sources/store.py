@@ -18,11 +18,16 @@ def csv_path(location: str, name: str) -> str:
     return f"{location}/csv/{name}"
 
 
-def publish_store(payments: DataFrame, customers: DataFrame, products: DataFrame, location: str) -> dict[str, int]:
-    """Create or replace the three tables and their CSV folders, and report each table's row count."""
+def publish_store(
+    payments: DataFrame, customers: DataFrame, products: DataFrame, location: str, regroup: bool = True
+) -> dict[str, int]:
+    """Create or replace the three tables and their CSV folders, and report each table's row count.
+
+    ``regroup`` is passed on to :func:`replace_table`.
+    """
 
     def publish(name: str, rows: DataFrame) -> int:
-        stored = replace_table(rows, location, name, MONTH_COLUMNS if name == "payments" else ())
+        stored = replace_table(rows, location, name, MONTH_COLUMNS if name == "payments" else (), regroup)
         write_csv(stored, csv_path(location, name))
         return stored.count()
 
