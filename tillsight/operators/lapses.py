@@ -6,29 +6,56 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillsight.functions.money import amount_mean, amount_total
+from tillsight.functions.money import amount_of, integer_sums
 from tillsight.operators.classifier import fit_logistic
 from tillsight.operators.profiles import RFM_FEATURES
 from tillsight.sources.workspace import stage
 
 HORIZON_DAYS = 90
 
+_SPEND_PARTS = ("blocks", "units", "millionths")
+
+
+def _condensed(completed: DataFrame, cuts: set[date]) -> DataFrame:
+    """Each buyer's totals for each period between the cuts, and a row for their first purchase in each category.
+
+    All days of a period lie on the same side of every cut, so its last purchase date stands for all of it.
+    """
+    day, dated = F.col("transaction_date"), completed.dropna(subset=["customer_id", "transaction_date"])
+    period = sum(((day > cut).cast("int") for cut in sorted(cuts)), F.lit(0)).alias("period")
+    totals = dated.groupBy("customer_id", period).agg(
+        F.max(day).alias("transaction_date"),
+        F.count("*").alias("payments"),
+        F.count("total_amount").alias("amounts"),
+        *(part.alias(name) for name, part in zip(_SPEND_PARTS, integer_sums("total_amount"))),
+    )
+    categories = dated.where(F.col("category").isNotNull()).groupBy("customer_id", "category")
+    firsts = categories.agg(F.min(day).alias("transaction_date"), F.lit(True).alias("is_new_category"))
+    return totals.drop("period").unionByName(firsts.drop("category"), allowMissingColumns=True)
+
 
 def labelled_snapshots(completed: DataFrame, snapshots: Sequence[date], horizon_days: int = HORIZON_DAYS) -> DataFrame:
-    """Each buyer's features on each ``snapshot_date``, and ``lapsed``: 1 if no payment follows within the horizon."""
+    """Each buyer's features on each ``snapshot_date``, and ``lapsed``: 1 if no payment follows within the horizon.
+
+    Payments are condensed before they are repeated for each snapshot. A distinct count beside the totals
+    would make every task hold all totals once per snapshot, buyer and category.
+    """
     day, snapshot = F.col("transaction_date"), F.col("snapshot_date")
     is_known = day <= snapshot
-    amount = F.when(is_known, F.col("total_amount"))
+    payments, amounts, *parts = (F.sum(F.when(is_known, F.col(n))) for n in ("payments", "amounts", *_SPEND_PARTS))
+    cuts = {start + timedelta(days=days) for start in snapshots for days in (0, horizon_days)}
     return (
-        completed.withColumn("snapshot_date", F.explode(F.lit(list(snapshots)).cast("array<date>")))
-        .where(F.col("customer_id").isNotNull() & (day <= F.date_add(snapshot, horizon_days)))
+        _condensed(completed, cuts)
+        .repartition("customer_id")
+        .withColumn("snapshot_date", F.explode(F.lit(list(snapshots)).cast("array<date>")))
+        .where(day <= F.date_add(snapshot, horizon_days))
         .groupBy(snapshot, "customer_id")
         .agg(
             F.datediff(snapshot, F.max(F.when(is_known, day))).alias("recency"),
-            F.count_if(is_known).alias("frequency"),
-            amount_total(amount).alias("monetary"),
-            F.zeroifnull(amount_mean(amount)).alias("avg_order"),
-            F.count_distinct(F.when(is_known, F.col("category"))).alias("categories_purchased"),
+            F.zeroifnull(payments).alias("frequency"),
+            F.zeroifnull(amount_of(*parts)).alias("monetary"),
+            F.zeroifnull(F.try_divide(amount_of(*parts), amounts)).alias("avg_order"),
+            F.count_if(is_known & F.col("is_new_category")).alias("categories_purchased"),
             F.bool_and(is_known).cast("int").alias("lapsed"),
         )
         .where(F.col("frequency") > 0)
