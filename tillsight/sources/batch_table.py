stream_status_totals: sort only the payments a batch changes

Symptom: Large batches of status updates spilled to disk, and the spill grew with the number of stored payments.
Evidence: The keyed lookup ranked the versions of every payment before it joined on the batch's ids, which sorted the whole table three times and shuffled it twice per batch. On 4 million payments the job shuffled 44 MB and spilled nothing; a local run on 40 million spilled 6,085 MB, with 570 MB in one task.
Fix: Stream the table past a hash table of the batch's ids first, and rank only the matches. The join gets more tasks as the batch grows, so each holds a bounded number of ids.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1125 -> 780 s, shuffle 5.85 -> 3.08 GB, spill 0.55 -> 0.00 GB, read 1.74 -> 1.74 GB, longest task 15 -> 9 s, peak JVM execution memory of a task 1913 -> 101 MB; at 6 GB of input CPU 3974 -> 2249 s, shuffle 35.50 -> 18.39 GB, spill 13.34 -> 0.00 GB, read 11.01 -> 11.06 GB, longest task 31 -> 14 s, peak JVM execution memory of a task 1812 -> 104 MB; with hot keys, at 1 GB of input CPU 1119 -> 796 s, shuffle 5.85 -> 3.08 GB, spill 0.00 -> 0.00 GB, read 1.74 -> 1.74 GB, longest task 16 -> 9 s, peak JVM execution memory of a task 1913 -> 101 MB.

@@ -14,6 +14,9 @@ from tillsight.sources import files
 _BROADCAST_KEYS = 2**17
 _KEY_HASHES = 2**22
 
+# A task holds its share of the wanted keys in a hash table, which cannot spill.
+_KEYS_PER_TASK = 2**18
+
 
 @dataclass(frozen=True)
 class BatchTable:
@@ -80,15 +83,19 @@ class KeyedBatchTable(BatchTable):
         """The rows whose key occurs in ``wanted``.
 
         Few keys are broadcast, to thin the table out before any shuffle. Many keys stay on the executors.
+        The table streams past the keys, so only the versions of wanted rows are held and sorted.
         """
-        key, versions = F.struct(*self.keys), self._versions(before)
-        keys = wanted.select(key.alias("wanted"))
-        if before and wanted.count() <= _BROADCAST_KEYS:
+        if not before:
+            return self.read(before)
+        key, versions, key_count = F.struct(*self.keys), self._versions(before), wanted.count()
+        if key_count <= _BROADCAST_KEYS:
             hashes = F.broadcast(wanted.select(self._key_hash().alias("wanted")).distinct())
             versions = versions.join(hashes, self._key_hash() == F.col("wanted"), "left_semi")
-        else:
-            keys = keys.hint("merge")
-        return self._newest(versions).join(keys, key == F.col("wanted"), "left_semi")
+        tasks = max(key_count // _KEYS_PER_TASK + 1, int(self.spark.conf.get("spark.sql.shuffle.partitions")))
+        # A cast left to the join would shuffle the keys again, to the session's number of partitions.
+        typed_key = key.cast(versions.select(key).schema[0].dataType)
+        keys = wanted.select(typed_key.alias("wanted")).repartition(tasks, "wanted").hint("shuffle_hash")
+        return self._newest(versions.join(keys, key == F.col("wanted"), "left_semi"))
 
     def _to_store(self, rows: DataFrame, batch: int) -> DataFrame:
         if batch and batch % self.merge_every == 0:
